@@ -71,10 +71,13 @@ def valuations(mbew: DataFrame, active_only: bool = False) -> DataFrame:
 def material_plants(marc: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Active (null LVORM) material/plant pairs; each pair once unless switched off.
 
-    A null material stays as its own value.
+    A null material stays as its own value.  Rows are hash-partitioned by
+    (system, material): that serves the distinct and the material-master
+    join with one shuffle.  A material's rows are bounded by the number of
+    plants, so this key does not skew.
     """
     rows = marc.where(not_deleted("LVORM")).select(SYSTEM, "MATNR", "WERKS")
-    return rows.distinct() if deduplicate else rows
+    return rows.repartition(SYSTEM, "MATNR").distinct() if deduplicate else rows
 
 
 def plants(t001w: DataFrame) -> DataFrame:
@@ -110,12 +113,24 @@ def integrate_materials(
     (MANDT) comes from the material master, so a material missing from it
     keeps its row with null client and misses every later lookup.
     """
-    joined = (
-        material_plant_rows.join(materials, [SYSTEM, "MATNR"], "left")
-        .join(plant_rows, [SYSTEM, "MANDT", "WERKS"], "left")
-        .join(valuation_rows, [SYSTEM, "MANDT", "MATNR", "BWKEY"], "left")
-        .join(area_rows, [SYSTEM, "MANDT", "BWKEY"], "left")
-        .join(company_rows, [SYSTEM, "MANDT", "BUKRS"], "left")
+    with_plants = material_plant_rows.join(materials, [SYSTEM, "MATNR"], "left").join(
+        plant_rows, [SYSTEM, "MANDT", "WERKS"], "left"
+    )
+    # Valuations are unique per (system, material, area), the partitioning
+    # they already have from choosing the winner.  Joining on those keys and
+    # checking the client afterwards gives the same rows as a join that also
+    # keys on the client, without shuffling the valuations a second time.
+    valued = with_plants.join(
+        valuation_rows.withColumnRenamed("MANDT", "__valuation_client"),
+        [SYSTEM, "MATNR", "BWKEY"],
+        "left",
+    )
+    same_client = F.col("__valuation_client") == F.col("MANDT")
+    valued = valued.withColumns(
+        {c: F.when(same_client, F.col(c)) for c in ("VPRSV", "VERPR", "STPRS", "PEINH", "BKLAS")}
+    )
+    joined = valued.join(area_rows, [SYSTEM, "MANDT", "BWKEY"], "left").join(
+        company_rows, [SYSTEM, "MANDT", "BUKRS"], "left"
     )
     return joined.select(*names(MATERIAL_INTEGRATION_SCHEMA))
 
