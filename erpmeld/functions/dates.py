@@ -4,8 +4,8 @@ Extracts deliver dates as text.  A value counts as a date only when it is a
 real calendar date written ``yyyy-MM-dd``; empty strings, ``00000000``,
 impossible dates (``2023-02-29``) and other layouts (``20230115``,
 ``2023-6-5``) become null.  The layout check is a regular expression and the
-calendar check is ``try_to_date``, so parsing never fails a job and stays in
-generated code.
+calendar check is a ``try_cast`` to date (which rejects impossible days), so
+parsing never fails a job and stays in generated code.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def _col(c: str | Column) -> Column:
 def parse_text_date(c: str | Column) -> Column:
     """A text value as a date if it is a real ``yyyy-MM-dd`` date, else null."""
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE_LAYOUT), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DATE_LAYOUT), c.try_cast("date"))
 
 
 def is_missing_text_date(c: str | Column) -> Column:

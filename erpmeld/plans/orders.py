@@ -108,8 +108,12 @@ def integrate_orders(
     ``finish_date`` becomes the original finish date, else the basic finish
     date, not truncated.
     """
+    # Headers drive the joins; hash-partitioning them on (system, order) is
+    # the shuffle a sort-merge join needs anyway, and spreads the probe side
+    # of broadcast joins over all tasks when the lookups are small.
     joined = (
-        headers.join(items, [SYSTEM, "AUFNR"], "left")
+        headers.repartition(SYSTEM, "AUFNR")
+        .join(items, [SYSTEM, "AUFNR"], "left")
         .join(master, [SYSTEM, "AUFNR"], "left")
         .join(materials, [SYSTEM, "MATNR"], "left")
     )
