@@ -27,30 +27,43 @@ INTEGER_TEXT = r"^-?[0-9]+$"
 DECIMAL_TEXT = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 
+# Value classes as bits: every integer is also a decimal number; dates are neither.
+_INTEGER, _DECIMAL, _DATE = 1, 2, 4
+
+
+def value_class(c: Column) -> Column:
+    """Bit mask of what a present text value could be; null for null or empty values."""
+    return (
+        F.when(c.isNull() | (c == ""), F.lit(None).cast("int"))
+        .when(c.rlike(INTEGER_TEXT), F.lit(_INTEGER | _DECIMAL))
+        .when(c.rlike(DECIMAL_TEXT), F.lit(_DECIMAL))
+        .when(parse_text_date(c).isNotNull(), F.lit(_DATE))
+        .otherwise(F.lit(0))
+    )
+
+
 def implied_types(df: DataFrame, group_col: str, skip: Sequence[str] = ()) -> DataFrame:
-    """Rows ``(group_col, column_name, implied_type)``, one per group and column."""
+    """Rows ``(group_col, column_name, implied_type)``, one per group and column.
+
+    Each text value is classified once; ``bit_and`` over a column's classes
+    keeps exactly the classes shared by all its present values (null when it
+    has none), so the aggregation holds one small integer per column.
+    """
     columns = [f for f in df.schema.fields if f.name != group_col and f.name not in skip]
     aggs: list[Column] = [F.count(F.lit(1)).alias("__rows")]
     for i, f in enumerate(columns):
         if isinstance(f.dataType, StringType):
-            c = F.col(f.name)
-            present = c.isNotNull() & (c != "")
-            aggs += [
-                F.count_if(present).alias(f"n{i}"),
-                F.count_if(present & c.rlike(INTEGER_TEXT)).alias(f"i{i}"),
-                F.count_if(present & c.rlike(DECIMAL_TEXT)).alias(f"f{i}"),
-                F.count_if(present & parse_text_date(c).isNotNull()).alias(f"d{i}"),
-            ]
+            aggs.append(F.bit_and(value_class(F.col(f.name))).alias(f"k{i}"))
     wide = df.groupBy(group_col).agg(*aggs)
     entries = []
     for i, f in enumerate(columns):
         if isinstance(f.dataType, StringType):
-            n = F.col(f"n{i}")
+            k = F.col(f"k{i}")
             kind = (
-                F.when(n == 0, F.lit(None).cast("string"))
-                .when(F.col(f"i{i}") == n, F.lit("integer"))
-                .when(F.col(f"f{i}") == n, F.lit("double"))
-                .when(F.col(f"d{i}") == n, F.lit("date"))
+                F.when(k.isNull(), F.lit(None).cast("string"))
+                .when((k.bitwiseAND(_INTEGER)) != 0, F.lit("integer"))
+                .when((k.bitwiseAND(_DECIMAL)) != 0, F.lit("double"))
+                .when((k.bitwiseAND(_DATE)) != 0, F.lit("date"))
                 .otherwise(F.lit("string"))
             )
         else:
