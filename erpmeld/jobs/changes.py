@@ -29,7 +29,11 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     return plan.late_arrival_report(read_extract(spark, root, "afpo"), read_extract(spark, root, "cdpos"))
 
 
-_UTC = "timezone('UTC', {})"
+def finish_date_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Net movement of each order's basic finish date according to change documents."""
+    return plan.finish_date_changes(read_extract(spark, root, "cdpos"))
+
+
 
 ORDER_CHANGE_COUNTS_SQL = """
 WITH c AS (SELECT DISTINCT * FROM cdpos),
@@ -74,3 +78,27 @@ SELECT table_name, SOURCE_SYSTEM_ERP, CAST(date_trunc('month', ev) AS DATE) AS m
        CAST(max(floor((epoch_us(ex) - epoch_us(ev)) / 86400000000)) AS INTEGER) AS max_delay_days
 FROM e WHERE ev IS NOT NULL GROUP BY 1, 2, 3
 """
+
+FINISH_DATE_CHANGES_SQL = f"""
+WITH u AS (
+  SELECT DISTINCT SOURCE_SYSTEM_ERP, OBJECTID, CHANGENR, VALUE_OLD, VALUE_NEW, changed_at
+  FROM cdpos WHERE TABNAME = 'AFKO' AND FNAME = 'GLTRP' AND CHNGIND = 'U'),
+r AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY SOURCE_SYSTEM_ERP, OBJECTID
+                            ORDER BY changed_at, CHANGENR, VALUE_OLD NULLS LAST) = 1 AS is_first,
+         row_number() OVER (PARTITION BY SOURCE_SYSTEM_ERP, OBJECTID
+                            ORDER BY changed_at DESC, CHANGENR DESC, VALUE_NEW NULLS LAST) = 1 AS is_last
+  FROM u),
+g AS (
+  SELECT SOURCE_SYSTEM_ERP, OBJECTID, count(*) AS n_changes,
+         max(CASE WHEN is_first THEN VALUE_OLD END) AS old_text,
+         max(CASE WHEN is_last THEN VALUE_NEW END) AS new_text,
+         max(changed_at) AS last_changed_at
+  FROM r GROUP BY 1, 2)
+SELECT SOURCE_SYSTEM_ERP, OBJECTID AS AUFNR, n_changes, {text_date('old_text')} AS first_gltrp,
+       {text_date('new_text')} AS last_gltrp,
+       CAST({text_date('new_text')} - {text_date('old_text')} AS INTEGER) AS net_shift_days,
+       CAST(timezone('UTC', last_changed_at) AS TIMESTAMP) AS last_changed_at
+FROM g
+"""

@@ -140,6 +140,11 @@ def valuation_winner_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return plan.valuation_winner_conflicts(read_extract(spark, root, "mbew"))
 
 
+def global_material_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """On-time delivery per global material number across all systems."""
+    return plan.global_material_delivery(_process_order(spark, root))
+
+
 # Reference SQL ----------------------------------------------------------------
 
 _PO = f"WITH process_order AS ({PROCESS_ORDER_SQL})"
@@ -334,3 +339,13 @@ FROM d LEFT JOIN a ON a.SOURCE_SYSTEM_ERP = d.SOURCE_SYSTEM_ERP
                   AND a.MATNR = d.MATNR AND a.BWKEY = d.BWKEY
 WHERE d.LVORM IS NOT NULL OR d.BWTAR IS NOT NULL
 """
+
+GLOBAL_MATERIAL_DELIVERY_SQL = f"""{_PO}
+SELECT global_material_number, count(DISTINCT SOURCE_SYSTEM_ERP) AS n_systems, count(*) AS n_items,
+       count(*) FILTER (WHERE on_time_flag = 1) AS n_on_time,
+       count(*) FILTER (WHERE on_time_flag = 1) / count(*) AS on_time_rate,
+       avg(actual_on_time_deviation) AS avg_deviation
+FROM process_order
+WHERE global_material_number IS NOT NULL AND on_time_flag IS NOT NULL
+GROUP BY 1
+"""

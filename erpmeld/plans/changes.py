@@ -6,7 +6,7 @@ an exact repeat once where it says so and never drops a row for being late.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from erpmeld.columns import SYSTEM
@@ -104,3 +104,50 @@ def late_arrival_report(afpo: DataFrame, cdpos: DataFrame) -> DataFrame:
         F.count_if("late").alias("n_late"),
         F.max("delay_days").cast("int").alias("max_delay_days"),
     )
+
+
+def finish_date_changes(cdpos: DataFrame) -> DataFrame:
+    """How each order's basic finish date (AFKO GLTRP) moved according to its change documents.
+
+    Over distinct update rows of that field: per (system, order) the number
+    of changes, the value before the earliest change, the value after the
+    latest one (as dates when valid), the net shift in days and the time of
+    the latest change.  Earliest: by change time, then change number, then
+    old value (nulls last); latest: by change time and change number
+    descending, then new value (nulls last).  Both orders and the counts run
+    on one partitioning by (system, order).
+    """
+    keys = [SYSTEM, "OBJECTID"]
+    updates = (
+        cdpos.where(
+            (F.col("TABNAME") == "AFKO") & (F.col("FNAME") == "GLTRP") & (F.col("CHNGIND") == "U")
+        )
+        .select(*keys, "CHANGENR", "VALUE_OLD", "VALUE_NEW", "changed_at")
+        .distinct()
+    )
+    earliest = Window.partitionBy(*keys).orderBy(
+        F.col("changed_at").asc(), F.col("CHANGENR").asc(), F.col("VALUE_OLD").asc_nulls_last()
+    )
+    latest = Window.partitionBy(*keys).orderBy(
+        F.col("changed_at").desc(), F.col("CHANGENR").desc(), F.col("VALUE_NEW").asc_nulls_last()
+    )
+    ranked = updates.withColumns(
+        {"first": F.row_number().over(earliest) == 1, "last": F.row_number().over(latest) == 1}
+    )
+    per_order = ranked.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_changes"),
+        F.max(F.when(F.col("first"), F.col("VALUE_OLD"))).alias("old_text"),
+        F.max(F.when(F.col("last"), F.col("VALUE_NEW"))).alias("new_text"),
+        F.max("changed_at").alias("last_changed_at"),
+    )
+    first_date = parse_text_date("old_text")
+    last_date = parse_text_date("new_text")
+    return per_order.select(
+        SYSTEM,
+        F.col("OBJECTID").alias("AUFNR"),
+        "n_changes",
+        first_date.alias("first_gltrp"),
+        last_date.alias("last_gltrp"),
+        F.datediff(last_date, first_date).alias("net_shift_days"),
+        "last_changed_at",
+    )

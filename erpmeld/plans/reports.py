@@ -388,3 +388,28 @@ def valuation_winner_conflicts(mbew: DataFrame) -> DataFrame:
         F.col("STPRS").alias("default_stprs"),
         "active_stprs",
     )
+
+
+def global_material_delivery(process_order: DataFrame) -> DataFrame:
+    """On-time delivery per global material number across all systems.
+
+    Rows of the process order product with a global number and a known
+    outcome (repeats counted), grouped across systems by the global number:
+    the harmonized view of one material's delivery performance.
+    """
+    rows = process_order.where(
+        F.col("global_material_number").isNotNull() & F.col("on_time_flag").isNotNull()
+    )
+    return (
+        rows.groupBy("global_material_number")
+        .agg(
+            F.count_distinct(SYSTEM).alias("n_systems"),
+            F.count(F.lit(1)).alias("n_items"),
+            F.count_if(F.col("on_time_flag") == 1).alias("n_on_time"),
+            F.avg("actual_on_time_deviation").alias("avg_deviation"),
+        )
+        .withColumn("on_time_rate", F.col("n_on_time") / F.col("n_items"))
+        .select(
+            "global_material_number", "n_systems", "n_items", "n_on_time", "on_time_rate", "avg_deviation"
+        )
+    )
