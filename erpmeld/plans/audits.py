@@ -146,8 +146,7 @@ def product_key_uniqueness(products: Mapping[str, DataFrame]) -> DataFrame:
 
 def missing_values(df: DataFrame) -> DataFrame:
     """Missing values (null, or NaN for doubles) of every column per system."""
-    columns = [c for c in df.columns]
-    return profiling.missing_counts(df, [SYSTEM], columns).select(SYSTEM, "column_name", "n_missing")
+    return profiling.missing_counts(df, [SYSTEM], list(df.columns)).select(SYSTEM, "column_name", "n_missing")
 
 
 def empty_columns(df: DataFrame) -> DataFrame:

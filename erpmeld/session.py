@@ -22,9 +22,11 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Sides below this size (from plan statistics, or from the real shuffle
-    # output under AQE) are broadcast; larger ones use a sort-merge join.
-    "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
+    # A join side is broadcast only below a size threshold; larger sides use
+    # a sort-merge join.  At planning time sizes come from file statistics of
+    # compressed files, so that check stays at Spark's conservative 10 MB;
+    # adaptive execution checks again against the real shuffle output.
+    "spark.sql.autoBroadcastJoinThreshold": str(10 * 1024 * 1024),
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",

@@ -43,8 +43,48 @@ def test_scans_read_only_needed_columns(spark, smallest, capsys):
     assert afko and "GAMNG" not in afko.group(1) and "extracted_at" not in afko.group(1)
 
 
-def test_items_shuffle_once_for_survivors_and_order_joins(spark, smallest, capsys):
-    plan = _plan(build_process_order(load_extracts(spark, smallest, ORDER_TABLES)), capsys)
-    exchanges = re.findall(r"Exchange \(\d+\)\nInput \[\d+\]: .*\nArguments: (hashpartitioning\([^)]*\))", plan)
-    afpo_keyed = [e for e in exchanges if "AUFNR" in e and "POSNR" in e]
-    assert afpo_keyed == [], exchanges
+def _exchanges(plan: str) -> list[list[str]]:
+    """Hash-partitioning keys of every shuffle in a formatted plan, without expression ids."""
+    found = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: .*\nArguments: hashpartitioning\(([^)]*)\)", plan)
+    return [[re.sub(r"#\d+", "", k).strip() for k in keys.split(",")[:-1]] for keys in found]
+
+
+def _without_broadcasts(spark):
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    return saved
+
+
+def test_order_inputs_shuffle_once_each_at_scale(spark, smallest, capsys):
+    saved = _without_broadcasts(spark)
+    try:
+        plan = _plan(build_process_order(load_extracts(spark, smallest, ORDER_TABLES)), capsys)
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    shuffles = _exchanges(plan)
+    by_order = [s for s in shuffles if s == ["SOURCE_SYSTEM_ERP", "AUFNR"]]
+    by_material = [s for s in shuffles if s == ["SOURCE_SYSTEM_ERP", "MATNR"]]
+    # Headers, items and master data once each by order; joined rows and
+    # materials once each by material; nothing else.
+    assert len(by_order) == 3 and len(by_material) == 2 and len(shuffles) == 5, shuffles
+
+
+def test_material_inputs_shuffle_once_each_at_scale(spark, smallest, capsys):
+    saved = _without_broadcasts(spark)
+    try:
+        plan = _plan(build_local_material(load_extracts(spark, smallest, MATERIAL_TABLES)), capsys)
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    shuffles = _exchanges(plan)
+    assert shuffles.count(["SOURCE_SYSTEM_ERP", "MATNR"]) == 2, shuffles
+    assert shuffles.count(["SOURCE_SYSTEM_ERP", "MATNR", "BWKEY"]) == 2, shuffles
+    assert ["SOURCE_SYSTEM_ERP", "MANDT", "MATNR", "BWKEY"] not in shuffles
+
+
+def test_config_lookups_are_broadcast(spark, smallest, capsys):
+    plan = _plan(build_local_material(load_extracts(spark, smallest, MATERIAL_TABLES)), capsys)
+    assert plan.count("BroadcastHashJoin") >= 3
