@@ -162,23 +162,32 @@ def finish_local_material(integrated: DataFrame) -> DataFrame:
 
 
 def build_material_integration(
-    tables: dict[str, DataFrame], global_number_col: str = "ZZMDGM"
+    tables: dict[str, DataFrame],
+    global_number_col: str = "ZZMDGM",
+    deduplicate_plants: bool = True,
+    deduplicate_areas: bool = True,
+    active_valuations_only: bool = False,
+    blank_is_active: bool = True,
 ) -> DataFrame:
-    """The joined material rows before keys and survivors, from raw extracts."""
+    """The joined material rows before keys and survivors, from raw extracts.
+
+    The switches select the variants of the steps: keep repeated plant rows
+    or valuation-area rows, let only active valuations compete, and whether
+    a blank deletion flag counts as active in the material master.
+    """
     return integrate_materials(
-        material_plants(tables["marc"]),
-        active_materials(tables["mara"], global_number_col=global_number_col),
+        material_plants(tables["marc"], deduplicate=deduplicate_plants),
+        active_materials(tables["mara"], global_number_col=global_number_col, blank_is_active=blank_is_active),
         plants(tables["t001w"]),
-        valuations(tables["mbew"]),
-        valuation_areas(tables["t001k"]),
+        valuations(tables["mbew"], active_only=active_valuations_only),
+        valuation_areas(tables["t001k"], deduplicate=deduplicate_areas),
         company_codes(tables["t001"]),
     )
 
 
-def build_local_material(
-    tables: dict[str, DataFrame], global_number_col: str = "ZZMDGM"
-) -> DataFrame:
-    """The local material product from the six raw extracts (all systems, kept apart)."""
-    return finish_local_material(
-        build_material_integration(tables, global_number_col=global_number_col)
-    )
+def build_local_material(tables: dict[str, DataFrame], **options) -> DataFrame:
+    """The local material product from the six raw extracts (all systems, kept apart).
+
+    ``options`` are those of ``build_material_integration``.
+    """
+    return finish_local_material(build_material_integration(tables, **options))

@@ -18,9 +18,18 @@ from pyspark.sql.types import StructType
 from erpmeld.columns import EXTRACT_SCHEMAS, SYSTEM
 
 
-def extract_path(root: str, table: str, fmt: str = "parquet") -> str:
-    """Location of one extract table below an extract folder."""
-    return f"{root.rstrip('/')}/{table}.{fmt}"
+DEFAULT_LAYOUT = "{root}/{table}.{fmt}"
+
+
+def extract_path(root: str, table: str, fmt: str = "parquet", layout: str = DEFAULT_LAYOUT) -> str:
+    """Location of one extract table.
+
+    ``layout`` is a template with ``{root}``, ``{table}`` (lower case),
+    ``{TABLE}`` (upper case) and ``{fmt}``; for example
+    ``"{root}/system_1/PRE_{TABLE}.csv"`` for one folder of CSV files per
+    system with a file-name prefix.
+    """
+    return layout.format(root=root.rstrip("/"), table=table, TABLE=table.upper(), fmt=fmt)
 
 
 def read_extract(
@@ -29,10 +38,11 @@ def read_extract(
     table: str,
     system: str | None = None,
     fmt: str = "parquet",
+    layout: str = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """Read one extract table (``mara``, ``afko``, ...) with its declared schema."""
     declared = EXTRACT_SCHEMAS[table]
-    path = extract_path(root, table, fmt)
+    path = extract_path(root, table, fmt, layout)
     if fmt == "parquet":
         df = spark.read.schema(declared).parquet(path)
     elif fmt == "csv":
@@ -50,26 +60,39 @@ def load_extracts(
     tables: Iterable[str],
     system: str | None = None,
     fmt: str = "parquet",
+    layout: str = DEFAULT_LAYOUT,
 ) -> dict[str, DataFrame]:
     """Read several extract tables into a name -> DataFrame mapping."""
-    return {t: read_extract(spark, root, t, system=system, fmt=fmt) for t in tables}
+    return {t: read_extract(spark, root, t, system=system, fmt=fmt, layout=layout) for t in tables}
 
 
-def read_csv_extract(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+# Marks a null field when reading CSV; it never occurs in text, so an
+# unquoted empty field reads as null while a quoted empty field ("") stays an
+# empty string.
+_CSV_NULL_MARK = "\u0000"
+
+
+def read_csv_extract(
+    spark: SparkSession, path: str, declared: StructType, multiline: bool = True
+) -> DataFrame:
     """Read a CSV extract by header name and cast each column to its declared type.
 
     Every field is read as text first: binding a schema to CSV works by
     position and extracts move columns between systems, and inference would
     strip leading zeros from codes.  Blanks are kept as delivered (a deletion
-    flag of one space means something), empty fields are null, and a value
-    that does not fit its declared type becomes null.  Declared columns the
-    file lacks are added as typed nulls.
+    flag of one space means something), an empty field is null and a quoted
+    empty field an empty string, and a value that does not fit its declared
+    type becomes null.  Declared columns the file lacks are added as typed
+    nulls.  Quoted texts may span lines (``multiline``); turn it off for
+    large files known to have none, so that Spark can split them.
     """
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", _CSV_NULL_MARK)
+        .option("multiLine", multiline)
         .option("encoding", "UTF-8")
         .csv(path)
     )
@@ -87,7 +110,8 @@ def read_csv_extract(spark: SparkSession, path: str, declared: StructType) -> Da
 def write_csv_extract(df: DataFrame, path: str) -> None:
     """Write an extract as CSV the way ERP exports deliver it (header, text values).
 
-    Blanks are written as they are; Spark would otherwise trim them.
+    Blanks are written as they are (Spark would otherwise trim them), null as
+    an empty field and an empty string as ``""``.
     """
     (
         df.write.mode("overwrite")

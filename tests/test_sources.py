@@ -80,3 +80,27 @@ def test_extract_validation_writes_quarantine(spark, smallest, scratch):
     assert os.path.isdir(os.path.join(scratch, "bad_text_dates"))
     assert bad.count() > 0
     assert bad.where(F.col("raw_value").isin("", "00000000")).count() == 0
+
+
+def test_per_system_csv_layout_builds_the_same_product(spark, smallest, scratch):
+    from erpmeld.columns import ORDER_TABLES
+    from erpmeld.plans.orders import build_process_order
+
+    # One folder of upper-case, prefixed CSV files for one system.
+    for table in ORDER_TABLES:
+        df = read_extract(spark, smallest, table, system="ERP_B")
+        write_csv_extract(df, os.path.join(scratch, "system_2", f"PRD_{table.upper()}.csv"))
+    layout = "{root}/system_2/PRD_{TABLE}.csv"
+    from_csv = build_process_order(load_extracts(spark, scratch, ORDER_TABLES, fmt="csv", layout=layout))
+    from_parquet = build_process_order(load_extracts(spark, smallest, ORDER_TABLES, system="ERP_B"))
+    assert from_csv.exceptAll(from_parquet).count() == 0
+    assert from_parquet.exceptAll(from_csv).count() == 0
+
+
+def test_command_line_writes_a_job_result(spark, smallest, scratch):
+    from erpmeld.cli import available_jobs, main
+
+    assert {"local_material", "process_order", "publish_all"} <= set(available_jobs())
+    out = os.path.join(scratch, "buckets")
+    main(["delivery_bucket_summary", "--root", smallest, "--output", out])
+    assert spark.read.parquet(out).count() > 0
