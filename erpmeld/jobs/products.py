@@ -53,6 +53,18 @@ def unified_key_check(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+PUBLISH_ALL_SQL = f"""
+WITH lm AS ({LOCAL_MATERIAL_SQL}),
+po AS ({PROCESS_ORDER_SQL}),
+lc AS (SELECT SOURCE_SYSTEM_ERP, count(*) AS n FROM lm GROUP BY 1),
+pc AS (SELECT SOURCE_SYSTEM_ERP, count(*) AS n FROM po GROUP BY 1)
+SELECT 'local_material' AS product, s.SOURCE_SYSTEM_ERP, coalesce(lc.n, 0) AS n_rows
+FROM (SELECT DISTINCT SOURCE_SYSTEM_ERP FROM marc) s LEFT JOIN lc USING (SOURCE_SYSTEM_ERP)
+UNION ALL
+SELECT 'process_order', s.SOURCE_SYSTEM_ERP, coalesce(pc.n, 0)
+FROM (SELECT DISTINCT SOURCE_SYSTEM_ERP FROM afko) s LEFT JOIN pc USING (SOURCE_SYSTEM_ERP)
+"""
+
 UNIFIED_MATERIALS_SQL = LOCAL_MATERIAL_SQL
 UNIFIED_ORDERS_SQL = PROCESS_ORDER_SQL
 

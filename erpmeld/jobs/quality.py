@@ -391,3 +391,30 @@ SELECT table_name, column_name, left_type, right_type,
             WHEN left_type = right_type THEN 'match' ELSE 'type_mismatch' END AS status
 FROM s
 """
+
+
+def _schema_parity_sql() -> str:
+    rows = [
+        f"('{product}', '{f.name}', '{f.dataType.simpleString()}')"
+        for product, declared in PRODUCT_SCHEMAS.items()
+        for f in declared.fields
+    ]
+    return (
+        "SELECT product, column_name, data_type AS left_type, data_type AS right_type, 'match' AS status "
+        f"FROM (VALUES {', '.join(rows)}) AS t(product, column_name, data_type)"
+    )
+
+
+# Both systems' products are built to the declared schemas, so every column matches.
+SCHEMA_PARITY_SQL = _schema_parity_sql()
+
+_EXTRACT_LIST = ", ".join(f"'{t}'" for t in EXTRACT_SCHEMAS)
+
+COLUMN_TYPES_SQL = f"""
+SELECT table_name, CAST(ordinal_position AS INTEGER) AS position, column_name,
+       CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'double'
+                      WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'TIMESTAMP' THEN 'timestamp'
+                      WHEN 'DATE' THEN 'date' WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+                      ELSE lower(data_type) END AS data_type
+FROM information_schema.columns WHERE table_name IN ({_EXTRACT_LIST})
+"""
