@@ -8,12 +8,14 @@ batch the handler:
 1. appends the batch's envelopes to one raw table, partitioned by table,
    batch id and a hash bucket of (system, order); rewriting the partitions
    of one batch id is idempotent, so a replayed batch leaves the same rows;
-2. finds the order buckets the batch touches: buckets of its header, item
-   and master rows, plus buckets of items that use a material whose master
-   row arrived in the batch;
-3. rebuilds the product rows of exactly those buckets from all raw rows
-   of those buckets (plus the material master) with the batch product plan,
-   and overwrites those product partitions.
+2. finds the orders the batch touches: orders of its header, item and
+   master rows, plus orders with items that use a material whose master row
+   arrived in the batch;
+3. rebuilds the product rows of exactly those orders from all their raw
+   rows (plus the material master) with the batch product plan, merges them
+   with the untouched orders of the same buckets, and overwrites those
+   product partitions (copy-on-write: the computation grows with the batch,
+   the rewrite with the touched buckets).
 
 Late rows therefore change the result like any other, nothing is dropped,
 and after all rows have arrived the product equals the batch build over the
@@ -32,6 +34,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from erpmeld.columns import EXTRACT_SCHEMAS, PROCESS_ORDER_SCHEMA, SYSTEM, names
 from erpmeld.functions.dates import DEFAULT_AS_OF
 from erpmeld.plans.orders import build_process_order
+from erpmeld.session import checkpoint_root
 from erpmeld.streaming.tables import (
     bucket_of,
     ensure_table,
@@ -64,8 +67,9 @@ class OrderProductMaintainer:
         as_of: dt.date | str | None = DEFAULT_AS_OF,
         corrected_labels: bool = False,
     ) -> None:
-        """``n_buckets`` is fixed for the life of a state folder; raise it with
-        the data so that one bucket stays a modest rebuild."""
+        """``n_buckets`` is fixed for the life of a state folder.  Each
+        micro-batch rewrites the buckets it touches, so raise it with the
+        product's size (for example to keep a bucket near 1 GB)."""
         self.spark = spark
         self.root = state_root.rstrip("/")
         self.n_buckets = n_buckets
@@ -75,6 +79,7 @@ class OrderProductMaintainer:
         self.product_schema = with_fields(PROCESS_ORDER_SCHEMA, bucket="int")
         ensure_table(spark, self.raw_path, self.raw_schema, RAW_PARTITIONS)
         ensure_table(spark, self.product_path, self.product_schema, ["bucket"])
+        checkpoint_root(spark)
 
     @property
     def product_path(self) -> str:
@@ -134,17 +139,22 @@ class OrderProductMaintainer:
         ).persist()
         try:
             overwrite_partitions(keyed, self.raw_path, RAW_PARTITIONS)
-            touched = keyed.where(F.col("table_name") != "mara").select("bucket")
+            orders = [
+                keyed.where(F.col("table_name") == t).select(F.col(f"{t}.{SYSTEM}").alias(SYSTEM), f"{t}.AUFNR", "bucket")
+                for t in ORDER_KEYED
+            ]
             materials = keyed.where(F.col("table_name") == "mara").select("mara.SOURCE_SYSTEM_ERP", "mara.MATNR")
             if not materials.isEmpty():
-                items = self._raw_table("afpo").select(SYSTEM, "MATNR", "bucket")
-                touched = touched.union(
-                    items.join(materials.distinct(), [SYSTEM, "MATNR"], "left_semi").select("bucket")
-                )
+                items = self._raw_table("afpo").select(SYSTEM, "AUFNR", "MATNR", "bucket")
+                orders.append(items.join(materials.distinct(), [SYSTEM, "MATNR"], "left_semi").drop("MATNR"))
+            affected = orders[0]
+            for o in orders[1:]:
+                affected = affected.union(o)
+            affected = affected.distinct().checkpoint(eager=True)
             # At most n_buckets small integers reach the driver.
-            buckets = sorted(r.bucket for r in touched.distinct().collect())
+            buckets = sorted(r.bucket for r in affected.select("bucket").distinct().collect())
             if buckets:
-                self._rebuild(buckets)
+                self._rebuild(affected, buckets)
         finally:
             keyed.unpersist()
 
@@ -154,13 +164,25 @@ class OrderProductMaintainer:
             raw = raw.where(F.col("bucket").isin(buckets))
         return raw.select(f"{table}.*", "bucket")
 
-    def _rebuild(self, buckets: list[int]) -> None:
-        tables = {t: self._raw_table(t, buckets).drop("bucket") for t in ORDER_KEYED}
+    def _rebuild(self, affected: DataFrame, buckets: list[int]) -> None:
+        """Recompute the product rows of the affected orders and merge them into their buckets."""
+        keys = affected.select(SYSTEM, "AUFNR")
+        tables = {
+            t: self._raw_table(t, buckets).drop("bucket").join(keys, [SYSTEM, "AUFNR"], "left_semi")
+            for t in ORDER_KEYED
+        }
         tables["mara"] = self._raw_table("mara").drop("bucket")
-        product = build_process_order(tables, as_of=self.as_of, corrected_labels=self.corrected_labels)
-        overwrite_partitions(
-            product.withColumn("bucket", bucket_of(self.n_buckets, SYSTEM, "AUFNR")), self.product_path, ["bucket"]
+        rebuilt = build_process_order(tables, as_of=self.as_of, corrected_labels=self.corrected_labels)
+        rebuilt = rebuilt.withColumn("bucket", bucket_of(self.n_buckets, SYSTEM, "AUFNR"))
+        kept = (
+            read_table(self.spark, self.product_path, self.product_schema)
+            .where(F.col("bucket").isin(buckets))
+            .join(keys, [SYSTEM, "AUFNR"], "left_anti")
         )
+        # Materialized first: the merged rows must not be read from the
+        # partitions they replace.
+        merged = kept.unionByName(rebuilt).checkpoint(eager=True)
+        overwrite_partitions(merged, self.product_path, ["bucket"])
 
     def product(self) -> DataFrame:
         """The maintained product, with the product's declared columns."""
