@@ -51,7 +51,9 @@ def latest_items(rows: DataFrame) -> DataFrame:
 class ItemUpsert:
     """Maintains ``<state_root>/items`` from a stream of AFPO rows."""
 
-    def __init__(self, spark: SparkSession, state_root: str, n_buckets: int = 64) -> None:
+    def __init__(self, spark: SparkSession, state_root: str, n_buckets: int = 16) -> None:
+        """``n_buckets`` is fixed for the life of a state folder; raise it with
+        the table's size, since each micro-batch rewrites the buckets it touches."""
         self.spark = spark
         self.root = state_root.rstrip("/")
         self.n_buckets = n_buckets
