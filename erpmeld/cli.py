@@ -2,6 +2,7 @@
 
     spark-submit erpmeld/cli.py process_order --root s3a://landing/erp --output s3a://out/po
     python -m erpmeld local_material --root ./extracts --show 20
+    python -m erpmeld publish_all --root ./extracts --option output_root=./products
 """
 
 from __future__ import annotations
@@ -37,10 +38,18 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", help="write the result here as Parquet (replacing it)")
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
     parser.add_argument("--master", help="Spark master; leave unset under spark-submit")
+    parser.add_argument(
+        "--option",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="keyword argument for the job, e.g. output_root=s3a://products/erp",
+    )
     args = parser.parse_args(argv)
+    options = dict(item.split("=", 1) for item in args.option)
 
     spark = build_session(master=args.master)
-    result = jobs[args.job](spark, args.root)
+    result = jobs[args.job](spark, args.root, **options)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     if args.show or not args.output:

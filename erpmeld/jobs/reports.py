@@ -145,6 +145,11 @@ def global_material_delivery(spark: SparkSession, root: str) -> DataFrame:
     return plan.global_material_delivery(_process_order(spark, root))
 
 
+def material_price_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Unit price range of each global material across systems, per currency."""
+    return plan.material_price_spread(_local_material(spark, root))
+
+
 # Reference SQL ----------------------------------------------------------------
 
 _PO = f"WITH process_order AS ({PROCESS_ORDER_SQL})"
@@ -349,3 +354,12 @@ FROM process_order
 WHERE global_material_number IS NOT NULL AND on_time_flag IS NOT NULL
 GROUP BY 1
 """
+
+MATERIAL_PRICE_SPREAD_SQL = f"""{_LM},
+p AS (SELECT *, STPRS / PEINH AS unit_price FROM local_material
+      WHERE global_material_number IS NOT NULL AND STPRS IS NOT NULL AND PEINH > 0)
+SELECT global_material_number, WAERS, count(DISTINCT SOURCE_SYSTEM_ERP) AS n_systems,
+       count(*) AS n_rows, min(unit_price) AS min_unit_price, max(unit_price) AS max_unit_price,
+       CASE WHEN min(unit_price) > 0 THEN max(unit_price) / min(unit_price) END AS spread_ratio
+FROM p GROUP BY 1, 2
+"""

@@ -413,3 +413,30 @@ def global_material_delivery(process_order: DataFrame) -> DataFrame:
             "global_material_number", "n_systems", "n_items", "n_on_time", "on_time_rate", "avg_deviation"
         )
     )
+
+
+def material_price_spread(local_material: DataFrame) -> DataFrame:
+    """Standard unit prices of one global material across systems, per currency.
+
+    Over priced local material rows (STPRS set, PEINH > 0) with a global
+    material number: per (global number, currency) the systems and plants
+    carrying a price, and the lowest and highest unit price.  A wide spread
+    for the same material flags valuations to harmonize; prices are compared
+    only within one currency.
+    """
+    priced = local_material.where(
+        F.col("global_material_number").isNotNull() & F.col("STPRS").isNotNull() & (F.col("PEINH") > 0)
+    ).withColumn("unit_price", F.col("STPRS") / F.col("PEINH"))
+    return (
+        priced.groupBy("global_material_number", "WAERS")
+        .agg(
+            F.count_distinct(SYSTEM).alias("n_systems"),
+            F.count(F.lit(1)).alias("n_rows"),
+            F.min("unit_price").alias("min_unit_price"),
+            F.max("unit_price").alias("max_unit_price"),
+        )
+        .withColumn(
+            "spread_ratio",
+            F.when(F.col("min_unit_price") > 0, F.col("max_unit_price") / F.col("min_unit_price")),
+        )
+    )
