@@ -88,3 +88,41 @@ def test_material_inputs_shuffle_once_each_at_scale(spark, smallest, capsys):
 def test_config_lookups_are_broadcast(spark, smallest, capsys):
     plan = _plan(build_local_material(load_extracts(spark, smallest, MATERIAL_TABLES)), capsys)
     assert plan.count("BroadcastHashJoin") >= 3
+
+
+def test_hot_material_join_is_split_when_not_broadcast(spark, capsys):
+    from tests.builders import tables
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        # One material holds a third of all items (made-up codes).
+        n = 3000
+        t = tables(
+            spark,
+            afko=[{"SOURCE_SYSTEM_ERP": "ERP_A", "MANDT": "100", "AUFNR": f"O{i}"} for i in range(n)],
+            afpo=[{"SOURCE_SYSTEM_ERP": "ERP_A", "MANDT": "100", "AUFNR": f"O{i}", "POSNR": "0001",
+                   "MATNR": "HOT" if i % 3 == 0 else f"M{i}"} for i in range(n)],
+            mara=[{"SOURCE_SYSTEM_ERP": "ERP_A", "MANDT": "100", "MATNR": m, "ZZMDGM": "G"}
+                  for m in ["HOT"] + [f"M{i}" for i in range(n)]],
+        )
+        df = build_process_order(t)
+        rows = df.collect()
+        plan = _plan(df, capsys)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert len(rows) == 3000
+    assert "isFinalPlan=true" in plan and "SortMergeJoin(skew=true)" in plan
