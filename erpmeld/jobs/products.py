@@ -14,6 +14,7 @@ from erpmeld.plans.orders import build_process_order
 from erpmeld.plans.publishing import publish_products
 from erpmeld.session import work_dir
 from erpmeld.sources.extracts import load_extracts
+from erpmeld.sources.products import write_product
 
 ALL_TABLES = tuple(dict.fromkeys(MATERIAL_TABLES + ORDER_TABLES))
 
@@ -28,6 +29,22 @@ def publish_all(spark: SparkSession, root: str, output_root: str | None = None)
     return publish_products(spark, load_extracts(spark, root, ALL_TABLES), target)
 
 
+def publish_local_material(
+    spark: SparkSession, root: str, output_root: str, system: str | None = None
+) -> str:
+    """Build and write the local material product (one system, or all); returns its folder."""
+    tables = load_extracts(spark, root, MATERIAL_TABLES, system=system)
+    return write_product(build_local_material(tables), output_root, "local_material")
+
+
+def publish_process_order(
+    spark: SparkSession, root: str, output_root: str, system: str | None = None
+) -> str:
+    """Build and write the process order product (one system, or all); returns its folder."""
+    tables = load_extracts(spark, root, ORDER_TABLES, system=system)
+    return write_product(build_process_order(tables), output_root, "process_order")
+
+
 def unified_materials(spark: SparkSession, root: str) -> DataFrame:
     """Local material rows of all systems together (each system built alone)."""
     return build_local_material(load_extracts(spark, root, MATERIAL_TABLES))

@@ -2,5 +2,15 @@
 
 from erpmeld.sources.extracts import load_extracts, read_csv_extract, read_extract
 from erpmeld.sources.products import read_product, write_product
+from erpmeld.sources.systems import SystemSource, load_systems, read_system_extract
 
-__all__ = ["load_extracts", "read_csv_extract", "read_extract", "read_product", "write_product"]
+__all__ = [
+    "SystemSource",
+    "load_extracts",
+    "load_systems",
+    "read_csv_extract",
+    "read_extract",
+    "read_product",
+    "read_system_extract",
+    "write_product",
+]

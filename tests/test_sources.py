@@ -104,3 +104,34 @@ def test_command_line_writes_a_job_result(spark, smallest, scratch):
     out = os.path.join(scratch, "buckets")
     main(["delivery_bucket_summary", "--root", smallest, "--output", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_systems_configured_apart_with_a_renamed_column(spark, smallest, scratch):
+    from erpmeld.columns import MATERIAL_TABLES
+    from erpmeld.sources.systems import SystemSource, load_systems
+
+    # System B keeps its extracts as CSV in its own folder and calls the
+    # global material number ZZA_TEXT4.
+    for table in MATERIAL_TABLES:
+        df = read_extract(spark, smallest, table, system="ERP_B")
+        if table == "mara":
+            df = df.withColumnRenamed("ZZMDGM", "ZZA_TEXT4")
+        write_csv_extract(df, os.path.join(scratch, "b", f"{table}.csv"))
+    sources = [
+        SystemSource("ERP_A", smallest),
+        SystemSource("ERP_B", os.path.join(scratch, "b"), fmt="csv",
+                     column_aliases={"mara": {"ZZMDGM": "ZZA_TEXT4"}}),
+    ]
+    configured = build_local_material(load_systems(spark, sources, MATERIAL_TABLES))
+    expected = build_local_material(load_extracts(spark, smallest, MATERIAL_TABLES))
+    assert configured.where(F.col("global_material_number").isNotNull()).count() > 0
+    assert configured.exceptAll(expected).count() == 0 and expected.exceptAll(configured).count() == 0
+
+
+def test_publish_one_system_leaves_the_other(spark, smallest, scratch):
+    products.publish_local_material(spark, smallest, scratch)
+    before = read_product(spark, scratch, "local_material", system="ERP_A").count()
+    products.publish_local_material(spark, smallest, scratch, system="ERP_B")
+    assert read_product(spark, scratch, "local_material", system="ERP_A").count() == before
+    built = build_local_material(load_extracts(spark, smallest, ["marc", "mara", "t001w", "mbew", "t001k", "t001"]))
+    assert read_product(spark, scratch, "local_material").count() == built.count()
