@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from erpmeld.columns import (
     EXTRACT_SCHEMAS,
@@ -23,7 +25,7 @@ from erpmeld.plans.orders import build_process_order
 from erpmeld.plans.publishing import publish_products
 from erpmeld.session import work_dir
 from erpmeld.sources.extracts import extract_path, load_extracts, read_extract
-from erpmeld.sources.products import read_product
+from erpmeld.sources.products import product_path, read_product
 
 ALL_TABLES = tuple(dict.fromkeys(MATERIAL_TABLES + ORDER_TABLES))
 PREVIEW_REQUEST = ["AUFNR", "GSTRP", "NO_SUCH_COLUMN", "GLTRP"]
@@ -128,19 +130,52 @@ def extract_validation(
     return spark.read.schema(audits.QUARANTINE_SCHEMA).parquet(target)
 
 
-def output_audit(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+def output_audit(
+    spark: SparkSession,
+    root: str,
+    output_root: str | None = None,
+    left_system: str = "ERP_A",
+    right_system: str = "ERP_B",
+) -> DataFrame:
     """Audit of the published products, read back from their Parquet folders.
 
     Publishes both products (to ``output_root`` or a new shared folder),
     then reports per product and system, in one long table
     ``(product, SOURCE_SYSTEM_ERP, check, column_name, metric, value, detail)``:
     numeric profiles with quartiles, key uniqueness, missing values, empty
-    columns, column types, and schema parity between ERP_A and ERP_B.
+    columns, column types, and schema parity between the files written for
+    two systems.
     """
     target = output_root or work_dir(spark, "audited")
     publish_products(spark, load_extracts(spark, root, ALL_TABLES), target).collect()
     products = {p: read_product(spark, target, p) for p in PRODUCT_SCHEMAS}
-    return output_report(spark, products)
+    parity = written_schema_parity(spark, target, left_system, right_system)
+    return output_report(spark, products).unionByName(parity)
+
+
+def written_schema_parity(spark: SparkSession, output_root: str, left_system: str, right_system: str) -> DataFrame:
+    """Compare the Parquet schemas written for two systems, per product (footers only)."""
+    schemas = {}
+    for product in PRODUCT_SCHEMAS:
+        sides = []
+        for system in (left_system, right_system):
+            try:
+                sides.append(spark.read.parquet(f"{product_path(output_root, product)}/{SYSTEM}={system}").schema)
+            except AnalysisException:
+                sides.append(StructType([]))
+        schemas[product] = tuple(sides)
+    parity = audits.schema_parity(spark, schemas)
+    return parity.select(
+        "product",
+        F.lit(None).cast("string").alias(SYSTEM),
+        F.lit("schema_parity").alias("check"),
+        "column_name",
+        F.lit("status").alias("metric"),
+        F.lit(None).cast("double").alias("value"),
+        F.concat_ws(" ", "status", F.coalesce("left_type", F.lit("-")), F.coalesce("right_type", F.lit("-"))).alias(
+            "detail"
+        ),
+    )
 
 
 def output_report(spark: SparkSession, products: dict[str, DataFrame]) -> DataFrame:
@@ -179,17 +214,23 @@ def output_report(spark: SparkSession, products: dict[str, DataFrame]) -> DataFr
             )
         )
         missing = profiling.missing_counts(df, [SYSTEM], list(df.columns))
-        parts.append(
-            missing.select(
-                F.lit(name).alias("product"),
-                SYSTEM,
-                F.lit("missing_values").alias("check"),
-                "column_name",
-                F.lit("n_missing").alias("metric"),
-                F.col("n_missing").cast("double").alias("value"),
-                F.when(F.col("n_missing") == F.col("n_rows"), "empty").alias("detail"),
+        for check, rows in (
+            ("missing_values", missing),
+            ("empty_columns", missing.where(F.col("n_missing") == F.col("n_rows"))),
+        ):
+            parts.append(
+                rows.select(
+                    F.lit(name).alias("product"),
+                    SYSTEM,
+                    F.lit(check).alias("check"),
+                    "column_name",
+                    F.lit("n_missing").alias("metric"),
+                    F.col("n_missing").cast("double").alias("value"),
+                    F.concat(F.col("n_missing").cast("string"), F.lit(" of "), F.col("n_rows").cast("string")).alias(
+                        "detail"
+                    ),
+                )
             )
-        )
         types = spark.createDataFrame(
             [(name, pos, col, kind) for pos, col, kind in profiling.schema_rows(df)],
             "product string, position int, column_name string, data_type string",

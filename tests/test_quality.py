@@ -116,10 +116,13 @@ def test_output_audit_covers_every_product_and_check(spark, smallest, scratch):
     report = quality.output_audit(spark, smallest, output_root=scratch)
     checks = {(r.product, r.check) for r in report.select("product", "check").distinct().collect()}
     for product in ("local_material", "process_order"):
-        for check in ("profile", "key_uniqueness", "missing_values", "column_types"):
+        for check in ("profile", "key_uniqueness", "missing_values", "column_types", "schema_parity"):
             assert (product, check) in checks
     types = report.where((F.col("check") == "column_types") & (F.col("product") == "process_order"))
     assert types.count() == 44
+    parity = report.where(F.col("check") == "schema_parity").collect()
+    # Files of a system hold every product column but the system, which is the folder name.
+    assert len(parity) == 62 and all(r.detail.startswith("match") for r in parity)
 
 
 def test_implied_types_rules(spark):
