@@ -126,3 +126,13 @@ def test_hot_material_join_is_split_when_not_broadcast(spark, capsys):
                 spark.conf.set(k, v)
     assert len(rows) == 3000
     assert "isFinalPlan=true" in plan and "SortMergeJoin(skew=true)" in plan
+
+
+def test_exact_quartiles_rank_over_one_range_shuffle(spark, smallest, capsys):
+    from erpmeld.plans.audits import order_profile
+
+    df = order_profile(build_process_order(load_extracts(spark, smallest, ORDER_TABLES)))
+    df.collect()
+    plan = _plan(df, capsys)
+    final = plan.split("== Initial Plan ==")[0] if "== Initial Plan ==" in plan else plan
+    assert "rangepartitioning" in final and "ReusedExchange" in final
