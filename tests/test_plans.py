@@ -133,6 +133,7 @@ def test_exact_quartiles_rank_over_one_range_shuffle(spark, smallest, capsys):
 
     df = order_profile(build_process_order(load_extracts(spark, smallest, ORDER_TABLES)))
     df.collect()
-    plan = _plan(df, capsys)
-    final = plan.split("== Initial Plan ==")[0] if "== Initial Plan ==" in plan else plan
-    assert "rangepartitioning" in final and "ReusedExchange" in final
+    df.explain()
+    final = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    reused = [line for line in final.splitlines() if "ReusedExchange" in line]
+    assert any("rangepartitioning" in line for line in reused), final
