@@ -249,7 +249,7 @@ def output_report(spark: SparkSession, products: dict[str, DataFrame]) -> DataFr
     return audits.union_all(parts)
 
 
-# Reference SQL ----------------------------------------------------------------
+# The same results in SQL (DuckDB dialect) ------------------------------------
 
 DUPLICATE_GROUPS_SQL = """
 SELECT SOURCE_SYSTEM_ERP, MATNR, WERKS, count(*) AS n_rows

@@ -150,7 +150,7 @@ def material_price_spread(spark: SparkSession, root: str) -> DataFrame:
     return plan.material_price_spread(_local_material(spark, root))
 
 
-# Reference SQL ----------------------------------------------------------------
+# The same results in SQL (DuckDB dialect) ------------------------------------
 
 _PO = f"WITH process_order AS ({PROCESS_ORDER_SQL})"
 _LM = f"WITH local_material AS ({LOCAL_MATERIAL_SQL})"

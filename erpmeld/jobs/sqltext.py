@@ -1,4 +1,4 @@
-"""Fragments for the reference SQL kept beside the jobs (DuckDB dialect)."""
+"""Fragments for the SQL statements kept beside the jobs (DuckDB dialect)."""
 
 from __future__ import annotations
 

@@ -106,12 +106,12 @@ def overdue_open_items(
     process_order: DataFrame, as_of: dt.date | str | None = DEFAULT_AS_OF
 ) -> DataFrame:
     """Undelivered items whose finish date lies before the as-of date, per plant."""
-    reference = as_of_date(as_of)
+    cutoff = as_of_date(as_of)
     overdue = process_order.where(
         F.col("POSNR").isNotNull()
         & F.col("LTRMI").isNull()
-        & (F.col("finish_date") < reference)
-    ).withColumn("days", F.datediff(reference, F.col("finish_date")))
+        & (F.col("finish_date") < cutoff)
+    ).withColumn("days", F.datediff(cutoff, F.col("finish_date")))
     return overdue.groupBy(SYSTEM, "DWERK").agg(
         F.count(F.lit(1)).alias("n_overdue"),
         F.max("days").cast("int").alias("max_days_overdue"),

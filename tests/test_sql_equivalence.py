@@ -1,5 +1,6 @@
-"""Every job that has reference SQL beside it returns exactly that SQL's rows
-(DuckDB over the same Parquet tables), on the regular and the odd tables."""
+"""Every job with a SQL statement of its result beside it returns exactly that
+statement's rows (DuckDB over the same Parquet tables), on the regular tables and
+on tables with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
 
@@ -28,15 +29,15 @@ def _jobs_with_sql():
 JOBS = _jobs_with_sql()
 
 
-def test_enough_jobs_have_reference_sql():
+def test_enough_jobs_have_sql():
     assert len(JOBS) >= 55
 
 
 @pytest.mark.parametrize("job, sql", JOBS)
-def test_job_matches_reference_sql(spark, sf001, job, sql):
+def test_job_matches_its_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), duck_connection(sf001), sql)
 
 
 @pytest.mark.parametrize("job, sql", JOBS)
-def test_job_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
+def test_job_matches_its_sql_on_odd_rows(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), duck_connection(odd), sql)
