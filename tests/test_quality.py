@@ -1,4 +1,4 @@
-"""Quality jobs without exact reference SQL, checked by their definitions."""
+"""Jobs without an exact SQL statement of their result, checked by their definitions."""
 
 from __future__ import annotations
 
