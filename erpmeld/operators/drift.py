@@ -5,8 +5,7 @@ column, the type its values imply: for text, over non-null non-empty values
 (untrimmed), ``integer`` if all are an optional minus and digits, ``double``
 if all are decimal numbers, ``date`` if all are real ``yyyy-MM-dd`` dates,
 else ``string``; a system without such values gets no type.  Other columns
-report their stored type.  One aggregation per table, with all columns
-side by side.
+report their stored type for every system with rows.
 
 ``compare_types`` lines two sides up by column name (case-sensitive) and
 labels each column ``match``, ``type_mismatch``, ``left_only``,
@@ -45,32 +44,47 @@ def value_class(c: Column) -> Column:
 def implied_types(df: DataFrame, group_col: str, skip: Sequence[str] = ()) -> DataFrame:
     """Rows ``(group_col, column_name, implied_type)``, one per group and column.
 
-    Each text value is classified once; ``bit_and`` over a column's classes
-    keeps exactly the classes shared by all its present values (null when it
-    has none), so the aggregation holds one small integer per column.
+    The text cells are turned into (column, value) pairs and each value is
+    classified once; ``bit_and`` over a column's classes keeps exactly the
+    classes shared by all its present values (null when it has none).  The
+    aggregation key is (group, column), a handful of keys per task, so the
+    pre-aggregation before the shuffle leaves a few rows per task.
     """
     columns = [f for f in df.schema.fields if f.name != group_col and f.name not in skip]
-    aggs: list[Column] = [F.count(F.lit(1)).alias("__rows")]
-    for i, f in enumerate(columns):
-        if isinstance(f.dataType, StringType):
-            aggs.append(F.bit_and(value_class(F.col(f.name))).alias(f"k{i}"))
-    wide = df.groupBy(group_col).agg(*aggs)
-    entries = []
-    for i, f in enumerate(columns):
-        if isinstance(f.dataType, StringType):
-            k = F.col(f"k{i}")
-            kind = (
-                F.when(k.isNull(), F.lit(None).cast("string"))
-                .when((k.bitwiseAND(_INTEGER)) != 0, F.lit("integer"))
-                .when((k.bitwiseAND(_DECIMAL)) != 0, F.lit("double"))
-                .when((k.bitwiseAND(_DATE)) != 0, F.lit("date"))
-                .otherwise(F.lit("string"))
-            )
-        else:
-            kind = F.when(F.col("__rows") > 0, F.lit(f.dataType.simpleString()))
-        entries.append(F.struct(F.lit(f.name).alias("column_name"), kind.alias("implied_type")))
-    exploded = wide.select(group_col, F.explode(F.array(*entries)).alias("m"))
-    return exploded.select(group_col, "m.column_name", "m.implied_type")
+    texts = [f.name for f in columns if isinstance(f.dataType, StringType)]
+    others = [f for f in columns if not isinstance(f.dataType, StringType)]
+    frames = []
+    if texts:
+        cells = df.select(
+            group_col,
+            F.explode(
+                F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in texts])
+            ).alias("cell"),
+        )
+        classes = cells.groupBy(group_col, F.col("cell.column_name").alias("column_name")).agg(
+            F.bit_and(value_class(F.col("cell.value"))).alias("k")
+        )
+        k = F.col("k")
+        kind = (
+            F.when(k.isNull(), F.lit(None).cast("string"))
+            .when(k.bitwiseAND(_INTEGER) != 0, F.lit("integer"))
+            .when(k.bitwiseAND(_DECIMAL) != 0, F.lit("double"))
+            .when(k.bitwiseAND(_DATE) != 0, F.lit("date"))
+            .otherwise(F.lit("string"))
+        )
+        frames.append(classes.select(group_col, "column_name", kind.alias("implied_type")))
+    if others:
+        stored = F.array(
+            *[F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("implied_type")) for f in others]
+        )
+        groups = df.select(group_col).distinct()
+        frames.append(
+            groups.select(group_col, F.explode(stored).alias("m")).select(group_col, "m.column_name", "m.implied_type")
+        )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def drift_status(left: Column, right: Column) -> Column:
