@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="erpmeld", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(jobs))
     parser.add_argument("--root", required=True, help="folder holding <table>.parquet extracts")
-    parser.add_argument("--output", help="write the result here as Parquet (replacing it)")
+    parser.add_argument("--output", help="write the result here as Parquet (a new folder)")
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
     parser.add_argument("--master", help="Spark master; leave unset under spark-submit")
     parser.add_argument(
@@ -51,7 +51,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(master=args.master)
     result = jobs[args.job](spark, args.root, **options)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     if args.show or not args.output:
         result.show(args.show or 20, truncate=False)
 

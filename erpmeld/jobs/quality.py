@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,14 +122,18 @@ def extract_validation(
 ) -> DataFrame:
     """Quarantine present-but-invalid text dates of the order extracts.
 
-    The bad values are written as a Parquet table (``quarantine_root``, by
-    default a new folder under the session's checkpoint location) and the
-    written table is returned.  The products read such values as null.
+    The bad values are appended to a Parquet quarantine table
+    (``<quarantine_root>/bad_text_dates``, by default below the session's
+    checkpoint location) as a new ``run_id`` partition, so earlier runs stay
+    as they were; the rows written by this run are returned.  The products
+    read such values as null.
     """
     bad = audits.bad_text_dates(load_extracts(spark, root, TEXT_DATE_COLUMNS))
     target = f"{quarantine_root or work_dir(spark, 'quarantine')}/bad_text_dates"
-    bad.write.mode("overwrite").parquet(target)
-    return spark.read.schema(audits.QUARANTINE_SCHEMA).parquet(target)
+    run_id = uuid.uuid4().hex
+    bad.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(target)
+    written = spark.read.schema(audits.QUARANTINE_SCHEMA).parquet(f"{target}/run_id={run_id}")
+    return written.select(*audits.QUARANTINE_SCHEMA.fieldNames())
 
 
 def output_audit(

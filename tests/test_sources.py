@@ -75,11 +75,13 @@ def test_publish_all_reports_rows_written(spark, smallest, scratch):
         assert built(spark, smallest).where(F.col("SOURCE_SYSTEM_ERP") == system).count() == n
 
 
-def test_extract_validation_writes_quarantine(spark, smallest, scratch):
-    bad = quality.extract_validation(spark, smallest, quarantine_root=scratch)
-    assert os.path.isdir(os.path.join(scratch, "bad_text_dates"))
-    assert bad.count() > 0
-    assert bad.where(F.col("raw_value").isin("", "00000000")).count() == 0
+def test_extract_validation_appends_a_quarantine_run(spark, smallest, scratch):
+    first = quality.extract_validation(spark, smallest, quarantine_root=scratch).count()
+    second = quality.extract_validation(spark, smallest, quarantine_root=scratch)
+    assert first > 0 and second.count() == first
+    assert second.where(F.col("raw_value").isin("", "00000000")).count() == 0
+    runs = [d for d in os.listdir(os.path.join(scratch, "bad_text_dates")) if d.startswith("run_id=")]
+    assert len(runs) == 2
 
 
 def test_per_system_csv_layout_builds_the_same_product(spark, smallest, scratch):
