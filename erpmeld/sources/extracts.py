@@ -111,10 +111,10 @@ def write_csv_extract(df: DataFrame, path: str) -> None:
     """Write an extract as CSV the way ERP exports deliver it (header, text values).
 
     Blanks are written as they are (Spark would otherwise trim them), null as
-    an empty field and an empty string as ``""``.
+    an empty field and an empty string as ``""``.  ``path`` must not exist yet.
     """
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
