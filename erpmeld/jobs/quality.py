@@ -20,7 +20,6 @@ from erpmeld.columns import (
 from erpmeld.jobs.materials import LOCAL_MATERIAL_SQL
 from erpmeld.jobs.orders import PROCESS_ORDER_SQL
 from erpmeld.jobs.sqltext import text_date
-from erpmeld.operators import profiling
 from erpmeld.plans import audits
 from erpmeld.plans.materials import build_local_material
 from erpmeld.plans.orders import build_process_order
@@ -156,7 +155,7 @@ def output_audit(
     publish_products(spark, load_extracts(spark, root, ALL_TABLES), target).collect()
     products = {p: read_product(spark, target, p) for p in PRODUCT_SCHEMAS}
     parity = written_schema_parity(spark, target, left_system, right_system)
-    return output_report(spark, products).unionByName(parity)
+    return audits.output_report(spark, products).unionByName(parity)
 
 
 def written_schema_parity(spark: SparkSession, output_root: str, left_system: str, right_system: str) -> DataFrame:
@@ -184,77 +183,6 @@ def written_schema_parity(spark: SparkSession, output_root: str, left_system: st
     )
 
 
-def output_report(spark: SparkSession, products: dict[str, DataFrame]) -> DataFrame:
-    """The long audit table over already built or published products."""
-    numeric = {
-        "local_material": ["VERPR", "STPRS", "PEINH", "no_of_duplicates"],
-        "process_order": audits.PROFILE_COLUMNS,
-    }
-    parts = []
-    for name, df in products.items():
-        prof = profiling.numeric_summary(df, [SYSTEM], numeric[name], quantiles="approx")
-        metrics = ["n", "mean", "stddev", "min", "p25", "p50", "p75", "max"]
-        parts.append(
-            prof.select(
-                F.lit(name).alias("product"),
-                SYSTEM,
-                F.lit("profile").alias("check"),
-                "column_name",
-                F.explode(
-                    F.array(
-                        *[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics]
-                    )
-                ).alias("m"),
-            ).select("product", SYSTEM, "check", "column_name", "m.metric", "m.value", F.lit(None).cast("string").alias("detail"))
-        )
-        keys = profiling.key_uniqueness(df, [SYSTEM], ["primary_key_intra", "primary_key_inter"])
-        parts.append(
-            keys.select(
-                F.lit(name).alias("product"),
-                SYSTEM,
-                F.lit("key_uniqueness").alias("check"),
-                F.col("key_column").alias("column_name"),
-                F.lit("n_duplicate_keys").alias("metric"),
-                F.col("n_duplicate_keys").cast("double").alias("value"),
-                F.when(F.col("is_unique"), "unique").otherwise("not unique").alias("detail"),
-            )
-        )
-        missing = profiling.missing_counts(df, [SYSTEM], list(df.columns))
-        for check, rows in (
-            ("missing_values", missing),
-            ("empty_columns", missing.where(F.col("n_missing") == F.col("n_rows"))),
-        ):
-            parts.append(
-                rows.select(
-                    F.lit(name).alias("product"),
-                    SYSTEM,
-                    F.lit(check).alias("check"),
-                    "column_name",
-                    F.lit("n_missing").alias("metric"),
-                    F.col("n_missing").cast("double").alias("value"),
-                    F.concat(F.col("n_missing").cast("string"), F.lit(" of "), F.col("n_rows").cast("string")).alias(
-                        "detail"
-                    ),
-                )
-            )
-        types = spark.createDataFrame(
-            [(name, pos, col, kind) for pos, col, kind in profiling.schema_rows(df)],
-            "product string, position int, column_name string, data_type string",
-        )
-        parts.append(
-            types.select(
-                "product",
-                F.lit(None).cast("string").alias(SYSTEM),
-                F.lit("column_types").alias("check"),
-                "column_name",
-                F.lit("position").alias("metric"),
-                F.col("position").cast("double").alias("value"),
-                F.col("data_type").alias("detail"),
-            )
-        )
-    return audits.union_all(parts)
-
-
 # The same results in SQL (DuckDB dialect) ------------------------------------
 
 DUPLICATE_GROUPS_SQL = """
