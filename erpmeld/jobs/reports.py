@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from erpmeld.columns import MATERIAL_TABLES, ORDER_TABLES
+from erpmeld.columns import EXTRACT_SCHEMAS, MATERIAL_TABLES, ORDER_TABLES
 from erpmeld.jobs.materials import (
     ACTIVE_MATERIALS_SQL,
     LOCAL_MATERIAL_SQL,
@@ -150,6 +150,16 @@ def material_price_spread(spark: SparkSession, root: str) -> DataFrame:
     return plan.material_price_spread(_local_material(spark, root))
 
 
+def cross_system_plant_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Plant codes in both systems with differing names or valuation areas flagged."""
+    return plan.cross_system_plant_conflicts(material_plan.plants(read_extract(spark, root, "t001w")))
+
+
+def extract_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and first and last extraction time per extract table and system."""
+    return plan.extract_freshness(load_extracts(spark, root, EXTRACT_SCHEMAS))
+
+
 # The same results in SQL (DuckDB dialect) ------------------------------------
 
 _PO = f"WITH process_order AS ({PROCESS_ORDER_SQL})"
@@ -363,3 +373,20 @@ SELECT global_material_number, WAERS, count(DISTINCT SOURCE_SYSTEM_ERP) AS n_sys
        CASE WHEN min(unit_price) > 0 THEN max(unit_price) / min(unit_price) END AS spread_ratio
 FROM p GROUP BY 1, 2
 """
+
+CROSS_SYSTEM_PLANT_CONFLICTS_SQL = """
+WITH p AS (SELECT DISTINCT SOURCE_SYSTEM_ERP, WERKS, NAME1, BWKEY FROM t001w)
+SELECT a.WERKS, a.NAME1 AS name_a, b.NAME1 AS name_b, a.BWKEY AS bwkey_a, b.BWKEY AS bwkey_b,
+       a.NAME1 IS NOT DISTINCT FROM b.NAME1 AS same_name,
+       a.BWKEY IS NOT DISTINCT FROM b.BWKEY AS same_area
+FROM p a JOIN p b ON a.WERKS = b.WERKS
+WHERE a.SOURCE_SYSTEM_ERP = 'ERP_A' AND b.SOURCE_SYSTEM_ERP = 'ERP_B'
+"""
+
+EXTRACT_FRESHNESS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, SOURCE_SYSTEM_ERP, count(*) AS n_rows, "
+    f"CAST(timezone('UTC', min(extracted_at)) AS TIMESTAMP) AS first_extracted_at, "
+    f"CAST(timezone('UTC', max(extracted_at)) AS TIMESTAMP) AS last_extracted_at FROM {t} GROUP BY 1, 2"
+    for t, declared in EXTRACT_SCHEMAS.items()
+    if "extracted_at" in declared.fieldNames()
+)

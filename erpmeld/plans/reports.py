@@ -440,3 +440,51 @@ def material_price_spread(local_material: DataFrame) -> DataFrame:
             F.when(F.col("min_unit_price") > 0, F.col("max_unit_price") / F.col("min_unit_price")),
         )
     )
+
+
+def cross_system_plant_conflicts(
+    plant_rows: DataFrame, left_system: str = "ERP_A", right_system: str = "ERP_B"
+) -> DataFrame:
+    """Plant codes present in both systems, with their names and valuation areas side by side.
+
+    Repeated plant rows of one system are copies, so each system contributes
+    one row per plant.  ``same_name`` and ``same_area`` compare exactly,
+    with two nulls counting as equal.
+    """
+    per_system = plant_rows.select(SYSTEM, "WERKS", "NAME1", "BWKEY").distinct()
+    left = per_system.where(F.col(SYSTEM) == left_system).select(
+        "WERKS", F.col("NAME1").alias("name_a"), F.col("BWKEY").alias("bwkey_a")
+    )
+    right = per_system.where(F.col(SYSTEM) == right_system).select(
+        "WERKS", F.col("NAME1").alias("name_b"), F.col("BWKEY").alias("bwkey_b")
+    )
+    both = left.join(right, "WERKS", "inner")
+    return both.select(
+        "WERKS",
+        "name_a",
+        "name_b",
+        "bwkey_a",
+        "bwkey_b",
+        F.col("name_a").eqNullSafe(F.col("name_b")).alias("same_name"),
+        F.col("bwkey_a").eqNullSafe(F.col("bwkey_b")).alias("same_area"),
+    )
+
+
+def extract_freshness(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows and first and last extraction time per extract table and system.
+
+    Covers the tables that record when each row was extracted.
+    """
+    frames = [
+        df.groupBy(SYSTEM).agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.min("extracted_at").alias("first_extracted_at"),
+            F.max("extracted_at").alias("last_extracted_at"),
+        ).select(F.lit(name).alias("table_name"), SYSTEM, "n_rows", "first_extracted_at", "last_extracted_at")
+        for name, df in tables.items()
+        if "extracted_at" in df.columns
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
