@@ -30,6 +30,8 @@ from erpmeld.sources.products import product_path, read_product
 
 ALL_TABLES = tuple(dict.fromkeys(MATERIAL_TABLES + ORDER_TABLES))
 PREVIEW_REQUEST = ["AUFNR", "GSTRP", "NO_SUCH_COLUMN", "GLTRP"]
+# Quantity, weight and price columns of the extracts, checked when no list is given.
+MEASURE_COLUMNS = ["NTGEW", "BRGEW", "ZZPCKQTY", "EISBE", "VERPR", "STPRS", "PEINH", "LAEPR", "GAMNG", "PSMNG", "WEMNG"]
 
 
 def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -60,6 +62,13 @@ def schema_parity(spark: SparkSession, root: str) -> DataFrame:
     return audits.schema_parity(spark, products)
 
 
+def extract_column_stats(
+    spark: SparkSession, root: str, columns: list[str] | None = None
+) -> DataFrame:
+    """Statistics of requested numeric columns in every extract that has them, per system."""
+    return audits.requested_column_stats(load_extracts(spark, root, EXTRACT_SCHEMAS), columns or MEASURE_COLUMNS)
+
+
 def column_stats(spark: SparkSession, root: str) -> DataFrame:
     """Statistics of the valuation price columns per system."""
     return audits.price_stats(read_extract(spark, root, "mbew"))
@@ -210,33 +219,41 @@ FROM systems s LEFT JOIN k USING (SOURCE_SYSTEM_ERP)
 
 
 def _stats_sql(source: str, columns: list[str], value, quartiles: bool) -> str:
+    """Per-system statistics of ``columns``, NaN excluded with FILTER clauses."""
     parts = []
     for c in columns:
-        v = value(c)
+        v, keep = value(c)
+        f = f" FILTER (WHERE {keep})" if keep else ""
         q = (
-            f"quantile_cont({v}, 0.25) AS p25, quantile_cont({v}, 0.5) AS p50, "
-            f"quantile_cont({v}, 0.75) AS p75, "
+            f"quantile_cont({v}, 0.25){f} AS p25, quantile_cont({v}, 0.5){f} AS p50, "
+            f"quantile_cont({v}, 0.75){f} AS p75, "
             if quartiles
             else ""
         )
-        sd = "CAST(NULL AS DOUBLE)" if c.endswith("timestamp") else f"stddev_samp({v})"
+        sd = "CAST(NULL AS DOUBLE)" if c.endswith("timestamp") else f"stddev_samp({v}){f}"
         parts.append(
-            f"SELECT SOURCE_SYSTEM_ERP, '{c}' AS column_name, count({v}) AS n, avg({v}) AS mean, "
-            f"{sd} AS stddev, min({v}) AS min, {q}max({v}) AS max FROM {source} GROUP BY 1"
+            f"SELECT SOURCE_SYSTEM_ERP, '{c}' AS column_name, count({v}){f} AS n, avg({v}){f} AS mean, "
+            f"{sd} AS stddev, min({v}){f} AS min, {q}max({v}){f} AS max FROM {source} GROUP BY 1"
         )
     return " UNION ALL ".join(parts)
 
 
-def _double_value(c: str) -> str:
-    return f"CASE WHEN NOT isnan({c}) THEN CAST({c} AS DOUBLE) END"
+def _not_nan(c: str) -> str:
+    # Compared as text: DuckDB folds isnan() and NaN comparisons on Parquet
+    # columns from min/max statistics, which leave NaN out.
+    return f"CAST({c} AS VARCHAR) NOT IN ('nan', '-nan')"
 
 
-def _profile_value(c: str) -> str:
+def _double_value(c: str) -> tuple[str, str]:
+    return f"CAST({c} AS DOUBLE)", _not_nan(c)
+
+
+def _profile_value(c: str) -> tuple[str, str]:
     if c.endswith("timestamp"):
-        return f"CAST(epoch_us({c}) AS DOUBLE)"
+        return f"CAST(epoch_us({c}) AS DOUBLE)", ""
     if c == "NTGEW":
         return _double_value(c)
-    return f"CAST({c} AS DOUBLE)"
+    return f"CAST({c} AS DOUBLE)", ""
 
 
 COLUMN_STATS_SQL = _stats_sql("mbew", audits.PRICE_COLUMNS, _double_value, quartiles=False)
@@ -272,7 +289,7 @@ def _missing_sql() -> str:
     for f in PRODUCT_SCHEMAS["process_order"].fields:
         cond = f"{f.name} IS NULL"
         if f.dataType.simpleString() == "double":
-            cond += f" OR isnan({f.name})"
+            cond += f" OR NOT ({_not_nan(f.name)})"
         parts.append(
             f"SELECT SOURCE_SYSTEM_ERP, '{f.name}' AS column_name, "
             f"count(*) FILTER (WHERE {cond}) AS n_missing, count(*) AS n_rows "
@@ -393,3 +410,15 @@ SELECT table_name, CAST(ordinal_position AS INTEGER) AS position, column_name,
                       ELSE lower(data_type) END AS data_type
 FROM information_schema.columns WHERE table_name IN ({_EXTRACT_LIST})
 """
+
+
+def _extract_column_stats_sql() -> str:
+    parts = []
+    for table, declared in EXTRACT_SCHEMAS.items():
+        present = [c for c in MEASURE_COLUMNS if c in declared.fieldNames()]
+        if present:
+            parts.append(f"SELECT '{table}' AS table_name, * FROM ({_stats_sql(table, present, _double_value, quartiles=False)})")
+    return " UNION ALL ".join(parts)
+
+
+EXTRACT_COLUMN_STATS_SQL = _extract_column_stats_sql()

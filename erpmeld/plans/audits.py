@@ -124,6 +124,23 @@ def price_stats(mbew: DataFrame) -> DataFrame:
     return profiling.numeric_summary(mbew, [SYSTEM], PRICE_COLUMNS, quantiles=None)
 
 
+def requested_column_stats(tables: Mapping[str, DataFrame], requested: Sequence[str]) -> DataFrame:
+    """Count, mean, sample standard deviation, min and max of the requested
+    columns, per table and system.
+
+    A table contributes the requested columns it has (names it lacks are
+    skipped); a table with none of them contributes nothing.  Each table is
+    one aggregation pass.
+    """
+    frames = []
+    for name, df in tables.items():
+        present = [c for c in requested if c in df.columns]
+        if present:
+            stats = profiling.numeric_summary(df, [SYSTEM], present, quantiles=None)
+            frames.append(stats.select(F.lit(name).alias("table_name"), "*"))
+    return union_all(frames)
+
+
 def order_profile(process_order: DataFrame, quantiles: str = "exact") -> DataFrame:
     """Summary statistics with quartiles of the order measures per system."""
     return profiling.numeric_summary(process_order, [SYSTEM], PROFILE_COLUMNS, quantiles=quantiles)
