@@ -10,7 +10,9 @@ batch the handler:
    of one batch id is idempotent, so a replayed batch leaves the same rows;
 2. finds the orders the batch touches: orders of its header, item and
    master rows, plus orders with items that use a material whose master row
-   arrived in the batch;
+   arrived in the batch (found in a material -> order index partitioned by
+   a hash bucket of the material, so only the touched materials' buckets
+   are read);
 3. rebuilds the product rows of exactly those orders from all their raw
    rows (plus the material master) with the batch product plan, merges them
    with the untouched orders of the same buckets, and overwrites those
@@ -31,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
-from erpmeld.columns import EXTRACT_SCHEMAS, PROCESS_ORDER_SCHEMA, SYSTEM, names
+from erpmeld.columns import EXTRACT_SCHEMAS, PROCESS_ORDER_SCHEMA, SYSTEM, names, schema
 from erpmeld.functions.dates import DEFAULT_AS_OF
 from erpmeld.plans.orders import build_process_order
 from erpmeld.session import checkpoint_root
@@ -47,6 +49,8 @@ from erpmeld.streaming.tables import (
 ORDER_STREAM_TABLES = ("afko", "afpo", "aufk", "mara")
 ORDER_KEYED = ("afko", "afpo", "aufk")
 RAW_PARTITIONS = ["table_name", "batch_id", "bucket"]
+INDEX_PARTITIONS = ["material_bucket", "batch_id"]
+MATERIAL_INDEX_SCHEMA = schema("SOURCE_SYSTEM_ERP string, MATNR string, AUFNR string, bucket int")
 
 # One envelope per extract row: the table it came from and its values in the
 # struct of that table; the other structs are null.
@@ -77,7 +81,9 @@ class OrderProductMaintainer:
         self.corrected_labels = corrected_labels
         self.raw_schema = with_fields(ENVELOPE_SCHEMA, batch_id="bigint", bucket="int")
         self.product_schema = with_fields(PROCESS_ORDER_SCHEMA, bucket="int")
+        self.index_schema = with_fields(MATERIAL_INDEX_SCHEMA, material_bucket="int", batch_id="bigint")
         ensure_table(spark, self.raw_path, self.raw_schema, RAW_PARTITIONS)
+        ensure_table(spark, self.index_path, self.index_schema, INDEX_PARTITIONS)
         ensure_table(spark, self.product_path, self.product_schema, ["bucket"])
         checkpoint_root(spark)
 
@@ -89,6 +95,11 @@ class OrderProductMaintainer:
     def raw_path(self) -> str:
         return f"{self.root}/raw"
 
+    @property
+    def index_path(self) -> str:
+        """Which orders use which material: item keys partitioned by a bucket of the material."""
+        return f"{self.root}/material_index"
+
     def envelopes(self, sources: dict[str, str], max_files_per_trigger: int | None = None) -> DataFrame:
         """One stream of (table_name, afko, afpo, aufk, mara) envelopes."""
         frames = []
@@ -139,14 +150,36 @@ class OrderProductMaintainer:
         ).persist()
         try:
             overwrite_partitions(keyed, self.raw_path, RAW_PARTITIONS)
+            items = keyed.where(F.col("table_name") == "afpo").select(
+                F.col("afpo.SOURCE_SYSTEM_ERP").alias(SYSTEM), "afpo.MATNR", "afpo.AUFNR", "bucket"
+            )
+            overwrite_partitions(
+                items.where(F.col("MATNR").isNotNull())
+                .distinct()
+                .withColumns(
+                    {"material_bucket": bucket_of(self.n_buckets, SYSTEM, "MATNR"), "batch_id": F.lit(batch_id).cast("bigint")}
+                ),
+                self.index_path,
+                INDEX_PARTITIONS,
+            )
             orders = [
                 keyed.where(F.col("table_name") == t).select(F.col(f"{t}.{SYSTEM}").alias(SYSTEM), f"{t}.AUFNR", "bucket")
                 for t in ORDER_KEYED
             ]
-            materials = keyed.where(F.col("table_name") == "mara").select("mara.SOURCE_SYSTEM_ERP", "mara.MATNR")
-            if not materials.isEmpty():
-                items = self._raw_table("afpo").select(SYSTEM, "AUFNR", "MATNR", "bucket")
-                orders.append(items.join(materials.distinct(), [SYSTEM, "MATNR"], "left_semi").drop("MATNR"))
+            materials = (
+                keyed.where(F.col("table_name") == "mara")
+                .select("mara.SOURCE_SYSTEM_ERP", "mara.MATNR")
+                .distinct()
+                .withColumn("material_bucket", bucket_of(self.n_buckets, SYSTEM, "MATNR"))
+            )
+            # At most n_buckets small integers reach the driver.
+            material_buckets = [r.material_bucket for r in materials.select("material_bucket").distinct().collect()]
+            if material_buckets:
+                index = read_table(self.spark, self.index_path, self.index_schema).where(
+                    F.col("material_bucket").isin(material_buckets)
+                )
+                users = index.join(materials, [SYSTEM, "MATNR", "material_bucket"], "left_semi")
+                orders.append(users.select(SYSTEM, "AUFNR", "bucket"))
             affected = orders[0]
             for o in orders[1:]:
                 affected = affected.union(o)
