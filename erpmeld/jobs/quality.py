@@ -161,6 +161,7 @@ def output_audit(
     two systems.
     """
     target = output_root or work_dir(spark, "audited")
+    # Runs the publishing; its report has one row per product and system.
     publish_products(spark, load_extracts(spark, root, ALL_TABLES), target).collect()
     products = {p: read_product(spark, target, p) for p in PRODUCT_SCHEMAS}
     parity = written_schema_parity(spark, target, left_system, right_system)
