@@ -372,17 +372,19 @@ def _implied_type_sql(table: str) -> str:
 
 INPUT_AUDIT_SQL = f"""
 WITH t AS ({' UNION ALL '.join(_implied_type_sql(t) for t in EXTRACT_SCHEMAS)}),
+c AS (SELECT table_name, column_name FROM information_schema.columns
+      WHERE table_name IN ({', '.join(f"'{t}'" for t in EXTRACT_SCHEMAS)}) AND column_name <> 'SOURCE_SYSTEM_ERP'),
 s AS (
   SELECT table_name, column_name,
          max(implied_type) FILTER (WHERE SOURCE_SYSTEM_ERP = 'ERP_A') AS left_type,
          max(implied_type) FILTER (WHERE SOURCE_SYSTEM_ERP = 'ERP_B') AS right_type
   FROM t GROUP BY table_name, column_name)
-SELECT table_name, column_name, left_type, right_type,
-       CASE WHEN left_type IS NULL AND right_type IS NULL THEN 'absent'
-            WHEN right_type IS NULL THEN 'left_only'
-            WHEN left_type IS NULL THEN 'right_only'
-            WHEN left_type = right_type THEN 'match' ELSE 'type_mismatch' END AS status
-FROM s
+SELECT c.table_name, c.column_name, s.left_type, s.right_type,
+       CASE WHEN s.left_type IS NULL AND s.right_type IS NULL THEN 'absent'
+            WHEN s.right_type IS NULL THEN 'left_only'
+            WHEN s.left_type IS NULL THEN 'right_only'
+            WHEN s.left_type = s.right_type THEN 'match' ELSE 'type_mismatch' END AS status
+FROM c LEFT JOIN s USING (table_name, column_name)
 """
 
 

@@ -184,7 +184,12 @@ def exact_repeat_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
 def input_drift(
     tables: Mapping[str, DataFrame], left_system: str = "ERP_A", right_system: str = "ERP_B"
 ) -> DataFrame:
-    """Per table and column: the type each system's values imply, and whether they agree."""
+    """Per table and column: the type each system's values imply, and whether they agree.
+
+    Every column of every table gets a row (``absent`` when neither system
+    has values for it, even when the table has no rows); the column list
+    comes from the table schemas.
+    """
     implied = union_all(
         implied_types(df, SYSTEM).select(F.lit(name).alias("table_name"), "*")
         for name, df in tables.items()
@@ -193,7 +198,13 @@ def input_drift(
         F.max(F.when(F.col(SYSTEM) == left_system, F.col("implied_type"))).alias("left_type"),
         F.max(F.when(F.col(SYSTEM) == right_system, F.col("implied_type"))).alias("right_type"),
     )
-    return sides.withColumn("status", drift_status(F.col("left_type"), F.col("right_type")))
+    first = next(iter(tables.values()))
+    columns = first.sparkSession.createDataFrame(
+        [(name, c) for name, df in tables.items() for c in df.columns if c != SYSTEM],
+        "table_name string, column_name string",
+    )
+    report = columns.join(sides, ["table_name", "column_name"], "left")
+    return report.withColumn("status", drift_status(F.col("left_type"), F.col("right_type")))
 
 
 def bad_text_dates(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -142,3 +142,11 @@ def test_implied_types_rules(spark):
     assert got["ERDAT"] == ("date", "string", "type_mismatch")
     assert got["ZZPRO_TEXT"] == (None, None, "absent")
     assert got["extracted_at"] == ("timestamp", "timestamp", "match")
+
+
+def test_empty_table_still_lists_its_columns_as_absent(spark):
+    from erpmeld.plans.audits import input_drift
+
+    empty = extract(spark, "t001", [])
+    rows = input_drift({"t001": empty}).collect()
+    assert len(rows) == 5 and {r.status for r in rows} == {"absent"}
