@@ -32,7 +32,6 @@ DEFAULT_CONF = {
     # Streaming merges cut lineage with checkpoint(); let Spark remove the
     # checkpoint files it wrote once nothing refers to them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }
 
