@@ -61,3 +61,34 @@ def test_plant_conflicts_compare_null_safely(spark):
     assert set(got) == {"1000", "1001"}
     assert got["1000"].same_name is True and got["1000"].same_area is True
     assert got["1001"].same_name is False and got["1001"].same_area is False
+
+
+def _orders(spark, items):
+    from erpmeld.plans.orders import build_process_order
+    from tests.builders import tables
+
+    headers = sorted({i["AUFNR"] for i in items})
+    t = tables(
+        spark,
+        afko=[{"SOURCE_SYSTEM_ERP": "ERP_A", "MANDT": "100", "AUFNR": a, "GLTRP": "2024-11-30"} for a in headers],
+        afpo=[{"SOURCE_SYSTEM_ERP": "ERP_A", "MANDT": "100", "POSNR": "0001", "DWERK": "W1", **i} for i in items],
+        aufk=[{"SOURCE_SYSTEM_ERP": "ERP_A", "MANDT": "100", "AUFNR": a, "OBJNR": f"OR{a}",
+               "ZZGLTRP_ORIG": {"O1": "2024-12-01", "O2": "2024-11-30"}.get(a)} for a in headers],
+    )
+    return build_process_order(t, as_of="2024-12-01")
+
+
+def test_item_due_on_the_as_of_date_is_not_overdue(spark):
+    product = _orders(spark, [{"AUFNR": "O1"}, {"AUFNR": "O2"}])
+    got = reports.overdue_open_items(product, as_of="2024-12-01").collect()
+    assert len(got) == 1
+    assert got[0].n_overdue == 1 and got[0].max_days_overdue == 1
+
+
+def test_blank_sales_orders_are_left_out_but_count_as_make_to_order(spark):
+    product = _orders(spark, [{"AUFNR": "O1", "KDAUF": "  ", "LTRMI": "2024-11-29"},
+                              {"AUFNR": "O2", "KDAUF": "S1", "LTRMI": "2024-11-29"}])
+    got = reports.sales_order_delivery(product).collect()
+    assert [(r.KDAUF, r.n_items, r.n_known, r.all_on_time) for r in got] == [("S1", 1, 1, True)]
+    share = reports.mto_share_by_plant(product).collect()[0]
+    assert share.n_mto == 2 and share.mto_share == 1.0
