@@ -137,3 +137,13 @@ def test_publish_one_system_leaves_the_other(spark, smallest, scratch):
     assert read_product(spark, scratch, "local_material", system="ERP_A").count() == before
     built = build_local_material(load_extracts(spark, smallest, ["marc", "mara", "t001w", "mbew", "t001k", "t001"]))
     assert read_product(spark, scratch, "local_material").count() == built.count()
+
+
+def test_command_line_passes_job_options(spark, smallest, scratch):
+    from erpmeld.cli import main
+
+    products_root = os.path.join(scratch, "products")
+    report = os.path.join(scratch, "report")
+    main(["publish_all", "--root", smallest, "--option", f"output_root={products_root}", "--output", report])
+    assert spark.read.parquet(report).count() == 4
+    assert os.path.isdir(os.path.join(products_root, "process_order", "SOURCE_SYSTEM_ERP=ERP_A"))
