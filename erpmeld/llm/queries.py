@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erpmeld.llm import mixing, packing, simhash
+from erpmeld.llm import licenses, mixing, outliers, packing, simhash, token_files, vectors
 from erpmeld.llm.tokens import read_tokenizer
+from erpmeld.session import work_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -35,3 +36,25 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every piece of every document with its place in training sequences of 1024 tokens."""
     pieces = packing.token_pieces(_table(spark, root, "documents"), _tokenizer(), capacity=1024, end_id=2)
     return packing.pack(pieces, capacity=1024)
+
+
+def token_file_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Write the corpus to token files, read them back, and return each document's place and checksum."""
+    path = work_dir(spark, "token-files")
+    token_files.write_token_files(_table(spark, root, "documents"), path, _tokenizer(), end_id=0)
+    return token_files.ids_crc32(token_files.read_token_files(spark, path))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding with its number of near-duplicates of the same label and their group."""
+    return vectors.near_duplicates(_table(spark, root, "embeddings"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """License notices in all documents, with their place and how much of the template they match."""
+    return licenses.license_notices(_table(spark, root, "documents"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Text counts of every document and whether it is fit for training."""
+    return outliers.judge_quality(_table(spark, root, "documents"))
