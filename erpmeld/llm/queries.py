@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erpmeld.llm import licenses, mixing, outliers, packing, simhash, token_files, vectors
+from erpmeld.llm import licenses, mixing, outliers, packing, passages, simhash, token_files, vectors
 from erpmeld.llm.tokens import read_tokenizer
 from erpmeld.session import work_dir
 
@@ -58,3 +58,8 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Text counts of every document and whether it is fit for training."""
     return outliers.judge_quality(_table(spark, root, "documents"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that belong to passages found elsewhere too, and a checksum of the rest."""
+    return passages.remove_repeats(_table(spark, root, "documents")).select("doc_id", "n_words", "n_removed", "kept_sha256")
