@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erpmeld.llm import licenses, mixing, outliers, packing, passages, simhash, token_files, vectors
+from erpmeld.llm import licenses, mixing, outliers, packing, passages, simhash, suffixes, token_files, vectors
 from erpmeld.llm.tokens import read_tokenizer
 from erpmeld.session import work_dir
 
@@ -63,3 +63,9 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Words of every document that belong to passages found elsewhere too, and a checksum of the rest."""
     return passages.remove_repeats(_table(spark, root, "documents")).select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def known_strings(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes of every document that an earlier one already has, and a checksum of the rest."""
+    found = suffixes.remove_known_strings(_table(spark, root, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
