@@ -47,9 +47,15 @@ def main(argv: list[str] | None = None) -> None:
     )
     args = parser.parse_args(argv)
     options = dict(item.split("=", 1) for item in args.option)
+    for name, parameter in inspect.signature(jobs[args.job]).parameters.items():
+        if name in options and "Sequence" in str(parameter.annotation):
+            options[name] = options[name].split(",")
 
     spark = build_session(master=args.master)
     result = jobs[args.job](spark, args.root, **options)
+    if isinstance(result, str):  # the job has written its output itself
+        print(result)
+        return
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     if args.show or not args.output:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, TimestampType
 
-ISO_DATE_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Reporting date used when none is given: the month a missing planned start
 # falls back to.  Pinned so that products are reproducible; pass

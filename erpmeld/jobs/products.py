@@ -34,7 +34,7 @@ def publish_local_material(
 ) -> str:
     """Build and write the local material product (one system, or all); returns its folder."""
     tables = load_extracts(spark, root, MATERIAL_TABLES, system=system)
-    return write_product(build_local_material(tables), output_root, "local_material")
+    return write_product(build_local_material(tables), output_root, "local_material", tables["marc"])
 
 
 def publish_process_order(
@@ -42,7 +42,7 @@ def publish_process_order(
 ) -> str:
     """Build and write the process order product (one system, or all); returns its folder."""
     tables = load_extracts(spark, root, ORDER_TABLES, system=system)
-    return write_product(build_process_order(tables), output_root, "process_order")
+    return write_product(build_process_order(tables), output_root, "process_order", tables["afko"])
 
 
 def unified_materials(spark: SparkSession, root: str) -> DataFrame:

@@ -25,7 +25,7 @@ from erpmeld.plans.materials import build_local_material
 from erpmeld.plans.orders import build_process_order
 from erpmeld.plans.publishing import publish_products
 from erpmeld.session import work_dir
-from erpmeld.sources.extracts import extract_path, load_extracts, read_extract
+from erpmeld.sources.extracts import extract_path, load_delivered, load_extracts, read_extract
 from erpmeld.sources.products import product_path, read_product
 
 ALL_TABLES = tuple(dict.fromkeys(MATERIAL_TABLES + ORDER_TABLES))
@@ -115,12 +115,12 @@ def column_types(spark: SparkSession, root: str) -> DataFrame:
 
 def exact_repeat_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows delivered more than once, per extract table and system."""
-    return audits.exact_repeat_rows(load_extracts(spark, root, EXTRACT_SCHEMAS))
+    return audits.exact_repeat_rows(load_delivered(spark, root, EXTRACT_SCHEMAS))
 
 
 def input_audit(spark: SparkSession, root: str) -> DataFrame:
     """Type each system's values imply, per extract table and column, and the drift."""
-    return audits.input_drift(load_extracts(spark, root, EXTRACT_SCHEMAS)).select(
+    return audits.input_drift(load_delivered(spark, root, EXTRACT_SCHEMAS)).select(
         "table_name", "column_name", "left_type", "right_type", "status"
     )
 

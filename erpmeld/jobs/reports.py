@@ -367,7 +367,7 @@ GROUP BY 1
 
 MATERIAL_PRICE_SPREAD_SQL = f"""{_LM},
 p AS (SELECT *, STPRS / PEINH AS unit_price FROM local_material
-      WHERE global_material_number IS NOT NULL AND STPRS IS NOT NULL AND PEINH > 0)
+      WHERE global_material_number IS NOT NULL AND WAERS IS NOT NULL AND STPRS IS NOT NULL AND PEINH > 0)
 SELECT global_material_number, WAERS, count(DISTINCT SOURCE_SYSTEM_ERP) AS n_systems,
        count(*) AS n_rows, min(unit_price) AS min_unit_price, max(unit_price) AS max_unit_price,
        CASE WHEN min(unit_price) > 0 THEN max(unit_price) / min(unit_price) END AS spread_ratio

@@ -22,8 +22,8 @@ from pyspark.sql.types import StringType
 
 from erpmeld.functions.dates import parse_text_date
 
-INTEGER_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+DECIMAL_TEXT = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 # Value classes as bits: every integer is also a decimal number; dates are neither.

@@ -138,6 +138,10 @@ def requested_column_stats(tables: Mapping[str, DataFrame], requested: Sequence[
         if present:
             stats = profiling.numeric_summary(df, [SYSTEM], present, quantiles=None)
             frames.append(stats.select(F.lit(name).alias("table_name"), "*"))
+    if not frames:  # no table has any requested column: the same columns, no rows
+        name, df = next(iter(tables.items()))
+        stats = profiling.numeric_summary(df.withColumn("none", F.lit(0.0)), [SYSTEM], ["none"], quantiles=None)
+        return stats.select(F.lit(name).alias("table_name"), "*").where("false")
     return union_all(frames)
 
 

@@ -38,7 +38,7 @@ def publish_products(
     }
     reports = []
     for product, (df, driving) in builds.items():
-        write_product(df, output_root, product)
+        write_product(df, output_root, product, driving)
         written = read_product(spark, output_root, product).groupBy(SYSTEM).agg(
             F.count(F.lit(1)).alias("n_rows")
         )

@@ -422,10 +422,10 @@ def material_price_spread(local_material: DataFrame) -> DataFrame:
     material number: per (global number, currency) the systems and plants
     carrying a price, and the lowest and highest unit price.  A wide spread
     for the same material flags valuations to harmonize; prices are compared
-    only within one currency.
+    only within one currency, and rows without a known currency are left out.
     """
     priced = local_material.where(
-        F.col("global_material_number").isNotNull() & F.col("STPRS").isNotNull() & (F.col("PEINH") > 0)
+        F.col("global_material_number").isNotNull() & F.col("WAERS").isNotNull() & F.col("STPRS").isNotNull() & (F.col("PEINH") > 0)
     ).withColumn("unit_price", F.col("STPRS") / F.col("PEINH"))
     return (
         priced.groupBy("global_material_number", "WAERS")

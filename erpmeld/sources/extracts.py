@@ -39,6 +39,7 @@ def read_extract(
     system: str | None = None,
     fmt: str = "parquet",
     layout: str = DEFAULT_LAYOUT,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read one extract table (``mara``, ``afko``, ...) with its declared schema."""
     declared = EXTRACT_SCHEMAS[table]
@@ -46,7 +47,7 @@ def read_extract(
     if fmt == "parquet":
         df = spark.read.schema(declared).parquet(path)
     elif fmt == "csv":
-        df = read_csv_extract(spark, path, declared)
+        df = read_csv_extract(spark, path, declared, multiline)
     else:
         raise ValueError(f"unsupported extract format: {fmt}")
     if system is not None:
@@ -61,9 +62,15 @@ def load_extracts(
     system: str | None = None,
     fmt: str = "parquet",
     layout: str = DEFAULT_LAYOUT,
+    multiline: bool = False,
 ) -> dict[str, DataFrame]:
     """Read several extract tables into a name -> DataFrame mapping."""
-    return {t: read_extract(spark, root, t, system=system, fmt=fmt, layout=layout) for t in tables}
+    return {t: read_extract(spark, root, t, system=system, fmt=fmt, layout=layout, multiline=multiline) for t in tables}
+
+
+def load_delivered(spark: SparkSession, root: str, tables: Iterable[str]) -> dict[str, DataFrame]:
+    """Several extract tables with exactly the columns their files hold."""
+    return {t: spark.read.parquet(extract_path(root, t)) for t in tables}
 
 
 # Marks a null field when reading CSV; it never occurs in text, so an
@@ -73,7 +80,7 @@ _CSV_NULL_MARK = "\u0000"
 
 
 def read_csv_extract(
-    spark: SparkSession, path: str, declared: StructType, multiline: bool = True
+    spark: SparkSession, path: str, declared: StructType, multiline: bool = False
 ) -> DataFrame:
     """Read a CSV extract by header name and cast each column to its declared type.
 
@@ -83,8 +90,9 @@ def read_csv_extract(
     flag of one space means something), an empty field is null and a quoted
     empty field an empty string, and a value that does not fit its declared
     type becomes null.  Declared columns the file lacks are added as typed
-    nulls.  Quoted texts may span lines (``multiline``); turn it off for
-    large files known to have none, so that Spark can split them.
+    nulls.  A doubled quote inside a quoted text is one quote.  Files are split
+    between tasks; set ``multiline`` where quoted texts span lines, which takes
+    one task per file.
     """
     raw = (
         spark.read.option("header", True)
@@ -93,6 +101,7 @@ def read_csv_extract(
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", _CSV_NULL_MARK)
         .option("multiLine", multiline)
+        .option("escape", '"')
         .option("encoding", "UTF-8")
         .csv(path)
     )
@@ -116,6 +125,7 @@ def write_csv_extract(df: DataFrame, path: str) -> None:
     (
         df.write.mode("errorifexists")
         .option("header", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")

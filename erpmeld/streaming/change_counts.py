@@ -1,16 +1,9 @@
 """Daily counts of change document items from a stream of CDPOS extracts.
 
-The distinct change rows are kept in a table partitioned by the UTC month of
-the change and by a hash bucket of (system, change number).  Exact repeats of
-a row share its change number, so they meet in the same partition, and each
-micro-batch rewrites only the (month, bucket) partitions it touches, as the
-distinct union of what they held and the batch's rows: an exact repeat
-counts once however late it arrives and no late row is dropped.
-
-Per-bucket daily counts (items, distinct change numbers, late extractions)
-are recomputed for the same partitions.  A change number lives in exactly
-one bucket, so the daily figures are sums over buckets.  Both steps are
-idempotent under replay.
+Each micro-batch writes its distinct change rows to a folder of its own and
+replaces nothing, so a stop during a write loses no state and any number of
+tasks can write.  The counts are taken over the distinct rows of all batches:
+an exact repeat counts once however late it arrives, and no late row is dropped.
 """
 
 from __future__ import annotations
@@ -18,32 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from erpmeld.columns import EXTRACT_SCHEMAS, SYSTEM, schema
+from erpmeld.columns import EXTRACT_SCHEMAS, SYSTEM
 from erpmeld.functions.dates import MICROS_PER_DAY, utc_date
-from erpmeld.session import checkpoint_root
 from erpmeld.streaming.tables import (
-    bucket_of,
     ensure_table,
-    overwrite_partitions,
     read_stream,
     read_table,
+    with_fields,
+    write_batch,
 )
 
 LATE_AFTER_DAYS = 30
-STATE_PARTITIONS = ["month", "bucket"]
-
-BUCKET_COUNTS_SCHEMA = schema(
-    "SOURCE_SYSTEM_ERP string, day date, n_items bigint, n_docs bigint, n_late bigint, "
-    "month date, bucket int"
-)
 
 
-def daily_change_counts(distinct_rows: DataFrame, keys: tuple[str, ...] = (SYSTEM, "day")) -> DataFrame:
-    """Per key: rows, distinct change numbers, rows extracted > 30 days after the change."""
+def daily_change_counts(distinct_rows: DataFrame) -> DataFrame:
+    """Per system and UTC day of the change: rows, distinct change numbers, rows extracted > 30 days after the change."""
     late = (F.unix_micros("extracted_at") - F.unix_micros("changed_at")) > LATE_AFTER_DAYS * MICROS_PER_DAY
-    return distinct_rows.groupBy(*keys).agg(
+    return distinct_rows.groupBy(SYSTEM, utc_date("changed_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_items"),
         F.count_distinct("CHANGENR").alias("n_docs"),
         F.count_if(late).alias("n_late"),
@@ -51,30 +36,18 @@ def daily_change_counts(distinct_rows: DataFrame, keys: tuple[str, ...] = (SYSTE
 
 
 class ChangeDayCounter:
-    """Maintains ``<state_root>/rows`` and ``<state_root>/daily`` from a CDPOS stream."""
+    """Maintains ``<state_root>/rows`` from a CDPOS stream."""
 
-    def __init__(self, spark: SparkSession, state_root: str, n_buckets: int = 4) -> None:
-        """``n_buckets`` is fixed for the life of a state folder; raise it with
-        the data so that one month's bucket stays a modest rewrite (each
-        partition costs a few files per batch, so small data wants few)."""
+    def __init__(self, spark: SparkSession, state_root: str) -> None:
         self.spark = spark
         self.root = state_root.rstrip("/")
-        self.n_buckets = n_buckets
-        self.rows_schema = StructType(
-            list(EXTRACT_SCHEMAS["cdpos"].fields) + list(schema("day date, month date, bucket int").fields)
-        )
-        ensure_table(spark, self.rows_path, self.rows_schema, STATE_PARTITIONS)
-        ensure_table(spark, self.daily_path, BUCKET_COUNTS_SCHEMA, STATE_PARTITIONS)
-        checkpoint_root(spark)
+        self.rows_schema = with_fields(EXTRACT_SCHEMAS["cdpos"], batch_id="bigint")
+        ensure_table(spark, self.rows_path, self.rows_schema, ["batch_id"])
 
     @property
     def rows_path(self) -> str:
         return f"{self.root}/rows"
 
-    @property
-    def daily_path(self) -> str:
-        return f"{self.root}/daily"
-
     def start(
         self, source: str, available_now: bool = True, max_files_per_trigger: int | None = None
     ) -> StreamingQuery:
@@ -88,33 +61,9 @@ class ChangeDayCounter:
         return writer.start()
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        day = utc_date("changed_at")
-        incoming = batch.withColumns(
-            {"day": day, "month": F.trunc(day, "month"), "bucket": bucket_of(self.n_buckets, SYSTEM, "CHANGENR")}
-        ).persist()
-        try:
-            touched = incoming.select(*STATE_PARTITIONS).distinct()
-            # Small lists for partition pruning: the batch's months and buckets.
-            months = [r.month for r in touched.select("month").distinct().collect()]
-            if not months:
-                return
-            buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
-            held = (
-                read_table(self.spark, self.rows_path, self.rows_schema)
-                .where(F.col("month").isin(months) & F.col("bucket").isin(buckets))
-                .join(touched, STATE_PARTITIONS, "left_semi")
-            )
-            merged = held.unionByName(incoming).distinct().checkpoint(eager=True)
-            overwrite_partitions(merged, self.rows_path, STATE_PARTITIONS)
-            per_bucket = daily_change_counts(merged, (SYSTEM, "day", "month", "bucket"))
-            overwrite_partitions(per_bucket, self.daily_path, STATE_PARTITIONS)
-        finally:
-            incoming.unpersist()
+        """Add one batch of change rows to the state (idempotent)."""
+        write_batch(batch.distinct(), self.rows_path, batch_id)
 
     def counts(self) -> DataFrame:
-        """Daily counts per system: sums of the per-bucket counts."""
-        return (
-            read_table(self.spark, self.daily_path, BUCKET_COUNTS_SCHEMA)
-            .groupBy(SYSTEM, "day")
-            .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("n_items", "n_docs", "n_late")])
-        )
+        """Daily counts per system over all distinct rows."""
+        return daily_change_counts(read_table(self.spark, self.rows_path, self.rows_schema).drop("batch_id").distinct())

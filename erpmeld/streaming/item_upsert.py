@@ -6,11 +6,9 @@ KDPOS, LTRMI as text, PSMNG, WEMNG, MANDT), nulls last.  That rule is a
 maximum, so merging is commutative and idempotent: rows may arrive in any
 order and any batches, and merging a row again changes nothing.
 
-Each micro-batch touches only the hash buckets of its keys: the current
-state of those buckets and the batch rows are reduced to one winner per key,
-materialized with ``checkpoint()`` in the shared checkpoint folder (so the
-rewrite does not read the partitions it replaces), and written back with
-dynamic partition overwrite.
+Each micro-batch writes its own latest rows to a folder of its own and replaces
+nothing, so a stop during a write loses no state and any number of tasks can
+write.  The current state is the latest row over all batches.
 """
 
 from __future__ import annotations
@@ -22,14 +20,12 @@ from pyspark.sql.streaming import StreamingQuery
 from erpmeld.columns import EXTRACT_SCHEMAS, SYSTEM, names, schema
 from erpmeld.functions.dates import parse_text_date
 from erpmeld.operators.dedup import ascending_nulls_last, first_per_key
-from erpmeld.session import checkpoint_root
 from erpmeld.streaming.tables import (
-    bucket_of,
     ensure_table,
-    overwrite_partitions,
     read_stream,
     read_table,
     with_fields,
+    write_batch,
 )
 
 ITEM_KEY = [SYSTEM, "AUFNR", "POSNR"]
@@ -51,15 +47,11 @@ def latest_items(rows: DataFrame) -> DataFrame:
 class ItemUpsert:
     """Maintains ``<state_root>/items`` from a stream of AFPO rows."""
 
-    def __init__(self, spark: SparkSession, state_root: str, n_buckets: int = 16) -> None:
-        """``n_buckets`` is fixed for the life of a state folder; raise it with
-        the table's size, since each micro-batch rewrites the buckets it touches."""
+    def __init__(self, spark: SparkSession, state_root: str) -> None:
         self.spark = spark
         self.root = state_root.rstrip("/")
-        self.n_buckets = n_buckets
-        self.state_schema = with_fields(EXTRACT_SCHEMAS["afpo"], bucket="int")
-        ensure_table(spark, self.state_path, self.state_schema, ["bucket"])
-        checkpoint_root(spark)
+        self.state_schema = with_fields(EXTRACT_SCHEMAS["afpo"], batch_id="bigint")
+        ensure_table(spark, self.state_path, self.state_schema, ["batch_id"])
 
     @property
     def state_path(self) -> str:
@@ -78,22 +70,10 @@ class ItemUpsert:
         return writer.start()
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one batch of AFPO rows into the state (idempotent)."""
-        incoming = batch.withColumn("bucket", bucket_of(self.n_buckets, SYSTEM, "AUFNR")).persist()
-        try:
-            # At most n_buckets small integers reach the driver.
-            buckets = [r.bucket for r in incoming.select("bucket").distinct().collect()]
-            if not buckets:
-                return
-            current = read_table(self.spark, self.state_path, self.state_schema).where(
-                F.col("bucket").isin(buckets)
-            )
-            merged = latest_items(current.unionByName(incoming)).checkpoint(eager=True)
-            overwrite_partitions(merged, self.state_path, ["bucket"])
-        finally:
-            incoming.unpersist()
+        """Add one batch of AFPO rows to the state (idempotent)."""
+        write_batch(latest_items(batch), self.state_path, batch_id)
 
     def current(self) -> DataFrame:
         """The merged items with LTRMI parsed to a date."""
-        state = read_table(self.spark, self.state_path, self.state_schema)
+        state = latest_items(read_table(self.spark, self.state_path, self.state_schema))
         return state.withColumn("LTRMI", parse_text_date("LTRMI")).select(*names(CURRENT_ITEMS_SCHEMA))

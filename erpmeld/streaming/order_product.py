@@ -14,10 +14,12 @@ batch the handler:
    a hash bucket of the material, so only the touched materials' buckets
    are read);
 3. rebuilds the product rows of exactly those orders from all their raw
-   rows (plus the material master) with the batch product plan, merges them
-   with the untouched orders of the same buckets, and overwrites those
-   product partitions (copy-on-write: the computation grows with the batch,
-   the rewrite with the touched buckets).
+   rows (plus the material master of their items) with the batch product
+   plan and writes them to a folder of this batch.
+
+No step replaces what another batch wrote, so a stop during a write loses
+nothing.  An order's current product rows are those of the last batch that
+rebuilt it.
 
 Late rows therefore change the result like any other, nothing is dropped,
 and after all rows have arrived the product equals the batch build over the
@@ -44,6 +46,7 @@ from erpmeld.streaming.tables import (
     read_stream,
     read_table,
     with_fields,
+    write_batch,
 )
 
 ORDER_STREAM_TABLES = ("afko", "afpo", "aufk", "mara")
@@ -71,20 +74,20 @@ class OrderProductMaintainer:
         as_of: dt.date | str | None = DEFAULT_AS_OF,
         corrected_labels: bool = False,
     ) -> None:
-        """``n_buckets`` is fixed for the life of a state folder.  Each
-        micro-batch rewrites the buckets it touches, so raise it with the
-        product's size (for example to keep a bucket near 1 GB)."""
+        """``n_buckets`` is fixed for the life of a state folder.  A micro-batch
+        reads back the buckets of the orders it touches, so raise it with the
+        extracts' size (for example to keep a bucket near 1 GB)."""
         self.spark = spark
         self.root = state_root.rstrip("/")
         self.n_buckets = n_buckets
         self.as_of = as_of
         self.corrected_labels = corrected_labels
         self.raw_schema = with_fields(ENVELOPE_SCHEMA, batch_id="bigint", bucket="int")
-        self.product_schema = with_fields(PROCESS_ORDER_SCHEMA, bucket="int")
+        self.product_schema = with_fields(PROCESS_ORDER_SCHEMA, batch_id="bigint")
         self.index_schema = with_fields(MATERIAL_INDEX_SCHEMA, material_bucket="int", batch_id="bigint")
         ensure_table(spark, self.raw_path, self.raw_schema, RAW_PARTITIONS)
         ensure_table(spark, self.index_path, self.index_schema, INDEX_PARTITIONS)
-        ensure_table(spark, self.product_path, self.product_schema, ["bucket"])
+        ensure_table(spark, self.product_path, self.product_schema, ["batch_id"])
         checkpoint_root(spark)
 
     @property
@@ -137,12 +140,10 @@ class OrderProductMaintainer:
         return writer.start()
 
     def _order_bucket(self):
-        """Bucket of an envelope's (system, order); material rows all go to bucket 0."""
-        system = F.coalesce(*[F.col(f"{t}.{SYSTEM}") for t in ORDER_KEYED])
-        order = F.coalesce(*[F.col(f"{t}.AUFNR") for t in ORDER_KEYED])
-        return F.when(F.col("table_name") == "mara", F.lit(0)).otherwise(
-            F.pmod(F.xxhash64(system, order), F.lit(self.n_buckets)).cast("int")
-        )
+        """Bucket of an envelope's (system, order), or (system, material) for material rows."""
+        system = F.coalesce(*[F.col(f"{t}.{SYSTEM}") for t in ORDER_STREAM_TABLES])
+        key = F.coalesce(*[F.col(f"{t}.AUFNR") for t in ORDER_KEYED], F.col("mara.MATNR"))
+        return F.pmod(F.xxhash64(system, key), F.lit(self.n_buckets)).cast("int")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         keyed = batch.withColumns(
@@ -187,7 +188,7 @@ class OrderProductMaintainer:
             # At most n_buckets small integers reach the driver.
             buckets = sorted(r.bucket for r in affected.select("bucket").distinct().collect())
             if buckets:
-                self._rebuild(affected, buckets)
+                self._rebuild(affected, buckets, batch_id)
         finally:
             keyed.unpersist()
 
@@ -197,26 +198,23 @@ class OrderProductMaintainer:
             raw = raw.where(F.col("bucket").isin(buckets))
         return raw.select(f"{table}.*", "bucket")
 
-    def _rebuild(self, affected: DataFrame, buckets: list[int]) -> None:
-        """Recompute the product rows of the affected orders and merge them into their buckets."""
+    def _rebuild(self, affected: DataFrame, buckets: list[int], batch_id: int) -> None:
+        """Recompute the product rows of the affected orders and write them as this batch's."""
         keys = affected.select(SYSTEM, "AUFNR")
         tables = {
             t: self._raw_table(t, buckets).drop("bucket").join(keys, [SYSTEM, "AUFNR"], "left_semi")
             for t in ORDER_KEYED
         }
-        tables["mara"] = self._raw_table("mara").drop("bucket")
+        used = tables["afpo"].select(SYSTEM, "MATNR").where("MATNR is not null").distinct()
+        used = used.withColumn("bucket", bucket_of(self.n_buckets, SYSTEM, "MATNR"))
+        # At most n_buckets small integers reach the driver.
+        material_buckets = [r.bucket for r in used.select("bucket").distinct().collect()]
+        tables["mara"] = self._raw_table("mara", material_buckets).join(used, [SYSTEM, "MATNR", "bucket"], "left_semi").drop("bucket")
         rebuilt = build_process_order(tables, as_of=self.as_of, corrected_labels=self.corrected_labels)
-        rebuilt = rebuilt.withColumn("bucket", bucket_of(self.n_buckets, SYSTEM, "AUFNR"))
-        kept = (
-            read_table(self.spark, self.product_path, self.product_schema)
-            .where(F.col("bucket").isin(buckets))
-            .join(keys, [SYSTEM, "AUFNR"], "left_anti")
-        )
-        # Materialized first: the merged rows must not be read from the
-        # partitions they replace.
-        merged = kept.unionByName(rebuilt).checkpoint(eager=True)
-        overwrite_partitions(merged, self.product_path, ["bucket"])
+        write_batch(rebuilt, self.product_path, batch_id)
 
     def product(self) -> DataFrame:
         """The maintained product, with the product's declared columns."""
-        return read_table(self.spark, self.product_path, self.product_schema).select(*names(PROCESS_ORDER_SCHEMA))
+        rows = read_table(self.spark, self.product_path, self.product_schema)
+        last = rows.groupBy(SYSTEM, "AUFNR").agg(F.max("batch_id").alias("batch_id"))
+        return rows.join(last, [SYSTEM, "AUFNR", "batch_id"], "left_semi").select(*names(PROCESS_ORDER_SCHEMA))

@@ -63,5 +63,14 @@ def overwrite_partitions(
     )
 
 
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a micro-batch's rows to a folder of its own.
+
+    Nothing written by other batches is touched, so a stop at any moment loses
+    nothing: the stream replays the batch, which replaces only its own folder.
+    """
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)

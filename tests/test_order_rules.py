@@ -123,28 +123,28 @@ def test_timestamps_are_utc_midnight_in_any_session_zone(spark):
     assert row.f % day == 0 and row.s % day == 0
 
 
-# Seven sparse orders shaped like a real sparse extract: only the system,
-# client, order, routing and item columns are filled (values made up).
-GOLDEN = [
-    ("ORD1", "MAT4", 9346.164318, "2024-04-16"),
-    ("ORD2", "MAT5", 10687.298897, "2018-08-16"),
-    ("ORD3", "MAT1", 512.512374, None),
-    ("ORD4", "MAT5", 10687.298897, "2021-11-14"),
-    ("ORD5", "MAT4", 9346.164318, "2018-07-13"),
-    ("ORD6", "MAT2", 4359.926747, None),
-    ("ORD7", "MAT3", 198.286301, "2008-06-14"),
+# Seven orders with few columns filled, made up for this test.  Item weights in
+# order: 2, 4, 4, 6, 8, 8, 10; five deliveries, on average on January 6.
+SPARSE_ORDERS = [
+    ("A1", "M-2", 2.0, "2020-01-01"),
+    ("A2", "M-4", 4.0, "2020-01-14"),
+    ("A3", "M-4", 4.0, None),
+    ("A4", "M-6", 6.0, "2020-01-03"),
+    ("A5", "M-8", 8.0, "2020-01-07"),
+    ("A6", "M-8", 8.0, None),
+    ("A7", "M-10", 10.0, "2020-01-05"),
 ]
 
 
 def test_seven_sparse_orders(spark):
-    weights = {m: w for _, m, w, _ in GOLDEN}
+    weights = {m: w for _, m, w, _ in SPARSE_ORDERS}
     t = tables(
         spark,
-        afko=[{"SOURCE_SYSTEM_ERP": "ERP_B", "MANDT": "200", "AUFNR": o, "AUFPL": f"R{o}"} for o, *_ in GOLDEN],
+        afko=[{"SOURCE_SYSTEM_ERP": "ERP_B", "MANDT": "200", "AUFNR": o, "AUFPL": f"R{o}"} for o, *_ in SPARSE_ORDERS],
         afpo=[{"SOURCE_SYSTEM_ERP": "ERP_B", "MANDT": "200", "AUFNR": o, "POSNR": "0001", "DWERK": "1000",
-               "MATNR": m, "MEINS": "EA", "KDPOS": "000000", "LTRMI": d} for o, m, _, d in GOLDEN],
-        aufk=[{"SOURCE_SYSTEM_ERP": "ERP_B", "MANDT": "200", "AUFNR": o, "OBJNR": f"OR{o}", "ERDAT": "2008-01-01",
-               "ERNAM": "U1", "AUART": "PP01"} for o, *_ in GOLDEN],
+               "MATNR": m, "MEINS": "EA", "KDPOS": "000000", "LTRMI": d} for o, m, _, d in SPARSE_ORDERS],
+        aufk=[{"SOURCE_SYSTEM_ERP": "ERP_B", "MANDT": "200", "AUFNR": o, "OBJNR": f"OR{o}", "ERDAT": "2019-12-01",
+               "ERNAM": "U1", "AUART": "PP01"} for o, *_ in SPARSE_ORDERS],
         mara=[{"SOURCE_SYSTEM_ERP": "ERP_B", "MANDT": "200", "MATNR": m, "ZZMDGM": m, "NTGEW": w, "MTART": "FERT"}
               for m, w in weights.items()],
     )
@@ -156,14 +156,13 @@ def test_seven_sparse_orders(spark):
     assert {r.start_date for r in rows} == {D(2024, 12, 1)}
     stats = {r.column_name: r for r in order_profile(product).collect()}
     w = stats["NTGEW"]
-    assert abs(w.mean - 6448.235979) < 1e-5 and abs(w.stddev - 4679.583445) < 1e-5
-    assert abs(w.p25 - 2436.219561) < 1e-5 and abs(w.p50 - 9346.164318) < 1e-5
-    assert abs(w.p75 - 10016.731608) < 1e-5
+    assert abs(w.mean - 6) < 1e-9 and abs(w.stddev - 8**0.5) < 1e-9
+    assert (w.p25, w.p50, w.p75) == (4, 6, 8)
     f = stats["order_finish_timestamp"]
     assert f.n == 5
     mean = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=f.mean)
-    assert mean == dt.datetime(2018, 5, 9, 9, 36)
-    assert dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=f.p50) == dt.datetime(2018, 8, 16)
+    assert mean == dt.datetime(2020, 1, 6)
+    assert dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=f.p50) == dt.datetime(2020, 1, 5)
     empty = {r.column_name for r in empty_columns(product).collect()}
     assert empty == {"GLTRP", "GSTRP", "FTRMS", "GLTRS", "GSTRS", "GSTRI", "GETRI", "GLTRI", "FTRMI", "FTRMP",
                      "DISPO", "FEVOR", "PLGRP", "FHORI", "finish_date", "KDAUF", "ZZGLTRP_ORIG", "ZZPRO_TEXT",

@@ -147,3 +147,27 @@ def test_command_line_passes_job_options(spark, smallest, scratch):
     main(["publish_all", "--root", smallest, "--option", f"output_root={products_root}", "--output", report])
     assert spark.read.parquet(report).count() == 4
     assert os.path.isdir(os.path.join(products_root, "process_order", "SOURCE_SYSTEM_ERP=ERP_A"))
+
+
+def test_empty_result_replaces_earlier_output(spark, smallest, scratch):
+    from erpmeld.columns import MATERIAL_TABLES, ORDER_TABLES
+    from erpmeld.plans.publishing import publish_products
+    from erpmeld.sources.extracts import load_extracts
+
+    tables = load_extracts(spark, smallest, {*MATERIAL_TABLES, *ORDER_TABLES})
+    first = {(r.product, r.SOURCE_SYSTEM_ERP): r.n_rows for r in publish_products(spark, tables, scratch).collect()}
+    assert first["local_material", "ERP_B"] > 0
+    deleted = F.when(F.col("SOURCE_SYSTEM_ERP") == "ERP_B", "X").otherwise(F.col("LVORM"))
+    tables["marc"] = tables["marc"].withColumn("LVORM", deleted)
+    again = {(r.product, r.SOURCE_SYSTEM_ERP): r.n_rows for r in publish_products(spark, tables, scratch).collect()}
+    assert again == first | {("local_material", "ERP_B"): 0}
+
+
+def test_doubled_quotes_stay_in_one_field(spark, scratch):
+    from erpmeld.sources.extracts import read_csv_extract
+
+    path = f"{scratch}/plants.csv"
+    with open(path, "w") as f:
+        f.write('WERKS,NAME1,LAND1\n1000,"Plant ""North"", hall 2",DE\n')
+    row = read_csv_extract(spark, path, spark.createDataFrame([], "WERKS string, NAME1 string, LAND1 string").schema).first()
+    assert tuple(row) == ("1000", 'Plant "North", hall 2', "DE")

@@ -7,6 +7,8 @@ import os
 import random
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from erpmeld.jobs.orders import PROCESS_ORDER_SQL
 from erpmeld.jobs.streams import CHANGE_STREAM_DAILY_COUNTS_SQL, ORDER_ITEMS_UPSERT_SQL
@@ -77,3 +79,18 @@ def test_change_day_counts_with_late_repeats(spark, sf001, scratch):
     counter = ChangeDayCounter(spark, state)
     counter.start(os.path.join(landing, "cdpos"), max_files_per_trigger=2).awaitTermination()
     assert_same_rows(counter.counts(), duck_connection(sf001), CHANGE_STREAM_DAILY_COUNTS_SQL)
+
+
+def test_stop_during_a_write_loses_nothing(spark, smallest, scratch):
+    afpo = spark.read.parquet(f"{smallest}/afpo.parquet")
+    early, late = afpo.where("AUFNR < '000000000100'"), afpo.where("AUFNR >= '000000000100' or AUFNR is null")
+    upsert = ItemUpsert(spark, os.path.join(scratch, "state"))
+    upsert.merge(early, 0)
+    before = sorted(map(str, upsert.current().collect()))
+    # A batch that breaks off after some of its rows, made up for this test.
+    broken = late.withColumn("POSNR", F.when(F.rand(1) < 0.01, F.raise_error(F.lit("stopped"))).otherwise(F.col("POSNR")))
+    with pytest.raises(Exception, match="stopped"):
+        upsert.merge(broken, 1)
+    assert sorted(map(str, upsert.current().collect())) == before
+    upsert.merge(late, 1)
+    assert_same_rows(upsert.current(), duck_connection(smallest), ORDER_ITEMS_UPSERT_SQL)
