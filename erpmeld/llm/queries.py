@@ -42,7 +42,7 @@ def token_file_documents(spark: SparkSession, root: str) -> DataFrame:
     """Write the corpus to token files, read them back, and return each document's place and checksum."""
     path = work_dir(spark, "token-files")
     token_files.write_token_files(_table(spark, root, "documents"), path, _tokenizer(), end_id=0)
-    return token_files.ids_crc32(token_files.read_token_files(spark, path))
+    return token_files.read_token_files(spark, path, checksums=True)
 
 
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:

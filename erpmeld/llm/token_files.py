@@ -185,12 +185,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         coded.write.option("compression", "uncompressed").parquet(f"{path}/blocks")
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, checksums: bool = False) -> DataFrame:
     """Every document of a corpus folder, decoded.
 
     Returns ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``
-    and ``ids`` (little-endian, 32 bits each).
+    and ``ids`` (little-endian, 32 bits each), or their unsigned CRC-32 as
+    ``ids_crc32`` if ``checksums`` is set.
     """
+    content, kind_of_content = ("ids_crc32", "long") if checksums else ("ids", "binary")
     lengths = np.zeros(0, np.int64)
     if code := spark.read.parquet(f"{path}/code").collect():
         lengths = np.zeros(max(r.id for r in code) + 1, np.int64)
@@ -209,27 +211,17 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 starts = ends - counts.values.to_numpy()
                 texts = [ids[a * ID.itemsize : b * ID.itemsize] for a, b in zip(starts, ends, strict=True)]
                 columns = [pa.array([part.as_py()] * len(ends), pa.int32()), pa.array([row.as_py()] * len(ends), pa.int64()), names.values]
-                columns += [pa.array(starts), counts.values, pa.array(texts, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["part", "row", "doc_id", "start", "n_tokens", "ids"])
+                contents = pa.array([crc32(x) for x in texts], pa.int64()) if checksums else pa.array(texts, pa.binary())
+                columns += [pa.array(starts), counts.values, contents]
+                yield pa.RecordBatch.from_arrays(columns, ["part", "row", "doc_id", "start", "n_tokens", content])
 
-    documents = blocks.mapInArrow(decode, f"part int, row long, doc_id {kind}, start long, n_tokens long, ids binary")
+    documents = blocks.mapInArrow(decode, f"part int, row long, doc_id {kind}, start long, n_tokens long, {content} {kind_of_content}")
     sizes = blocks.select("part", "row", F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, b: a + b).alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     within = Window.partitionBy("part").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
     parts = sizes.groupBy("part").agg(F.sum("n").alias("n")).select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
     rows = sizes.select("part", "row", F.coalesce(F.sum("n").over(within), F.lit(0)).alias("earlier")).join(parts, "part")
     return documents.join(rows, ["part", "row"]).select(
-        "doc_id", (F.col("first") + F.col("earlier") + F.col("start")).alias("start"), "n_tokens", "ids"
+        "doc_id", (F.col("first") + F.col("earlier") + F.col("start")).alias("start"), "n_tokens", content
     )
 
-
-def ids_crc32(documents: DataFrame) -> DataFrame:
-    """Replaces ``ids`` by their unsigned CRC-32."""
-
-    def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = pa.array([crc32(x.as_buffer()) for x in batch.column("ids")], pa.int64())
-            yield batch.set_column(batch.schema.get_field_index("ids"), "ids_crc32", sums)
-
-    kept = ", ".join("ids_crc32 long" if f.name == "ids" else f"{f.name} {f.dataType.simpleString()}" for f in documents.schema)
-    return documents.mapInArrow(tasks, kept)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 import os
+import zlib
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -58,6 +59,8 @@ def test_documents_come_back_in_order(spark, scratch):
     for r in got:
         assert r.start == at and r.n_tokens * 4 == len(r.ids)
         at += r.n_tokens
+    sums = {(r.doc_id, r.start, r.ids_crc32) for r in read_token_files(spark, f"{scratch}/tokens", checksums=True).collect()}
+    assert sums == {(r.doc_id, r.start, zlib.crc32(bytes(r.ids))) for r in got}
 
 
 def test_empty_table(spark, scratch):
