@@ -7,12 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from erpmeld.columns import MATERIAL_TABLES
 from erpmeld.jobs.sqltext import live_old_number, nulls_last
 from erpmeld.plans import materials as plan
+from erpmeld.session import work_dir
 from erpmeld.sources.extracts import load_extracts, read_extract
+from erpmeld.sources.products import read_product, write_product
 
 
-def local_material(spark: SparkSession, root: str) -> DataFrame:
-    """Local material product for every system in the extracts."""
-    return plan.build_local_material(load_extracts(spark, root, MATERIAL_TABLES))
+def local_material(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Local material product for every system in the extracts.
+
+    Writes one folder per system below ``output_root``, replacing earlier
+    output, and returns the rows read back.  Without ``output_root`` they go to
+    a new folder under the session's shared checkpoint location.
+    """
+    tables = load_extracts(spark, root, MATERIAL_TABLES)
+    target = output_root or work_dir(spark, "local-material")
+    write_product(plan.build_local_material(tables), target, "local_material", tables["marc"])
+    return read_product(spark, target, "local_material")
 
 
 def material_integration(spark: SparkSession, root: str) -> DataFrame:

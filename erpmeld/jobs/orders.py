@@ -7,12 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from erpmeld.columns import AFKO_DATES, ORDER_TABLES
 from erpmeld.jobs.sqltext import AS_OF_SQL, live_old_number, nulls_last, text_date
 from erpmeld.plans import orders as plan
+from erpmeld.session import work_dir
 from erpmeld.sources.extracts import load_extracts, read_extract
+from erpmeld.sources.products import read_product, write_product
 
 
-def process_order(spark: SparkSession, root: str) -> DataFrame:
-    """Process order product for every system in the extracts (as-of 2024-12-01)."""
-    return plan.build_process_order(load_extracts(spark, root, ORDER_TABLES))
+def process_order(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Process order product for every system in the extracts (as-of 2024-12-01).
+
+    Writes one folder per system below ``output_root``, replacing earlier
+    output, and returns the rows read back.  Without ``output_root`` they go to
+    a new folder under the session's shared checkpoint location.
+    """
+    tables = load_extracts(spark, root, ORDER_TABLES)
+    target = output_root or work_dir(spark, "process-order")
+    write_product(plan.build_process_order(tables), target, "process_order", tables["afko"])
+    return read_product(spark, target, "process_order")
 
 
 def process_order_corrected_labels(spark: SparkSession, root: str) -> DataFrame:

@@ -11,12 +11,12 @@ from erpmeld.jobs.materials import (
     MATERIAL_PLANTS_SQL,
     VALUATION_AREAS_SQL,
 )
-from erpmeld.jobs.orders import ORDER_MATERIALS_SQL, PROCESS_ORDER_SQL
+from erpmeld.jobs.orders import ORDER_ITEMS_SQL, ORDER_MATERIALS_SQL, PROCESS_ORDER_SQL
 from erpmeld.jobs.sqltext import AS_OF_SQL, nulls_last, text_date
 from erpmeld.plans import materials as material_plan
 from erpmeld.plans import orders as order_plan
 from erpmeld.plans import reports as plan
-from erpmeld.sources.extracts import load_extracts, read_extract
+from erpmeld.sources.extracts import extract_path, load_extracts, read_extract
 
 
 def _process_order(spark: SparkSession, root: str) -> DataFrame:
@@ -165,6 +165,19 @@ def extract_freshness(spark: SparkSession, root: str) -> DataFrame:
 _PO = f"WITH process_order AS ({PROCESS_ORDER_SQL})"
 _LM = f"WITH local_material AS ({LOCAL_MATERIAL_SQL})"
 
+
+def price_change_by_material(spark: SparkSession, root: str) -> DataFrame:
+    """Valuation price movements between successive extracts."""
+    return plan.price_change_by_material(spark.read.parquet(extract_path(root, "mbewh")))
+
+
+def open_order_backlog_by_week(spark: SparkSession, root: str) -> DataFrame:
+    """Open order items per plant and planned finish week (as of 2024-12-01)."""
+    items = order_plan.order_items(read_extract(spark, root, "afpo"))
+    completed = spark.read.parquet(extract_path(root, "afpo_elikz"))
+    return plan.open_order_backlog_by_week(items, read_extract(spark, root, "afko"), read_extract(spark, root, "aufk"), completed)
+
+
 DELIVERY_BUCKET_SUMMARY_SQL = f"""{_PO}
 SELECT SOURCE_SYSTEM_ERP, late_delivery_bucket, n_rows,
        n_rows / sum(n_rows) OVER (PARTITION BY SOURCE_SYSTEM_ERP) AS share
@@ -390,3 +403,31 @@ EXTRACT_FRESHNESS_SQL = " UNION ALL ".join(
     for t, declared in EXTRACT_SCHEMAS.items()
     if "extracted_at" in declared.fieldNames()
 )
+
+PRICE_CHANGE_BY_MATERIAL_SQL = """
+WITH p AS (SELECT DISTINCT SOURCE_SYSTEM_ERP, MATNR, BWKEY, extract_date,
+                  CASE VPRSV WHEN 'S' THEN STPRS WHEN 'V' THEN VERPR END AS price, PEINH FROM mbewh),
+k AS (SELECT *, price / PEINH AS unit_price FROM p
+      WHERE price IS NOT NULL AND CAST(price AS VARCHAR) NOT IN ('nan', '-nan')
+        AND PEINH > 0 AND CAST(PEINH AS VARCHAR) NOT IN ('nan', '-nan')),
+w AS (SELECT *, lag(extract_date) OVER o AS previous_date, lag(unit_price) OVER o AS previous_price
+      FROM k WINDOW o AS (PARTITION BY SOURCE_SYSTEM_ERP, MATNR, BWKEY ORDER BY extract_date))
+SELECT SOURCE_SYSTEM_ERP, MATNR, BWKEY, extract_date, previous_date, previous_price, unit_price,
+       CASE WHEN previous_price <> 0 THEN unit_price / previous_price - 1 END AS change_ratio
+FROM w WHERE abs(unit_price - previous_price) > 1e-6 * greatest(abs(unit_price), abs(previous_price))
+"""
+
+OPEN_ORDER_BACKLOG_BY_WEEK_SQL = f"""
+WITH i AS ({ORDER_ITEMS_SQL}),
+f AS (SELECT h.SOURCE_SYSTEM_ERP, h.AUFNR, min({text_date('ERDAT')}) AS created,
+             max(coalesce({text_date('ZZGLTRP_ORIG')}, {text_date('GLTRP')})) AS finish
+      FROM afko h LEFT JOIN aufk m ON h.SOURCE_SYSTEM_ERP = m.SOURCE_SYSTEM_ERP AND h.AUFNR = m.AUFNR GROUP BY 1, 2)
+SELECT i.SOURCE_SYSTEM_ERP, DWERK, CAST(date_trunc('week', finish) AS DATE) AS week, count(*) AS n_items,
+       count(DISTINCT i.AUFNR) AS n_orders, count(*) FILTER (WHERE finish < DATE '2024-12-01') AS n_overdue
+FROM i JOIN f ON i.SOURCE_SYSTEM_ERP = f.SOURCE_SYSTEM_ERP AND i.AUFNR = f.AUFNR
+WHERE (created IS NULL OR created < DATE '2024-12-01')
+  AND NOT EXISTS (SELECT 1 FROM afpo_elikz e
+                  WHERE e.SOURCE_SYSTEM_ERP = i.SOURCE_SYSTEM_ERP AND e.AUFNR = i.AUFNR AND e.POSNR = i.POSNR
+                    AND e.ELIKZ = 'X' AND (completed_at IS NULL OR epoch_us(completed_at) < epoch_us(TIMESTAMP '2024-12-01')))
+GROUP BY 1, 2, 3
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from erpmeld.columns import SYSTEM
-from erpmeld.functions.dates import DEFAULT_AS_OF, as_of_date, parse_text_date
+from erpmeld.functions.dates import DEFAULT_AS_OF, as_of_date, parse_text_date, utc_midnight
 from erpmeld.functions.delivery import MAKE_TO_ORDER
 from erpmeld.functions.predicates import is_blank_or_null
 from erpmeld.operators.dedup import top_n_per_key
@@ -488,3 +488,62 @@ def extract_freshness(tables: dict[str, DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def price_change_by_material(mbewh: DataFrame) -> DataFrame:
+    """Unit prices that differ from the previous known one of the same system, material and area.
+
+    The unit price is the standard price (control S) or moving average (V) per
+    price unit; extracts without a usable one are passed over, so a gap hides no
+    movement.  Differences up to a millionth count as none.
+    """
+    keys = [SYSTEM, "MATNR", "BWKEY"]
+    price = F.when(F.col("VPRSV") == "S", F.col("STPRS")).when(F.col("VPRSV") == "V", F.col("VERPR"))
+    usable = price.isNotNull() & ~F.isnan(price) & (F.col("PEINH") > 0) & ~F.isnan("PEINH")
+    known = mbewh.where(usable).groupBy(*keys, "extract_date").agg(F.min(price / F.col("PEINH")).alias("unit_price"))
+    earlier = Window.partitionBy(*keys).orderBy("extract_date")
+    moved = known.withColumns(
+        {"previous_date": F.lag("extract_date").over(earlier), "previous_price": F.lag("unit_price").over(earlier)}
+    ).where("abs(unit_price - previous_price) > 1e-6 * greatest(abs(unit_price), abs(previous_price))")
+    return moved.select(
+        *keys,
+        "extract_date",
+        "previous_date",
+        "previous_price",
+        "unit_price",
+        (F.try_divide("unit_price", "previous_price") - 1).alias("change_ratio"),
+    )
+
+
+def open_order_backlog_by_week(
+    items: DataFrame, afko: DataFrame, aufk: DataFrame, completed: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF
+) -> DataFrame:
+    """Open order items per plant and week of their planned finish, as of a date.
+
+    ``items`` has one row per order item.  An item is open until its completion
+    flag in ``completed`` was set before ``as_of``; orders created later are left
+    out.  The finish date is the original one of the order master, else the
+    header's; of several the latest.  Weeks are named by their Monday.
+    """
+    cutoff, order = as_of_date(as_of), [SYSTEM, "AUFNR"]
+    headers = afko.groupBy(*order).agg(F.max(parse_text_date("GLTRP")).alias("planned"))
+    original = parse_text_date("ZZGLTRP_ORIG")
+    masters = aufk.groupBy(*order).agg(
+        F.min(parse_text_date("ERDAT")).alias("created"),
+        F.max(original).alias("original"),
+        F.count_if(original.isNull()).alias("n_without"),
+    )
+    done = completed.where((F.col("ELIKZ") == "X") & (F.col("completed_at").isNull() | (F.col("completed_at") < utc_midnight(cutoff))))
+    finish = F.when(F.col("n_without") == 0, F.col("original")).otherwise(F.greatest("original", "planned"))
+    rows = (
+        items.join(done.select(*order, "POSNR").distinct(), [*order, "POSNR"], "left_anti")
+        .join(headers, order)
+        .join(masters, order, "left")
+        .where(F.col("created").isNull() | (F.col("created") < cutoff))
+        .withColumn("finish", finish)
+    )
+    return rows.groupBy(SYSTEM, "DWERK", F.trunc("finish", "week").alias("week")).agg(
+        F.count(F.lit(1)).alias("n_items"),
+        F.count_distinct("AUFNR").alias("n_orders"),
+        F.count_if(F.col("finish") < cutoff).alias("n_overdue"),
+    )

@@ -17,7 +17,7 @@ def duck_connection(root: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with one view per extract table of ``root``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for table in EXTRACT_SCHEMAS:
+    for table in (*EXTRACT_SCHEMAS, "mbewh", "afpo_elikz"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{root}/{table}.parquet')")
     return con
 
