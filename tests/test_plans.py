@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from erpmeld.columns import MATERIAL_TABLES, ORDER_TABLES
 from erpmeld.plans.materials import build_local_material
 from erpmeld.plans.orders import build_process_order
@@ -128,12 +130,17 @@ def test_hot_material_join_is_split_when_not_broadcast(spark, capsys):
     assert "isFinalPlan=true" in plan and "SortMergeJoin(skew=true)" in plan
 
 
-def test_exact_quartiles_rank_over_one_range_shuffle(spark, smallest, capsys):
-    from erpmeld.plans.audits import order_profile
+def test_exact_quartiles_do_not_depend_on_shuffle_reuse(spark):
+    from erpmeld.operators.profiling import exact_summary
 
-    df = order_profile(build_process_order(load_extracts(spark, smallest, ORDER_TABLES)))
-    df.collect()
-    df.explain()
-    final = capsys.readouterr().out.split("== Initial Plan ==")[0]
-    reused = [line for line in final.splitlines() if "ReusedExchange" in line]
-    assert any("rangepartitioning" in line for line in reused), final
+    df = spark.range(20_000).select(F.lit("A").alias("g"), (F.col("id") * 7919 % 20_000).cast("double").alias("x"))
+    settings = {"spark.sql.exchange.reuse": "false", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        row = exact_summary(df, ["g"], ["x"]).collect()[0]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert (row.n, row.p25, row.p50, row.p75) == (20_000, 4999.75, 9999.5, 14999.25)
