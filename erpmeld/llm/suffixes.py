@@ -14,16 +14,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erpmeld.llm.anchors import mixed, run_hashes, window_anchors
+from erpmeld.llm.anchors import mixed, window_anchors
 from erpmeld.llm.storage import stored
 
-#: Bytes in a string, and bytes in the grams that anchor it.
+#: Bytes in a string, and bytes in the grams that anchor it (two times eight).
 WIDTH, GRAM = 50, 16
 #: Bytes that the quicksort orders by before the tries take over; a multiple of eight.
-SHALLOW = 16
+SHALLOW = 32
+#: Bytes of text whose anchors meet in one slot.
+SLOT = 32 << 20
 #: Segments sorted together by one task.
 SEGMENTS = 20_000
 
@@ -71,20 +74,27 @@ class BlindTrie:
                 yield node[1]
 
 
+def eight_bytes(text: bytes, order: str) -> np.ndarray:
+    """The eight bytes that start at every place, as one number; ``order`` is ``<`` or ``>``."""
+    return np.ndarray(max(0, len(text) - 7), f"{order}u8", text, strides=(1,)).astype(np.uint64)
+
+
 def sort_suffixes(text: bytes, starts: np.ndarray, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
     """``starts`` ordered by the ``width`` bytes that follow, and the number of each one's class of equal strings."""
-    raw = np.frombuffer(text + bytes(8), np.uint8).astype(np.uint64)
-    eight = np.zeros(len(text) + 1, np.uint64)
-    for k in range(8):
-        eight = eight << np.uint64(8) | raw[k : k + len(eight)]
-    order, group = starts, np.zeros(len(starts), np.int64)
+    if not len(starts):
+        return starts, np.zeros(0, np.int64)
+    eight = eight_bytes(text, ">")
+    order, begins = starts.copy(), np.zeros(len(starts), bool)
+    begins[0] = True
+    tied = np.arange(len(starts))  # places in groups that the bytes so far leave undecided
     for depth in range(0, SHALLOW, 8):
-        key = eight[order + depth]
-        by = np.lexsort((key, group))
-        order, group, key = order[by], group[by], key[by]
-        group = np.cumsum(np.r_[False, (group[1:] != group[:-1]) | (key[1:] != key[:-1])][: len(order)])
-    edges = np.flatnonzero(np.r_[True, group[1:] != group[:-1], True][: len(order) + 1]) if len(order) else np.zeros(1, np.int64)
-    order, classes, size = order.copy(), np.ones(len(order), np.int64), np.diff(edges)
+        key = eight[order[tied] + depth]
+        by = np.lexsort((key, np.cumsum(begins)[tied]))
+        order[tied], key = order[tied[by]], key[by]
+        begins[tied[1:]] |= key[1:] != key[:-1]
+        tied = np.flatnonzero(~(begins & np.r_[begins[1:], True]))
+    edges = np.r_[np.flatnonzero(begins), len(order)]
+    size = np.diff(edges)
     for a, n in zip(edges[:-1][size > 1].tolist(), size[size > 1].tolist(), strict=True):
         trie = BlindTrie()
         for start in order[a : a + n].tolist():
@@ -92,9 +102,9 @@ def sort_suffixes(text: bytes, starts: np.ndarray, width: int = WIDTH) -> tuple[
         at = a
         for members in trie.groups():
             order[at : at + len(members)] = members
-            classes[at + 1 : at + len(members)] = 0
+            begins[at] = True
             at += len(members)
-    return order, np.cumsum(classes)
+    return order, np.cumsum(begins) - 1
 
 
 def earliest(segments: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
@@ -117,23 +127,63 @@ def earliest(segments: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
 
 def byte_anchors(text: bytes) -> np.ndarray:
     """The anchor of every string of ``WIDTH`` bytes in a text."""
-    codes = mixed(np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1))
-    return window_anchors(run_hashes(codes, GRAM), WIDTH - GRAM + 1).view(np.int64)
+    eight = eight_bytes(text, "<")
+    return window_anchors(mixed(mixed(eight[:-8]) + eight[8:]), WIDTH - GRAM + 1).view(np.int64)
+
+
+def _lists(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
+    """The distinct keys in order, and for each the list of its ``values``, which keep their order."""
+    by = np.argsort(keys, kind="stable")
+    found, begins = np.unique(keys[by], return_index=True)
+    offsets = pa.array(np.r_[begins, len(keys)], pa.int32())
+    return found, [pa.ListArray.from_arrays(offsets, pa.array(v[by], pa.int64())) for v in values]
+
+
+def _tied(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the anchors that occur more than once, and two places for each such anchor."""
+    by = np.argsort(anchors, kind="stable")
+    same = np.r_[False, anchors[by][1:] == anchors[by][:-1], False][: len(by) + 1]
+    before, after = same[:-1], same[1:]
+    second = before & ~np.r_[False, before[:-1]][: len(by)]
+    return by[before | after], by[(after & ~before) | second]
 
 
 def shared_anchors(texts: DataFrame) -> DataFrame:
-    """``doc_id`` and those of its ``anchors`` that another document has too."""
+    """``doc_id`` and those of its ``anchors`` that another document has too.
 
-    def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Anchors travel as lists, one for each of many slots, and meet in their slot.
+    Those that already meet within a batch of documents are known to be shared:
+    two of them go to the slot, to tell documents elsewhere, and all others past
+    it to slots below zero, so a passage that many documents hold fills no slot.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    slots = size // SLOT + 1
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.unique(byte_anchors(text.as_py() or b"")) for text in batch.column(1).cast(pa.binary())]
-            rows = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
-            anchors = pa.array(np.concatenate([*found, np.empty(0, np.int64)]))
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), anchors], ["doc_id", "anchor"])
-
-    places = stored(texts.mapInArrow(tasks, "doc_id long, anchor long"), "byte-anchors")
-    often = places.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
-    return places.join(often, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+            anchors = np.concatenate([*found, np.empty(0, np.int64)])
+            docs = np.repeat(batch.column(0).to_numpy(), [len(x) for x in found])
+            slot = (mixed(anchors.view(np.uint64)) % np.uint64(slots)).astype(np.int64)
+            tied, tellers = _tied(anchors)
+            past = np.zeros(len(anchors), bool)
+            past[tied] = True
+            past[tellers] = False
+            slot[past] = -1 - (mixed(anchors.view(np.uint64) + mixed(docs.view(np.uint64)))[past] % np.uint64(slots)).astype(np.int64)
+            keys, lists = _lists(slot, docs, anchors)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), *lists], ["slot", "docs", "anchors"])
+
+    def meet(table: pa.Table) -> pa.Table:
+        docs, anchors = (table[c].combine_chunks().flatten().to_numpy() for c in ("docs", "anchors"))
+        if table["slot"][0].as_py() >= 0:
+            tied, _ = _tied(anchors)
+            docs, anchors = docs[tied], anchors[tied]
+        keys, lists = _lists(docs, anchors)
+        return pa.table([pa.array(keys), *lists], ["doc_id", "anchors"])
+
+    dealt = texts.mapInArrow(deal, "slot long, docs array<long>, anchors array<long>")
+    met = dealt.groupBy("slot").applyInArrow(meet, "doc_id long, anchors array<long>")
+    return met.groupBy("doc_id").agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
 
 
 def segments(texts: DataFrame) -> DataFrame:
@@ -161,17 +211,24 @@ def segments(texts: DataFrame) -> DataFrame:
 
 
 def _runs(table: pa.Table) -> pa.Table:
-    """Each distinct segment's strings as runs of one earliest owner."""
-    lows = earliest(table["segment"].to_pylist(), table["first"].to_numpy())
-    rows, begin, end, low = [], [], [], []
-    for row, low_of in enumerate(lows):
+    """Each distinct segment's strings as runs of one earliest owner.
+
+    Equal strings have equal anchors, so a segment alone under its anchor has nothing to be sorted with.
+    """
+    anchors, firsts = table["anchor"].to_numpy(), table["first"].to_numpy()
+    _, which, size = np.unique(anchors, return_inverse=True, return_counts=True)
+    alone = np.flatnonzero(size[which] == 1)
+    several = np.flatnonzero(size[which] > 1)
+    rows, begin, low = [alone], [np.zeros(len(alone), np.int64)], [firsts[alone]]
+    end = [pc.binary_length(table["segment"].take(pa.array(alone))).to_numpy() - WIDTH + 1]
+    for row, low_of in zip(several, earliest(table["segment"].take(pa.array(several)).to_pylist(), firsts[several]), strict=False):
         edges = np.flatnonzero(np.r_[True, low_of[1:] != low_of[:-1], True])
-        rows += [row] * (len(edges) - 1)
+        rows.append(np.full(len(edges) - 1, row))
         begin.append(edges[:-1])
         end.append(edges[1:])
         low.append(low_of[edges[:-1]])
-    at = pa.array(rows, pa.int64())
-    columns = [table["anchor"].take(at), table["key"].take(at), *(pa.array(np.concatenate(x)) for x in (begin, end, low))]
+    at = pa.array(np.concatenate(rows))
+    columns = [table["anchor"].take(at), table["key"].take(at), *(pa.array(np.concatenate(x), pa.int64()) for x in (begin, end, low))]
     return pa.table(columns, ["anchor", "key", "begin", "end", "low"])
 
 
