@@ -50,16 +50,10 @@ def preview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def schema_parity(spark: SparkSession, root: str) -> DataFrame:
-    """Product schemas as built for ERP_A and for ERP_B, column by column."""
-    products = {}
-    for product, build, tables in (
-        ("local_material", build_local_material, MATERIAL_TABLES),
-        ("process_order", build_process_order, ORDER_TABLES),
-    ):
-        left = build(load_extracts(spark, root, tables, system="ERP_A")).schema
-        right = build(load_extracts(spark, root, tables, system="ERP_B")).schema
-        products[product] = (left, right)
-    return audits.schema_parity(spark, products)
+    """Publish both products and compare the files of ERP_A and of ERP_B, column by column."""
+    target = work_dir(spark, "schema-parity")
+    publish_products(spark, load_extracts(spark, root, ALL_TABLES), target).collect()
+    return audits.schema_parity(spark, written_schemas(spark, target, "ERP_A", "ERP_B"))
 
 
 def extract_column_stats(
@@ -168,19 +162,27 @@ def output_audit(
     return audits.output_report(spark, products).unionByName(parity)
 
 
-def written_schema_parity(spark: SparkSession, output_root: str, left_system: str, right_system: str) -> DataFrame:
-    """Compare the Parquet schemas written for two systems, per product (footers only)."""
+def written_schemas(
+    spark: SparkSession, output_root: str, left_system: str, right_system: str
+) -> dict[str, tuple[StructType, StructType]]:
+    """The Parquet schemas written for two systems, per product (footers only); empty if nothing was written."""
     schemas = {}
     for product in PRODUCT_SCHEMAS:
         sides = []
         for system in (left_system, right_system):
             try:
-                sides.append(spark.read.parquet(f"{product_path(output_root, product)}/{SYSTEM}={system}").schema)
+                path = product_path(output_root, product)
+                sides.append(spark.read.option("basePath", path).parquet(f"{path}/{SYSTEM}={system}").schema)
             except AnalysisException:
                 sides.append(StructType([]))
         schemas[product] = tuple(sides)
-    parity = audits.schema_parity(spark, schemas)
-    return parity.select(
+    return schemas
+
+
+def written_schema_parity(spark: SparkSession, output_root: str, left_system: str, right_system: str) -> DataFrame:
+    """Rows of the output audit on columns that differ or agree between the files of two systems."""
+    parity = audits.schema_parity(spark, written_schemas(spark, output_root, left_system, right_system))
+    return parity.where(F.col("column_name") != SYSTEM).select(
         "product",
         F.lit(None).cast("string").alias(SYSTEM),
         F.lit("schema_parity").alias("check"),

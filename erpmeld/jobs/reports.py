@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from erpmeld.columns import EXTRACT_SCHEMAS, MATERIAL_TABLES, ORDER_TABLES
 from erpmeld.jobs.materials import (
@@ -39,7 +40,10 @@ def on_time_rate_by_plant_month(spark: SparkSession, root: str) -> DataFrame:
 
 def late_materials_top(spark: SparkSession, root: str) -> DataFrame:
     """Twenty materials per system with most items finished after plan."""
-    return plan.late_materials_top(_process_order(spark, root), k=20)
+    tables = load_extracts(spark, root, ORDER_TABLES)
+    # With no material rows to look up, Spark leaves the material join out of the plan.
+    items = order_plan.build_process_order(tables | {"mara": tables["mara"].where(F.lit(False))})
+    return plan.late_materials_top(items, order_plan.order_materials(tables["mara"]), k=20)
 
 
 def mrp_controller_ranking(spark: SparkSession, root: str) -> DataFrame:

@@ -71,13 +71,17 @@ def valuations(mbew: DataFrame, active_only: bool = False) -> DataFrame:
 def material_plants(marc: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Active (null LVORM) material/plant pairs; each pair once unless switched off.
 
-    A null material stays as its own value.  Rows are hash-partitioned by
-    (system, material): that serves the distinct and the material-master
-    join with one shuffle.  A material's rows are bounded by the number of
-    plants, so this key does not skew.
+    A null material stays as its own value.  The plants of a material are
+    gathered as a set: every task removes repeats before the shuffle, so a
+    set is bounded by the number of plants, also that of the null material.
+    The one shuffle by (system, material) serves the material-master join too.
     """
     rows = marc.where(not_deleted("LVORM")).select(SYSTEM, "MATNR", "WERKS")
-    return rows.repartition(SYSTEM, "MATNR").distinct() if deduplicate else rows
+    if not deduplicate:
+        return rows
+    # A set leaves out nulls but keeps structs that hold one.
+    plants_of = rows.groupBy(SYSTEM, "MATNR").agg(F.collect_set(F.struct("WERKS")).alias("plants"))
+    return plants_of.select(SYSTEM, "MATNR", F.inline("plants"))
 
 
 def plants(t001w: DataFrame) -> DataFrame:

@@ -52,8 +52,16 @@ def on_time_rate_by_plant_month(process_order: DataFrame) -> DataFrame:
     )
 
 
-def late_materials_top(process_order: DataFrame, k: int = 20) -> DataFrame:
-    """The k materials per system with most items finished after plan (negative deviation)."""
+def late_materials_top(process_order: DataFrame, order_material_rows: DataFrame, k: int = 20) -> DataFrame:
+    """The k materials per system with most items finished after plan (negative deviation).
+
+    ``process_order`` comes without material attributes.  An item counts once
+    for each row its material has in ``order_material_rows``, as in the product,
+    and once if it has none.  Items are counted before that lookup, so a
+    material with a large share of the items is one row in the join.
+    """
+    repeats = order_material_rows.groupBy(SYSTEM, "MATNR").agg(F.count(F.lit(1)).alias("repeats"))
+    times = F.coalesce("repeats", F.lit(1))
     per_material = (
         process_order.where(F.col("MATNR").isNotNull())
         .groupBy(SYSTEM, "MATNR")
@@ -62,6 +70,8 @@ def late_materials_top(process_order: DataFrame, k: int = 20) -> DataFrame:
             F.count("actual_on_time_deviation").alias("n_items"),
         )
         .where(F.col("n_late") > 0)
+        .join(repeats, [SYSTEM, "MATNR"], "left")
+        .withColumns({"n_late": F.col("n_late") * times, "n_items": F.col("n_items") * times})
     )
     ranked = top_n_per_key(
         per_material, [SYSTEM], [F.col("n_late").desc(), F.col("MATNR").asc()], k

@@ -144,3 +144,27 @@ def test_exact_quartiles_do_not_depend_on_shuffle_reuse(spark):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert (row.n, row.p25, row.p50, row.p75) == (20_000, 4999.75, 9999.5, 14999.25)
+
+
+def test_late_materials_are_counted_before_the_material_lookup(spark, smallest, capsys):
+    from erpmeld.jobs.reports import late_materials_top
+
+    saved = _without_broadcasts(spark)
+    try:
+        plan = _plan(late_materials_top(spark, smallest), capsys)
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    by_material = [s for s in _exchanges(plan) if s == ["SOURCE_SYSTEM_ERP", "MATNR"]]
+    # The counts of the items and those of the materials; item rows themselves never move by material.
+    assert len(by_material) == 2, plan
+    assert "partial_count" in plan
+
+
+def test_repeated_plants_of_the_null_material_go_before_the_shuffle(spark):
+    from erpmeld.plans.materials import material_plants
+
+    rows = [("ERP_A", None, "P1", None)] * 50 + [("ERP_A", None, None, None)] * 2 + [("ERP_A", "M", "P1", None), ("ERP_A", "M", "P2", "X")]
+    marc = spark.createDataFrame(rows, "SOURCE_SYSTEM_ERP string, MATNR string, WERKS string, LVORM string")
+    found = sorted(((r.MATNR, r.WERKS) for r in material_plants(marc).collect()), key=str)
+    assert found == [("M", "P1"), (None, "P1"), (None, None)]
