@@ -21,6 +21,9 @@ from erpmeld.functions.predicates import is_blank_or_null
 from erpmeld.operators.dedup import top_n_per_key
 from erpmeld.plans.materials import rank_valuations
 
+#: Keys that the items of one material are spread over when it is looked up.
+SALTS = 16
+
 # Delivery performance ---------------------------------------------------------
 
 
@@ -254,7 +257,8 @@ def order_completeness(
 
     Orders are distinct (system, AUFNR) and items distinct (system, AUFNR,
     POSNR).  Each check is a keyed left join that tags rows, so no table is
-    compared with another as a whole.
+    compared with another as a whole.  Materials are looked up once, under
+    ``SALTS`` keys each, so the items of a frequent one are spread over tasks.
     """
     headers = afko.select(SYSTEM, "AUFNR").distinct()
     item_orders = afpo.select(SYSTEM, "AUFNR").distinct().withColumn("has_items", F.lit(True))
@@ -270,11 +274,12 @@ def order_completeness(
     )
     known = mara.select(SYSTEM, "MATNR").distinct().withColumn("known", F.lit(True))
     live = order_material_rows.select(SYSTEM, "MATNR").distinct().withColumn("live", F.lit(True))
+    status = known.join(live, [SYSTEM, "MATNR"], "left")
     tagged = (
         afpo.select(SYSTEM, "AUFNR", "POSNR", "MATNR")
         .join(headers.withColumn("has_header", F.lit(True)), [SYSTEM, "AUFNR"], "left")
-        .join(known, [SYSTEM, "MATNR"], "left")
-        .join(live, [SYSTEM, "MATNR"], "left")
+        .withColumn("salt", F.pmod(F.hash("AUFNR", "POSNR"), F.lit(SALTS)))
+        .join(status.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))), [SYSTEM, "MATNR", "salt"], "left")
     )
     per_item = tagged.groupBy(SYSTEM, "AUFNR", "POSNR").agg(
         F.bool_or(F.col("has_header").isNull()).alias("orphan"),

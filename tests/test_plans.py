@@ -168,3 +168,15 @@ def test_repeated_plants_of_the_null_material_go_before_the_shuffle(spark):
     marc = spark.createDataFrame(rows, "SOURCE_SYSTEM_ERP string, MATNR string, WERKS string, LVORM string")
     found = sorted(((r.MATNR, r.WERKS) for r in material_plants(marc).collect()), key=str)
     assert found == [("M", "P1"), (None, "P1"), (None, None)]
+
+
+def test_order_completeness_spreads_the_items_of_a_material(spark, smallest, capsys):
+    from erpmeld.jobs.reports import order_completeness
+
+    saved = _without_broadcasts(spark)
+    try:
+        plan = _plan(order_completeness(spark, smallest), capsys)
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert _exchanges(plan).count(["SOURCE_SYSTEM_ERP", "MATNR", "salt"]) == 2, plan
