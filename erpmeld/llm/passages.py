@@ -35,8 +35,8 @@ def word_codes(words: list[bytes]) -> np.ndarray:
     if width <= 64:
         table = np.array(words, f"S{-(-width // 8) * 8 or 8}").view("<u8").reshape(len(words), -1)
         codes = sizes.astype(np.uint64)
-        for column in table.T:
-            codes = mixed(codes + column)
+        for k, column in enumerate(table.T):  # padding stays out, so a word's hash does not depend on its neighbours
+            codes = np.where(sizes > 8 * k, mixed(codes + column), codes)
         return codes
     codes = np.empty(len(words), np.uint64)
     long = sizes > 64

@@ -55,6 +55,12 @@ def test_repeated_rows_and_empty_table(spark):
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_passage_of_two_documents_with_words_of_different_length(spark):
+    passage = " ".join(f"w{k}" for k in range(40))
+    docs = spark.createDataFrame([(1, f"{passage} short"), (2, f"{'x' * 20} {passage}"), (3, f"{'y' * 70} {'z' * 50}")], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in remove_repeats(docs).collect()} == {1: 40, 2: 40, 3: 0}
+
+
 def test_equal_runs_hash_alike_and_share_anchors():
     codes = word_codes([b"a", b"b" * 70, b"c", b"a", b"b" * 70, b"c", b"d"])
     hashes = run_hashes(codes, 3)
