@@ -6,6 +6,10 @@ and sorted as suffixes, deep-shallow: a multikey quicksort on eight bytes at a
 time orders them down to a shallow depth, and blind tries order the groups that
 still share a prefix.  Equal strings end up side by side, and the smallest id
 among them decides.
+
+An anchor can have more segments than one task should sort, such as a common
+line between ever different neighbours.  The strings of such crowded anchors are
+grouped one by one, which spreads them over all tasks.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ SHALLOW = 32
 SLOT = 32 << 20
 #: Segments sorted together by one task.
 SEGMENTS = 20_000
+#: Distinct segments of one anchor that are still sorted together.
+CROWDED = 5_000
 
 
 class BlindTrie:
@@ -232,6 +238,28 @@ def _runs(table: pa.Table) -> pa.Table:
     return pa.table(columns, ["anchor", "key", "begin", "end", "low"])
 
 
+def string_owners(distinct: DataFrame) -> DataFrame:
+    """Runs of strings with one earlier owner: ``anchor, key, begin, end, low``.
+
+    ``distinct`` has every segment once, with the ``first`` document that holds it.
+    """
+    crowded = stored(distinct.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > CROWDED).select("anchor"), "crowded-anchors")
+    turns = max(1, -(-distinct.count() // SEGMENTS))
+    few = distinct.join(crowded, "anchor", "left_anti")
+    runs = few.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(turns))).applyInArrow(_runs, "anchor long, key long, begin long, end long, low long")
+    if crowded.isEmpty():
+        return runs
+
+    many = distinct.join(crowded, "anchor", "left_semi").withColumn("windows", (F.octet_length("segment") - WIDTH + 1).cast("long"))
+    whole = many.select("anchor", "key", F.lit(0).cast("long").alias("begin"), F.col("windows").alias("end"), F.col("first").alias("low"))
+    strings = many.withColumn("begin", F.explode(F.sequence(F.lit(0).cast("long"), F.col("windows") - 1)))
+    strings = strings.select("anchor", "key", "first", "begin", F.substring("segment", (F.col("begin") + 1).cast("int"), F.lit(WIDTH)).alias("string"))
+    owners = strings.groupBy("string").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low < high")
+    # Stored, so that the join deals a string of very many segments to several tasks.
+    owned = strings.join(stored(owners.select("string", "low"), "crowded-strings"), "string").where("low < first")
+    return runs.union(whole).union(owned.select("anchor", "key", "begin", (F.col("begin") + 1).alias("end"), "low"))
+
+
 def remove_known_strings(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes.
 
@@ -243,9 +271,7 @@ def remove_known_strings(docs: DataFrame, id_column: str = "doc_id", text_column
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     cells = stored(segments(texts.where("doc_id is not null")), "segments").withColumn("key", F.xxhash64("segment"))
     distinct = stored(cells.groupBy("anchor", "key", "segment").agg(F.min("doc_id").alias("first")), "distinct-segments")
-    turns = max(1, -(-distinct.count() // SEGMENTS))
-    runs = distinct.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(turns))).applyInArrow(_runs, "anchor long, key long, begin long, end long, low long")
-    found = cells.select("doc_id", "at", "anchor", "key").join(stored(runs, "string-owners"), ["anchor", "key"]).where("low < doc_id")
+    found = cells.select("doc_id", "at", "anchor", "key").join(stored(string_owners(distinct), "string-owners"), ["anchor", "key"]).where("low < doc_id")
     spans = found.groupBy("doc_id").agg(F.collect_list(F.struct((F.col("at") + F.col("begin")).alias("a"), (F.col("at") + F.col("end")).alias("b"))).alias("spans"))
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from erpmeld.llm import suffixes
 from erpmeld.llm.suffixes import WIDTH, remove_known_strings, sort_suffixes
 
 
@@ -45,6 +46,24 @@ def test_removed_bytes_match_a_direct_search(spark):
     assert got == want
 
 
+def test_common_line_between_different_neighbours_is_not_sorted_in_one_task(spark, monkeypatch):
+    rng = random.Random(3)
+    line = "This line of seventy bytes or so stands in every one of the documents."
+    rows = [(i, "".join(rng.choices("abcdefgh", k=60)) + line + "".join(rng.choices("abcdefgh", k=60))) for i in range(60)]
+    rows += [(60 + i, rows[i][1][: 90 + i]) for i in range(20)] + [(90, rows[3][1])]
+    sort = suffixes._runs
+
+    def limited(table):
+        if table.num_rows and max(np.unique(table["anchor"].to_numpy(), return_counts=True)[1]) > 10:
+            raise ValueError("too many segments of one anchor")
+        return sort(table)
+
+    monkeypatch.setattr(suffixes, "CROWDED", 10, raising=False)
+    monkeypatch.setattr(suffixes, "_runs", limited)
+    got = remove_known_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == expected(rows)
+
+
 def test_suffix_order():
     rng = np.random.default_rng(0)
     text = rng.integers(97, 99, 400, dtype=np.uint8).tobytes() + b"abcabc" * 40 + b"\0\0a" * 30
