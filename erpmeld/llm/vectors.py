@@ -61,9 +61,11 @@ def _first_meeting(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For rows of codes (pairs, tables, probes): the first table and bucket in which the pair meets."""
     none = np.iinfo(np.int64).max
     place = np.arange(a.shape[1], dtype=np.int64)[None] << 40
-    own_a = np.where((a[:, :, :1] == b).any(axis=2), place | a[:, :, 0], none)
-    own_b = np.where((b[:, :, :1] == a).any(axis=2), place | b[:, :, 0], none)
-    return np.minimum(own_a, own_b).min(axis=1)
+    first = np.full(len(a), none)
+    for k in range(a.shape[2]):
+        shared = (a[:, :, k, None] == b).any(axis=2)
+        first = np.minimum(first, np.where(shared, place | a[:, :, k], none).min(axis=1))
+    return first
 
 
 def links(units: np.ndarray, codes: np.ndarray, parts: np.ndarray, copies: np.ndarray, place: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:

@@ -59,6 +59,13 @@ def test_hashing_finds_nine_of_ten_pairs_at_the_threshold():
     assert met.mean() > 0.99
 
 
+def test_pairs_that_meet_in_a_bucket_both_only_probe_count_once():
+    units, one = np.array([[1.0, 0.0], [1.0, 0.0]]), np.ones(2, np.int64)
+    codes = np.array([[[1, 7, 9]], [[2, 9, 7]]])
+    counts = [vectors.links(units, codes, 0 * one, one, place, 0.93)[0].tolist() for place in (1, 2, 7, 9)]
+    assert counts == [[0, 0], [0, 0], [1, 1], [0, 0]]
+
+
 def test_transform_keeps_lengths():
     x = np.random.default_rng(0).normal(size=(5, 16))
     assert np.allclose(np.linalg.norm(hadamard(x), axis=1), np.linalg.norm(x, axis=1))
