@@ -97,8 +97,10 @@ def whole_copies(sizes: DataFrame, tilts: DataFrame, max_copies: int, repairs: i
     """``copies`` that all documents of a source and size get together.
 
     Rates are summed from the longest documents to the shortest and rounded as
-    they add up.  Then single copies are added or taken back, each the one that
-    brings the source closest to its target.
+    they add up.  What a source then lacks or has too much is spread over the
+    documents short enough to fit in it, which at least halves it if they have
+    room, and a single copy is added or taken back where that brings the source
+    closest to its target.  Both are repeated ``repairs`` times.
     """
     source = Window.partitionBy("source")
     running = source.orderBy(F.col("size").desc())
@@ -107,8 +109,15 @@ def whole_copies(sizes: DataFrame, tilts: DataFrame, max_copies: int, repairs: i
     cells = sizes.join(tilts.withColumnRenamed("source", "of"), F.expr("source <=> of")).drop("of")
     cells = cells.withColumn("due", due).withColumn("copies", (F.col("due") - F.lag("due", 1, 0.0).over(running)).cast("long"))
     cells = cells.withColumn("copies", F.least("copies", F.col("n") * max_copies))
+    missing = F.col("target") - F.sum(F.col("copies") * F.col("size")).over(source)
     for _ in range(repairs):
-        missing = F.col("target") - F.sum(F.col("copies") * F.col("size")).over(source)
+        free = F.when(F.col("missing") > 0, F.col("n") * max_copies - F.col("copies")).otherwise(F.col("copies"))
+        cells = cells.withColumn("missing", missing).withColumn("free", F.when(F.col("size") <= F.abs("missing"), free).otherwise(0))
+        part = F.least(F.lit(1.0), F.try_divide(F.abs("missing"), F.sum(F.col("free") * F.col("size")).over(source)))
+        cells = cells.withColumn("part", F.coalesce(part, F.lit(0.0)))
+        cells = cells.withColumn("due", F.round(F.sum(F.col("free") * F.col("part")).over(running)))
+        change = F.signum("missing") * (F.col("due") - F.lag("due", 1, 0.0).over(running))
+        cells = cells.withColumn("copies", F.col("copies") + change.cast("long"))
         room = F.when(F.col("missing") > 0, F.col("copies") < F.col("n") * max_copies).otherwise(F.col("copies") > 0)
         left = F.abs(F.abs("missing") - F.col("size"))
         best = F.min(F.when(room & (left < F.abs("missing")), F.struct(left, "size"))).over(source)

@@ -67,6 +67,12 @@ def test_large_group_of_equal_sizes_gets_its_share_of_copies(spark):
         assert abs(r.taken - r.target) <= 0.005 * r.target
 
 
+def test_short_documents_make_up_for_a_very_long_one(spark):
+    docs = spark.range(501).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), F.when(F.col("id") == 0, 100_000).otherwise(400)).alias("text"), F.lit("a").alias("source"))
+    got = mix(docs, share=0.75).agg(F.sum("taken").alias("taken"), F.max("target").alias("target")).first()
+    assert got.target == 225_000 and abs(got.taken - got.target) <= 200
+
+
 def test_reruns_agree_and_empty_tables_work(spark):
     docs = spark.createDataFrame(documents(80), SCHEMA)
     first, again = (sorted(map(tuple, mix(d).collect()), key=str) for d in (docs, docs.repartition(5)))
