@@ -4,10 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erpmeld.llm import licenses, mixing, outliers, packing, passages, simhash, suffixes, token_files, vectors
+from erpmeld.llm import (
+    licenses,
+    mixing,
+    outliers,
+    packing,
+    passages,
+    personal_data,
+    simhash,
+    suffixes,
+    token_files,
+    vectors,
+)
 from erpmeld.llm.tokens import read_tokenizer
 from erpmeld.session import work_dir
 
@@ -69,3 +80,23 @@ def known_strings(spark: SparkSession, root: str) -> DataFrame:
     """Bytes of every document that an earlier one already has, and a checksum of the rest."""
     found = suffixes.remove_known_strings(_table(spark, root, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Places of personal data in every document, and counts and a checksum of the plain kinds."""
+    found = personal_data.personal_data(_table(spark, root, "documents"))
+    kinds = personal_data.BASE_KINDS
+
+    def listed(spans: str | Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    return found.select(
+        "doc_id",
+        *(counted(k) for k in kinds),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
