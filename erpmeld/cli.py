@@ -13,10 +13,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from erpmeld.jobs import changes, materials, orders, products, quality, reports, streams
+from erpmeld.jobs import changes, materials, orders, production, products, quality, reports, streams
 from erpmeld.session import build_session
 
-JOB_MODULES = (materials, orders, products, quality, reports, changes, streams)
+JOB_MODULES = (materials, orders, production, products, quality, reports, changes, streams)
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -48,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     options = dict(item.split("=", 1) for item in args.option)
     for name, parameter in inspect.signature(jobs[args.job]).parameters.items():
-        if name in options and "Sequence" in str(parameter.annotation):
+        if name in options and any(kind in str(parameter.annotation) for kind in ("Sequence", "list")):
             options[name] = options[name].split(",")
 
     spark = build_session(master=args.master)

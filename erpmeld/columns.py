@@ -105,6 +105,17 @@ AFPO_DATES = ["LTRMI"]
 AUFK_DATES = ["ERDAT", "ZZGLTRP_ORIG"]
 TEXT_DATE_COLUMNS = {"afko": AFKO_DATES, "afpo": AFPO_DATES, "aufk": AUFK_DATES}
 
+# The same tables once landed: text dates are dates.
+LANDED_SCHEMAS: dict[str, StructType] = {
+    table: StructType(
+        [
+            StructField(f.name, DateType() if f.name in TEXT_DATE_COLUMNS.get(table, ()) else f.dataType, True)
+            for f in declared.fields
+        ]
+    )
+    for table, declared in EXTRACT_SCHEMAS.items()
+}
+
 MATERIAL_INTEGRATION_SCHEMA = schema(
     "MANDT string, BUKRS string, BWKEY string, MATNR string, WERKS string, "
     "SOURCE_SYSTEM_ERP string, MEINS string, global_material_number string, NAME1 string, "

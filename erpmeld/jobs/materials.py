@@ -65,6 +65,11 @@ def valuation_areas(spark: SparkSession, root: str) -> DataFrame:
     return plan.valuation_areas(read_extract(spark, root, "t001k"))
 
 
+def global_material_master(spark: SparkSession, root: str) -> DataFrame:
+    """Harmonized material master: one record per global material number, with its conflicts."""
+    return plan.global_material_master(read_extract(spark, root, "mara"))
+
+
 def company_codes(spark: SparkSession, root: str) -> DataFrame:
     """Company code to currency lookup."""
     return plan.company_codes(read_extract(spark, root, "t001"))
@@ -160,3 +165,18 @@ FROM (
   FROM d
 ) WHERE rn = 1
 """
+
+_MASTER_ATTRIBUTES = ("MTART", "MATKL", "MEINS", "net_weight_kg")
+
+GLOBAL_MATERIAL_MASTER_SQL = f"""
+WITH r AS (
+  SELECT ZZMDGM AS global_material_number, SOURCE_SYSTEM_ERP, MTART, MATKL, upper(MEINS) AS MEINS,
+         CASE WHEN CAST(NTGEW AS VARCHAR) IN ('nan', '-nan') THEN NULL
+              WHEN GEWEI = 'KG' THEN NTGEW WHEN GEWEI = 'G' THEN NTGEW / 1000 END AS net_weight_kg
+  FROM mara WHERE {live_old_number()} AND (LVORM IS NULL OR trim(LVORM, ' ') = '') AND ZZMDGM IS NOT NULL)
+SELECT global_material_number, count(DISTINCT SOURCE_SYSTEM_ERP) AS n_systems,
+       {", ".join(f"first({c} ORDER BY SOURCE_SYSTEM_ERP, {c}) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in _MASTER_ATTRIBUTES)},
+       concat_ws(',', {", ".join(f"CASE WHEN count(DISTINCT {c}) > 1 THEN '{c}' END" for c in _MASTER_ATTRIBUTES[:3])},
+                 CASE WHEN round(max(net_weight_kg) - min(net_weight_kg), 9) > 0.001 THEN 'net_weight_kg' END) AS conflicts
+FROM r GROUP BY 1
+"""

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from erpmeld.columns import MATERIAL_TABLES, ORDER_TABLES
+from erpmeld.columns import EXTRACT_SCHEMAS, MATERIAL_TABLES, ORDER_TABLES
 from erpmeld.jobs.materials import LOCAL_MATERIAL_SQL
 from erpmeld.jobs.orders import PROCESS_ORDER_SQL
 from erpmeld.operators.profiling import key_uniqueness
-from erpmeld.plans import audits
+from erpmeld.plans import audits, landing
 from erpmeld.plans.materials import build_local_material
 from erpmeld.plans.orders import build_process_order
 from erpmeld.plans.publishing import publish_products
 from erpmeld.session import work_dir
 from erpmeld.sources.extracts import load_extracts
 from erpmeld.sources.products import write_product
+from erpmeld.sources.systems import SystemSource
 
 ALL_TABLES = tuple(dict.fromkeys(MATERIAL_TABLES + ORDER_TABLES))
 
@@ -45,6 +48,46 @@ def publish_process_order(
     return write_product(build_process_order(tables), output_root, "process_order", tables["afko"])
 
 
+def _folder_sources(root: str, systems: Sequence[str], multiline: bool) -> list[SystemSource]:
+    """Sources from ``SYSTEM=layout`` texts, layouts below ``root``; see ``extract_path``."""
+    pairs = [s.split("=", 1) for s in systems]
+    return [SystemSource(name, root, "csv", "{root}/" + layout, multiline=multiline) for name, layout in pairs]
+
+
+def land_deliveries(
+    spark: SparkSession,
+    root: str,
+    systems: Sequence[str] = ("ERP_A=system_1/PRE_{TABLE}[._]*", "ERP_B=system_2/PRD_{TABLE}[._]*"),
+    landing_root: str | None = None,
+    tables: Sequence[str] = tuple(EXTRACT_SCHEMAS),
+) -> DataFrame:
+    """Load the CSV files in each system's own folder into typed tables; report files, values and misfits.
+
+    ``systems`` says where the files of a system lie below ``root``.  See
+    :func:`erpmeld.plans.landing.land_deliveries` for what is written.
+    """
+    target = landing_root or work_dir(spark, "landed")
+    return landing.land_deliveries(spark, _folder_sources(root, systems, True), tables, target)
+
+
+def publish_from_folders(
+    spark: SparkSession,
+    root: str,
+    systems: Sequence[str] = ("ERP_A=system_1/PRE_{TABLE}[._]*", "ERP_B=system_2/PRD_{TABLE}[._]*"),
+    output_root: str | None = None,
+) -> DataFrame:
+    """Build both products from each system's own folder of CSV files; report control totals.
+
+    The typed tables, rejected values and columns that only some systems deliver
+    go to ``<output_root>/landed``, the products beside them.  A rerun replaces the
+    output of the systems it covers.
+    """
+    target = output_root or work_dir(spark, "published")
+    landed = f"{target}/landed"
+    land_deliveries(spark, root, systems, landed, ALL_TABLES)
+    return landing.publish_landed(spark, landing.read_landed(spark, landed, ALL_TABLES), target)
+
+
 def unified_materials(spark: SparkSession, root: str) -> DataFrame:
     """Local material rows of all systems together (each system built alone)."""
     return build_local_material(load_extracts(spark, root, MATERIAL_TABLES))

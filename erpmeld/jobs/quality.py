@@ -20,12 +20,13 @@ from erpmeld.columns import (
 from erpmeld.jobs.materials import LOCAL_MATERIAL_SQL
 from erpmeld.jobs.orders import PROCESS_ORDER_SQL
 from erpmeld.jobs.sqltext import text_date
+from erpmeld.operators import profiling
 from erpmeld.plans import audits
 from erpmeld.plans.materials import build_local_material
 from erpmeld.plans.orders import build_process_order
 from erpmeld.plans.publishing import publish_products
 from erpmeld.session import work_dir
-from erpmeld.sources.extracts import extract_path, load_delivered, load_extracts, read_extract
+from erpmeld.sources.extracts import load_delivered, load_extracts, read_extract
 from erpmeld.sources.products import product_path, read_product
 
 ALL_TABLES = tuple(dict.fromkeys(MATERIAL_TABLES + ORDER_TABLES))
@@ -68,6 +69,11 @@ def column_stats(spark: SparkSession, root: str) -> DataFrame:
     return audits.price_stats(read_extract(spark, root, "mbew"))
 
 
+def text_column_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Fill, blanks, distinct values, range, length and numbers of every text column of the extracts, per system."""
+    return profiling.text_summary(load_delivered(spark, root, EXTRACT_SCHEMAS), SYSTEM)
+
+
 def profile(spark: SparkSession, root: str) -> DataFrame:
     """Order measure statistics with interpolated quartiles per system."""
     return audits.order_profile(build_process_order(load_extracts(spark, root, ORDER_TABLES)))
@@ -103,8 +109,7 @@ def empty_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def column_types(spark: SparkSession, root: str) -> DataFrame:
     """Stored column names and types of every extract table."""
-    stored = {t: spark.read.parquet(extract_path(root, t)) for t in EXTRACT_SCHEMAS}
-    return audits.column_types(spark, stored)
+    return audits.column_types(spark, load_delivered(spark, root, EXTRACT_SCHEMAS))
 
 
 def exact_repeat_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -427,3 +432,21 @@ def _extract_column_stats_sql() -> str:
 
 
 EXTRACT_COLUMN_STATS_SQL = _extract_column_stats_sql()
+
+
+def _text_stats_sql(table: str, column: str) -> str:
+    number = f"CASE WHEN regexp_full_match({column}, '-?[0-9]+([.][0-9]+)?') THEN CAST({column} AS DOUBLE) END"
+    return f"""
+SELECT '{table}' AS table_name, SOURCE_SYSTEM_ERP, '{column}' AS column_name, count(*) AS n_rows, count({column}) AS n_filled,
+       count(*) FILTER (WHERE trim({column}, ' ') = '') AS n_blank, count(DISTINCT {column}) AS n_distinct,
+       min({column}) AS min_value, max({column}) AS max_value, max(length({column})) AS max_length,
+       avg({number}) AS mean, stddev_samp({number} - least) AS stddev
+FROM (SELECT *, min({number}) OVER (PARTITION BY SOURCE_SYSTEM_ERP) AS least FROM {table}) GROUP BY 1, 2, 3"""
+
+
+TEXT_COLUMN_STATS_SQL = " UNION ALL ".join(
+    _text_stats_sql(table, f.name)
+    for table, declared in EXTRACT_SCHEMAS.items()
+    for f in declared
+    if f.dataType.simpleString() == "string" and f.name != SYSTEM
+)

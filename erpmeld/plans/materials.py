@@ -195,3 +195,39 @@ def build_local_material(tables: dict[str, DataFrame], **options) -> DataFrame:
     ``options`` are those of ``build_material_integration``.
     """
     return finish_local_material(build_material_integration(tables, **options))
+
+
+#: Weights of one material may differ by this many kilograms.
+WEIGHT_TOLERANCE = 0.001
+
+
+def global_material_master(mara: DataFrame) -> DataFrame:
+    """One record per global material number over all systems, and where its rows disagree.
+
+    Each attribute comes from the first system, by name, that has a value for it.
+    ``conflicts`` names the attributes with different values, within a system or
+    between systems.  Units of measure ignore case, and weights are in kilograms.
+    """
+    live = mara.where(has_live_old_number("BISMT") & not_deleted("LVORM", blank_is_active=True) & F.col("ZZMDGM").isNotNull())
+    weight = F.when(F.col("GEWEI") == "KG", F.col("NTGEW")).when(F.col("GEWEI") == "G", F.col("NTGEW") / 1000)
+    rows = live.select(
+        F.col("ZZMDGM").alias("global_material_number"),
+        SYSTEM,
+        "MTART",
+        "MATKL",
+        F.upper("MEINS").alias("MEINS"),
+        F.when(~F.isnan(weight), weight).alias("net_weight_kg"),
+    )
+    attributes = ("MTART", "MATKL", "MEINS", "net_weight_kg")
+    first = [F.min(F.when(F.col(c).isNotNull(), F.struct(SYSTEM, c))).alias(f"first_{c}") for c in attributes]
+    spread = [f(c).alias(f"{name}_{c}") for c in attributes for f, name in ((F.min, "low"), (F.max, "high"))]
+    merged = rows.groupBy("global_material_number").agg(F.count_distinct(SYSTEM).alias("n_systems"), *first, *spread)
+    # Rounded, as 0.501 - 0.5 is a little more than 0.001 in binary.
+    apart = F.round(F.col("high_net_weight_kg") - F.col("low_net_weight_kg"), 9) > WEIGHT_TOLERANCE
+    differs = {c: F.col(f"low_{c}") != F.col(f"high_{c}") for c in attributes} | {"net_weight_kg": apart}
+    return merged.select(
+        "global_material_number",
+        "n_systems",
+        *(F.col(f"first_{c}.{c}").alias(c) for c in attributes),
+        F.concat_ws(",", *(F.when(differs[c], F.lit(c)) for c in attributes)).alias("conflicts"),
+    )

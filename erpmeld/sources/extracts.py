@@ -10,13 +10,16 @@ Parquet scan, so a per-system build reads only that system's row groups.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from erpmeld.columns import EXTRACT_SCHEMAS, SYSTEM
-
+from erpmeld.sources.deliveries import find_deliveries, read_deliveries
 
 DEFAULT_LAYOUT = "{root}/{table}.{fmt}"
 
@@ -70,13 +73,33 @@ def load_extracts(
 
 def load_delivered(spark: SparkSession, root: str, tables: Iterable[str]) -> dict[str, DataFrame]:
     """Several extract tables with exactly the columns their files hold."""
-    return {t: spark.read.parquet(extract_path(root, t)) for t in tables}
+    return {t: read_stored(spark, extract_path(root, t)) for t in tables}
+
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table with the columns of all its files, whichever file has them.
 
-# Marks a null field when reading CSV; it never occurs in text, so an
-# unquoted empty field reads as null while a quoted empty field ("") stays an
-# empty string.
-_CSV_NULL_MARK = "\u0000"
+    Columns that only some files have are null in the rows of the others.  Where
+    files store a column with different types, its values are read as text.
+    """
+    try:
+        return spark.read.option("mergeSchema", True).parquet(path)
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+    alike: dict[str, list[str]] = {}
+    for file in map(unquote, spark.read.parquet(path).inputFiles()):
+        alike.setdefault(spark.read.parquet(file).schema.json(), []).append(file)
+    frames = [spark.read.parquet(*files) for files in alike.values()]
+    types: dict[str, set[str]] = {}
+    for name, kind in (pair for frame in frames for pair in frame.dtypes):
+        types.setdefault(name, set()).add(kind)
+    mixed = {name for name, kinds in types.items() if len(kinds) > 1}
+    rows = None
+    for frame in frames:
+        frame = frame.withColumns({c: F.col(c).cast("string") for c in frame.columns if c in mixed})
+        rows = frame if rows is None else rows.unionByName(frame, allowMissingColumns=True)
+    return rows
 
 
 def read_csv_extract(
@@ -89,31 +112,13 @@ def read_csv_extract(
     strip leading zeros from codes.  Blanks are kept as delivered (a deletion
     flag of one space means something), an empty field is null and a quoted
     empty field an empty string, and a value that does not fit its declared
-    type becomes null.  Declared columns the file lacks are added as typed
-    nulls.  A doubled quote inside a quoted text is one quote.  Files are split
-    between tasks; set ``multiline`` where quoted texts span lines, which takes
-    one task per file.
+    type becomes null (``read_deliveries`` lists such values).  Declared columns
+    a file lacks are added as typed nulls.  A doubled quote inside a quoted text
+    is one quote.  Files are split between tasks; set ``multiline`` where quoted
+    texts span lines, which takes one task per file.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", _CSV_NULL_MARK)
-        .option("multiLine", multiline)
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
-    present = set(raw.columns)
-    return raw.select(
-        *[
-            (F.col(f.name).try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(
-                f.name
-            )
-            for f in declared.fields
-        ]
-    )
+    rows = read_deliveries(spark, find_deliveries(spark, path), declared, multiline)
+    return rows.select(*declared.fieldNames())
 
 
 def write_csv_extract(df: DataFrame, path: str) -> None:

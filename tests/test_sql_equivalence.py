@@ -8,10 +8,10 @@ import inspect
 
 import pytest
 
-from erpmeld.jobs import changes, materials, orders, products, quality, reports, streams
+from erpmeld.jobs import changes, materials, orders, production, products, quality, reports, streams
 from tests.compare import assert_same_rows, duck_connection
 
-MODULES = [materials, orders, products, quality, reports, changes, streams]
+MODULES = [materials, orders, production, products, quality, reports, changes, streams]
 
 
 def _jobs_with_sql():
