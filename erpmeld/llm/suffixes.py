@@ -184,12 +184,13 @@ def shared_anchors(texts: DataFrame) -> DataFrame:
         if table["slot"][0].as_py() >= 0:
             tied, _ = _tied(anchors)
             docs, anchors = docs[tied], anchors[tied]
-        keys, lists = _lists(docs, anchors)
-        return pa.table([pa.array(keys), *lists], ["doc_id", "anchors"])
+        ends = pa.array([0, len(docs)], pa.int32())
+        return pa.table([pa.ListArray.from_arrays(ends, pa.array(x)) for x in (docs, anchors)], ["docs", "anchors"])
 
     dealt = texts.mapInArrow(deal, "slot long, docs array<long>, anchors array<long>")
-    met = dealt.groupBy("slot").applyInArrow(meet, "doc_id long, anchors array<long>")
-    return met.groupBy("doc_id").agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
+    met = dealt.groupBy("slot").applyInArrow(meet, "docs array<long>, anchors array<long>")
+    pairs = met.selectExpr("inline(arrays_zip(docs, anchors))")
+    return pairs.groupBy(F.col("docs").alias("doc_id")).agg(F.collect_list("anchors").alias("anchors"))
 
 
 def segments(texts: DataFrame) -> DataFrame:
