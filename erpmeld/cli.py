@@ -50,6 +50,8 @@ def main(argv: list[str] | None = None) -> None:
     for name, parameter in inspect.signature(jobs[args.job]).parameters.items():
         if name in options and any(kind in str(parameter.annotation) for kind in ("Sequence", "list")):
             options[name] = options[name].split(",")
+        elif name in options and "int" in str(parameter.annotation):
+            options[name] = int(options[name])
 
     spark = build_session(master=args.master)
     result = jobs[args.job](spark, args.root, **options)

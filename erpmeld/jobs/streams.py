@@ -26,11 +26,24 @@ def order_items_upsert(spark: SparkSession, root: str, state_root: str | None =
     return upsert.current()
 
 
-def process_order_incremental(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
-    """The process order product maintained from streams of the four order extracts."""
-    maintainer = OrderProductMaintainer(spark, state_root or work_dir(spark, "order-product"))
+def process_order_incremental(
+    spark: SparkSession,
+    root: str,
+    state_root: str | None = None,
+    n_buckets: int = 16,
+    files_per_bucket: int = 1,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """The process order product maintained from streams of the four order extracts.
+
+    Size the state with ``n_buckets``, the tasks that write a bucket with
+    ``files_per_bucket`` and the batches with ``max_files_per_trigger``.
+    """
+    maintainer = OrderProductMaintainer(
+        spark, state_root or work_dir(spark, "order-product"), n_buckets, files_per_bucket=files_per_bucket
+    )
     sources = {t: stream_source(root, t) for t in ORDER_STREAM_TABLES}
-    maintainer.start(sources).awaitTermination()
+    maintainer.start(sources, max_files_per_trigger=max_files_per_trigger).awaitTermination()
     return maintainer.product()
 
 

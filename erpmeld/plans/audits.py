@@ -240,6 +240,31 @@ def bad_text_dates(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(frames)
 
 
+def _measures(name: str, df: DataFrame, numeric: Sequence[str]) -> DataFrame:
+    """Profile, missing values and empty columns of a product, from one aggregation over it."""
+    columns = list(df.columns)
+    wide = df.groupBy(SYSTEM).agg(
+        *profiling.summary_aggregates(df, numeric, "approx"), *profiling.missing_aggregates(df, columns)
+    )
+    metrics = {"n": "n", "mean": "mean", "stddev": "sd", "min": "min", "max": "max"}
+    cells = [
+        (f"'profile', '{c}', '{metric}', double({source}{i}), null", "true")
+        for i, c in enumerate(numeric)
+        for metric, source in metrics.items()
+    ]
+    cells += [
+        (f"'profile', '{c}', '{metric}', double(q{i}[{k}]), null", "true")
+        for i, c in enumerate(numeric)
+        for k, metric in enumerate(("p25", "p50", "p75"))
+    ]
+    for i, c in enumerate(columns):
+        found = f"'{c}', 'n_missing', double(m{i}), concat(m{i}, ' of ', n_rows)"
+        cells += [(f"'missing_values', {found}", "true"), (f"'empty_columns', {found}", f"m{i} = n_rows")]
+    rows = ", ".join(f"{cell}, {holds}" for cell, holds in cells)
+    report = wide.selectExpr(SYSTEM, f"stack({len(cells)}, {rows}) AS (check, column_name, metric, value, detail, holds)")
+    return report.where("holds").select(F.lit(name).alias("product"), SYSTEM, "check", "column_name", "metric", "value", "detail")
+
+
 def output_report(spark: SparkSession, products: dict[str, DataFrame]) -> DataFrame:
     """The long audit table over already built or published products."""
     numeric = {
@@ -248,21 +273,7 @@ def output_report(spark: SparkSession, products: dict[str, DataFrame]) -> DataFr
     }
     parts = []
     for name, df in products.items():
-        prof = profiling.numeric_summary(df, [SYSTEM], numeric[name], quantiles="approx")
-        metrics = ["n", "mean", "stddev", "min", "p25", "p50", "p75", "max"]
-        parts.append(
-            prof.select(
-                F.lit(name).alias("product"),
-                SYSTEM,
-                F.lit("profile").alias("check"),
-                "column_name",
-                F.explode(
-                    F.array(
-                        *[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics]
-                    )
-                ).alias("m"),
-            ).select("product", SYSTEM, "check", "column_name", "m.metric", "m.value", F.lit(None).cast("string").alias("detail"))
-        )
+        parts.append(_measures(name, df, numeric[name]))
         keys = profiling.key_uniqueness(df, [SYSTEM], ["primary_key_intra", "primary_key_inter"])
         parts.append(
             keys.select(
@@ -275,24 +286,6 @@ def output_report(spark: SparkSession, products: dict[str, DataFrame]) -> DataFr
                 F.when(F.col("is_unique"), "unique").otherwise("not unique").alias("detail"),
             )
         )
-        missing = profiling.missing_counts(df, [SYSTEM], list(df.columns))
-        for check, rows in (
-            ("missing_values", missing),
-            ("empty_columns", missing.where(F.col("n_missing") == F.col("n_rows"))),
-        ):
-            parts.append(
-                rows.select(
-                    F.lit(name).alias("product"),
-                    SYSTEM,
-                    F.lit(check).alias("check"),
-                    "column_name",
-                    F.lit("n_missing").alias("metric"),
-                    F.col("n_missing").cast("double").alias("value"),
-                    F.concat(F.col("n_missing").cast("string"), F.lit(" of "), F.col("n_rows").cast("string")).alias(
-                        "detail"
-                    ),
-                )
-            )
         types = spark.createDataFrame(
             [(name, pos, col, kind) for pos, col, kind in profiling.schema_rows(df)],
             "product string, position int, column_name string, data_type string",

@@ -15,9 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 from erpmeld.columns import EXTRACT_SCHEMAS, SYSTEM
 from erpmeld.functions.dates import MICROS_PER_DAY, utc_date
 from erpmeld.streaming.tables import (
-    ensure_table,
+    compact_batches,
+    ensure_batches,
+    read_batches,
     read_stream,
-    read_table,
     with_fields,
     write_batch,
 )
@@ -42,7 +43,7 @@ class ChangeDayCounter:
         self.spark = spark
         self.root = state_root.rstrip("/")
         self.rows_schema = with_fields(EXTRACT_SCHEMAS["cdpos"], batch_id="bigint")
-        ensure_table(spark, self.rows_path, self.rows_schema, ["batch_id"])
+        ensure_batches(spark, self.rows_path, self.rows_schema)
 
     @property
     def rows_path(self) -> str:
@@ -64,6 +65,15 @@ class ChangeDayCounter:
         """Add one batch of change rows to the state (idempotent)."""
         write_batch(batch.distinct(), self.rows_path, batch_id)
 
+    def compact(self) -> None:
+        """Merge the batches so far into one version without repeats; may run at any time beside the stream."""
+
+        def merge(rows: DataFrame) -> DataFrame:
+            columns = [c for c in rows.columns if c != "batch_id"]
+            return rows.groupBy(*columns).agg(F.max("batch_id").alias("batch_id"))
+
+        compact_batches(self.spark, self.rows_path, self.rows_schema, merge)
+
     def counts(self) -> DataFrame:
         """Daily counts per system over all distinct rows."""
-        return daily_change_counts(read_table(self.spark, self.rows_path, self.rows_schema).drop("batch_id").distinct())
+        return daily_change_counts(read_batches(self.spark, self.rows_path, self.rows_schema).drop("batch_id").distinct())

@@ -21,9 +21,10 @@ from erpmeld.columns import EXTRACT_SCHEMAS, SYSTEM, names, schema
 from erpmeld.functions.dates import parse_text_date
 from erpmeld.operators.dedup import ascending_nulls_last, first_per_key
 from erpmeld.streaming.tables import (
-    ensure_table,
+    compact_batches,
+    ensure_batches,
+    read_batches,
     read_stream,
-    read_table,
     with_fields,
     write_batch,
 )
@@ -51,7 +52,7 @@ class ItemUpsert:
         self.spark = spark
         self.root = state_root.rstrip("/")
         self.state_schema = with_fields(EXTRACT_SCHEMAS["afpo"], batch_id="bigint")
-        ensure_table(spark, self.state_path, self.state_schema, ["batch_id"])
+        ensure_batches(spark, self.state_path, self.state_schema)
 
     @property
     def state_path(self) -> str:
@@ -73,7 +74,11 @@ class ItemUpsert:
         """Add one batch of AFPO rows to the state (idempotent)."""
         write_batch(latest_items(batch), self.state_path, batch_id)
 
+    def compact(self) -> None:
+        """Merge the batches so far into one version; may run at any time beside the stream."""
+        compact_batches(self.spark, self.state_path, self.state_schema, latest_items)
+
     def current(self) -> DataFrame:
         """The merged items with LTRMI parsed to a date."""
-        state = latest_items(read_table(self.spark, self.state_path, self.state_schema))
+        state = latest_items(read_batches(self.spark, self.state_path, self.state_schema))
         return state.withColumn("LTRMI", parse_text_date("LTRMI")).select(*names(CURRENT_ITEMS_SCHEMA))

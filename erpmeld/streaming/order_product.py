@@ -41,8 +41,11 @@ from erpmeld.plans.orders import build_process_order
 from erpmeld.session import checkpoint_root
 from erpmeld.streaming.tables import (
     bucket_of,
+    compact_batches,
+    ensure_batches,
     ensure_table,
     overwrite_partitions,
+    read_batches,
     read_stream,
     read_table,
     with_fields,
@@ -73,21 +76,25 @@ class OrderProductMaintainer:
         n_buckets: int = 16,
         as_of: dt.date | str | None = DEFAULT_AS_OF,
         corrected_labels: bool = False,
+        files_per_bucket: int = 1,
     ) -> None:
         """``n_buckets`` is fixed for the life of a state folder.  A micro-batch
         reads back the buckets of the orders it touches, so raise it with the
-        extracts' size (for example to keep a bucket near 1 GB)."""
+        extracts' size (for example to keep a bucket near 1 GB).  A bucket's rows of
+        one batch are written by ``files_per_bucket`` tasks; raise it for large
+        batches or if one material has a large share of the items."""
         self.spark = spark
         self.root = state_root.rstrip("/")
         self.n_buckets = n_buckets
         self.as_of = as_of
         self.corrected_labels = corrected_labels
+        self.files_per_bucket = files_per_bucket
         self.raw_schema = with_fields(ENVELOPE_SCHEMA, batch_id="bigint", bucket="int")
         self.product_schema = with_fields(PROCESS_ORDER_SCHEMA, batch_id="bigint")
         self.index_schema = with_fields(MATERIAL_INDEX_SCHEMA, material_bucket="int", batch_id="bigint")
         ensure_table(spark, self.raw_path, self.raw_schema, RAW_PARTITIONS)
         ensure_table(spark, self.index_path, self.index_schema, INDEX_PARTITIONS)
-        ensure_table(spark, self.product_path, self.product_schema, ["batch_id"])
+        ensure_batches(spark, self.product_path, self.product_schema)
         checkpoint_root(spark)
 
     @property
@@ -150,7 +157,7 @@ class OrderProductMaintainer:
             {"batch_id": F.lit(batch_id).cast("bigint"), "bucket": self._order_bucket()}
         ).persist()
         try:
-            overwrite_partitions(keyed, self.raw_path, RAW_PARTITIONS)
+            overwrite_partitions(keyed, self.raw_path, RAW_PARTITIONS, self.files_per_bucket)
             items = keyed.where(F.col("table_name") == "afpo").select(
                 F.col("afpo.SOURCE_SYSTEM_ERP").alias(SYSTEM), "afpo.MATNR", "afpo.AUFNR", "bucket"
             )
@@ -162,6 +169,7 @@ class OrderProductMaintainer:
                 ),
                 self.index_path,
                 INDEX_PARTITIONS,
+                self.files_per_bucket,
             )
             orders = [
                 keyed.where(F.col("table_name") == t).select(F.col(f"{t}.{SYSTEM}").alias(SYSTEM), f"{t}.AUFNR", "bucket")
@@ -215,6 +223,14 @@ class OrderProductMaintainer:
 
     def product(self) -> DataFrame:
         """The maintained product, with the product's declared columns."""
-        rows = read_table(self.spark, self.product_path, self.product_schema)
-        last = rows.groupBy(SYSTEM, "AUFNR").agg(F.max("batch_id").alias("batch_id"))
-        return rows.join(last, [SYSTEM, "AUFNR", "batch_id"], "left_semi").select(*names(PROCESS_ORDER_SCHEMA))
+        return _latest_build(read_batches(self.spark, self.product_path, self.product_schema)).select(*names(PROCESS_ORDER_SCHEMA))
+
+    def compact(self) -> None:
+        """Merge the product's batches so far into one version; may run at any time beside the stream."""
+        compact_batches(self.spark, self.product_path, self.product_schema, _latest_build)
+
+
+def _latest_build(rows: DataFrame) -> DataFrame:
+    """The rows of each order from the last batch that rebuilt it."""
+    last = rows.groupBy(SYSTEM, "AUFNR").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(last, [SYSTEM, "AUFNR", "batch_id"], "left_semi")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,5 +73,45 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
+VERSIONS = "upto bigint, folder string"
+
+
+def ensure_batches(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Create an empty table of micro-batches, and the list of its compacted versions."""
+    ensure_table(spark, path, schema, ["batch_id"])
+    spark.createDataFrame([], VERSIONS).write.mode("append").parquet(f"{path}_versions")
+
+
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The newest compacted version and the batches after it, or all batches if there is none."""
+    batches = read_table(spark, path, schema)
+    newest = spark.read.schema(VERSIONS).parquet(f"{path}_versions").agg(F.max(F.struct("upto", "folder")).alias("v")).first().v
+    if newest is None:
+        return batches
+    compacted = read_table(spark, f"{path}_compacted/{newest.folder}", schema)
+    return compacted.unionByName(batches.where(F.col("batch_id") > newest.upto))
+
+
+def compact_batches(spark: SparkSession, path: str, schema: StructType, merge: Callable[[DataFrame], DataFrame]) -> int | None:
+    """Write one version of all batches but the last, so that readers open few files.
+
+    ``merge`` reduces their rows to those that still matter.  The version counts only
+    once it is complete and listed, and batches stay where they are: readers see
+    the same rows before, during and after, and a stop midway changes nothing.  The
+    last batch is left out, as the stream may replay it.  Returns the last batch
+    covered, or null if there is nothing to do.
+    """
+    rows = read_batches(spark, path, schema)
+    last = rows.agg(F.max("batch_id")).first()[0]
+    old = rows.where(F.col("batch_id") < last) if last is not None else rows.limit(0)
+    upto = old.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    folder = uuid.uuid4().hex
+    merge(old).write.parquet(f"{path}_compacted/{folder}")
+    spark.createDataFrame([(upto, folder)], VERSIONS).coalesce(1).write.mode("append").parquet(f"{path}_versions")
+    return upto
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)

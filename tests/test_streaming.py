@@ -94,3 +94,41 @@ def test_stop_during_a_write_loses_nothing(spark, smallest, scratch):
     assert sorted(map(str, upsert.current().collect())) == before
     upsert.merge(late, 1)
     assert_same_rows(upsert.current(), duck_connection(smallest), ORDER_ITEMS_UPSERT_SQL)
+
+
+def test_compaction_changes_nothing_that_readers_see(spark, smallest, scratch):
+    afpo = spark.read.parquet(f"{smallest}/afpo.parquet")
+    parts = [afpo.where(F.pmod(F.xxhash64("POSNR", "extracted_at"), F.lit(4)) == k) for k in range(4)]
+    upsert = ItemUpsert(spark, os.path.join(scratch, "state"))
+    upsert.compact()
+    for k in range(3):
+        upsert.merge(parts[k], k)
+    before = sorted(map(str, upsert.current().collect()))
+    for _ in range(2):
+        upsert.compact()
+        assert sorted(map(str, upsert.current().collect())) == before
+    # A compaction that stopped before its version was listed, made up for this test.
+    parts[0].limit(1).write.parquet(f"{upsert.state_path}_compacted/unfinished")
+    upsert.merge(parts[2], 2)  # the last batch may be replayed
+    upsert.merge(parts[3], 3)
+    assert_same_rows(upsert.current(), duck_connection(smallest), ORDER_ITEMS_UPSERT_SQL)
+    listed = spark.read.parquet(f"{upsert.state_path}_versions").select("upto").distinct().collect()
+    assert [r.upto for r in listed] == [1]
+
+
+def test_compacted_changes_and_orders(spark, smallest, scratch):
+    cdpos = spark.read.parquet(f"{smallest}/cdpos.parquet")
+    counter = ChangeDayCounter(spark, os.path.join(scratch, "changes"))
+    for k in range(3):
+        counter.merge(cdpos.where(F.length("CHANGENR") + k > 0), k)
+    counter.compact()
+    assert_same_rows(counter.counts(), duck_connection(smallest), CHANGE_STREAM_DAILY_COUNTS_SQL)
+
+    landing = os.path.join(scratch, "landing")
+    for i, table in enumerate(ORDER_STREAM_TABLES):
+        land(smallest, table, landing, parts=2, seed=20 + i)
+    sources = {t: os.path.join(landing, t) for t in ORDER_STREAM_TABLES}
+    maintainer = OrderProductMaintainer(spark, os.path.join(scratch, "orders"), n_buckets=2, files_per_bucket=2)
+    maintainer.start(sources, max_files_per_trigger=1).awaitTermination()
+    maintainer.compact()
+    assert_same_rows(maintainer.product(), duck_connection(smallest), PROCESS_ORDER_SQL)
