@@ -1,10 +1,11 @@
 """Removal of passages that repeat within or across documents.
 
 A window of ``WIDTH`` words that occurs anywhere else marks all its words for
-removal.  Repeats are confirmed first, by counts over the whole corpus.  The
-confirmed passages of each portion of documents are then compiled to one
-Aho-Corasick automaton over words, and the documents streamed through it: one
-pass finds every occurrence of every passage.
+removal.  Counts over the whole corpus confirm which windows recur.  Documents
+are dealt to portions, and every portion keeps one place of each recurring
+window it holds.  The words there make the phrases of the portion's own
+Aho-Corasick automaton, which finds all other places when the portion's
+documents are streamed through it.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erpmeld.llm.anchors import mixed, run_hashes, window_anchors
@@ -24,8 +25,12 @@ from erpmeld.llm.storage import stored
 
 #: Words in a window, and words in the grams that anchor it.
 WIDTH, GRAM = 35, 4
-#: Documents share an automaton until they hold so many words together.
-PORTION = 500_000
+#: Words in a phrase of an automaton: laid end to end, one lies whole in every window.
+PHRASE = (WIDTH + 1) // 2
+#: Words of the documents that share an automaton, on average.
+PORTION = 250_000
+#: An anchor with more than this fraction of all places is looked up by broadcast; fewer than 1 / HOT can be.
+HOT = 0.001
 
 
 def word_codes(words: list[bytes]) -> np.ndarray:
@@ -45,77 +50,109 @@ def word_codes(words: list[bytes]) -> np.ndarray:
     return codes
 
 
-def repeated_anchors(texts: DataFrame) -> DataFrame:
-    """``doc_id`` and the ``anchors`` of its windows that occur at two places or more."""
+def repeated_anchors(places: DataFrame) -> DataFrame:
+    """``key`` and the ``anchors`` of its windows that occur at two places or more.
+
+    Frequent anchors are looked up where their places lie, so that none gathers in one task.
+    """
+    places = places.select("key", F.explode("anchors").alias("anchor"))
+    often = stored(places.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "anchor-counts")
+    total = often.agg(F.sum("n")).first()[0] or 0
+    hot = F.broadcast(often.where(F.col("n") > HOT * total).select("anchor"))
+    found = places.join(hot, "anchor", "left_semi").unionByName(places.join(hot, "anchor", "left_anti").join(often.select("anchor"), "anchor"))
+    return found.groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
+
+
+def _lists(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:
+    offsets = np.concatenate([[0], np.cumsum([len(v) for v in values])]).astype(np.int32)
+    flat = np.concatenate(values) if values else np.empty(0, np.int64)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, kind))
+
+
+def anchor_places(texts: DataFrame) -> DataFrame:
+    """``key``, ``n_words`` and the ``anchors`` of a text's windows, one for each place."""
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
+            found, sizes = [], []
             for text in batch.column(1).cast(pa.binary()):
                 words = (text.as_py() or b"").split()
                 grams = run_hashes(word_codes(words), GRAM) if len(words) >= WIDTH else np.empty(0, np.uint64)
                 found.append(grams[np.isin(grams, np.unique(window_anchors(grams, WIDTH - GRAM + 1)))].view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(found, pa.int64())], ["doc_id", "anchors"])
+                sizes.append(len(words))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), _lists(found, pa.int64())], ["key", "n_words", "anchors"])
 
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    places = stored(texts.mapInArrow(tasks, f"doc_id {kind}, anchors array<long>"), "anchors")
-    places = places.select("doc_id", F.explode("anchors").alias("anchor"))
-    often = places.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    return places.join(often, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    return texts.mapInArrow(tasks, "key long, n_words long, anchors array<long>")
 
 
-def _lists(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum([len(v) for v in values])]).astype(np.int32)
-    flat = np.concatenate(values) if values else np.empty(0, np.int64)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, kind))
-
+def repeated_windows(texts: DataFrame, anchors: DataFrame, portion: Column) -> DataFrame:
+    """``portion``, ``key`` and ``starts``: one place in each portion of every window that recurs in the corpus.
 
-def repeated_windows(texts: DataFrame) -> DataFrame:
-    """``doc_id`` and the ``starts`` (word numbers) of its windows whose words also start elsewhere."""
+    Windows are equal if two hashes of them are, 96 bits together.
+    """
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            starts, hashes = [], []
-            for text, anchors in zip(batch.column(1).cast(pa.binary()), batch.column(2), strict=True):
+            starts, hashes, checks = [], [], []
+            for text, known in zip(batch.column(1).cast(pa.binary()), batch.column(2), strict=True):
                 codes = word_codes(text.as_py().split())
                 lowest = window_anchors(run_hashes(codes, GRAM), WIDTH - GRAM + 1)
-                at = np.flatnonzero(np.isin(lowest, anchors.values.to_numpy().view(np.uint64)))
+                at = np.flatnonzero(np.isin(lowest, known.values.to_numpy().view(np.uint64)))
+                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes)])
                 starts.append(at)
                 hashes.append(run_hashes(codes, WIDTH)[at].view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(starts, pa.int32()), _lists(hashes, pa.int64())], ["doc_id", "starts", "hashes"])
-
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    near = texts.join(repeated_anchors(texts).withColumnRenamed("doc_id", "of"), F.col("doc_id") == F.col("of")).select("doc_id", "text", "anchors")
-    windows = stored(near.mapInArrow(tasks, f"doc_id {kind}, starts array<int>, hashes array<long>"), "windows")
-    windows = windows.select("doc_id", F.explode(F.arrays_zip("starts", "hashes")).alias("w")).select("doc_id", "w.starts", "w.hashes")
-    often = windows.groupBy("hashes").agg(F.count("*").alias("n")).where("n > 1").select("hashes")
-    return windows.join(often, "hashes").groupBy("doc_id").agg(F.collect_set("starts").alias("starts"))
-
-
-def covering(starts: np.ndarray) -> Iterator[int]:
-    """Few of the sorted window starts whose windows cover the same words as all."""
+                checks.append(((sums[at + WIDTH] - sums[at]) >> np.uint64(33)).astype(np.int64))
+            lists = [_lists(starts, pa.int32()), _lists(hashes, pa.int64()), _lists(checks, pa.int32())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *lists], ["key", "start", "hash", "check"])
+
+    near = texts.join(anchors, "key").select("key", "text", "anchors")
+    windows = stored(near.mapInArrow(tasks, "key long, start array<int>, hash array<long>, check array<int>"), "windows")
+    windows = windows.select("key", F.explode(F.arrays_zip("start", "hash", "check")).alias("w")).select(portion.alias("portion"), "key", "w.*")
+    # However often a window occurs, one row a portion is left of it before its places meet.
+    places = windows.groupBy("portion", "hash", "check").agg(F.count("*").alias("n"), F.min(F.struct("key", "start")).alias("place"))
+    places = stored(places, "window-places")
+    often = places.groupBy("hash", "check").agg(F.sum("n").alias("n")).where("n > 1").select("hash", "check")
+    return places.join(often, ["hash", "check"]).groupBy("portion", "place.key").agg(F.collect_list("place.start").alias("starts"))
+
+
+def phrase_starts(starts: np.ndarray) -> Iterator[int]:
+    """Where to cut phrases so that each window at the sorted ``starts`` holds a whole one."""
     edges = np.flatnonzero(np.diff(starts) > 1)
     for first, last in zip(starts[np.r_[0, edges + 1]], starts[np.r_[edges, len(starts) - 1]], strict=True):
-        yield from range(int(first), int(last), WIDTH)
-        yield int(last)
+        yield from range(int(first), int(last) + PHRASE, PHRASE)
 
 
 def covered_words(documents: list[tuple[list[bytes], np.ndarray]]) -> list[np.ndarray]:
-    """For each document's words: whether a confirmed passage of any of these documents covers them."""
+    """For each document's words: whether a recurring window covers them.
+
+    With its words, a document brings the starts of the recurring windows that
+    it stands for.  The automaton finds their phrases in all documents; a window
+    around a phrase counts if it equals one of the given ones.
+    """
     ids: dict[bytes, int] = {}
     coded = [tuple([ids.setdefault(w, len(ids) + 1) for w in words]) for words, _ in documents]
-    passages = {c[s : s + WIDTH] for c, (_, starts) in zip(coded, documents, strict=True) if len(starts) for s in covering(np.sort(starts))}
-    edges = [np.zeros(len(c) + 1, np.int64) for c in coded]
-    if passages:
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
-        for passage in passages:
-            automaton.add_word(passage)
-        automaton.make_automaton()
-        for c, edge in zip(coded, edges, strict=True):
-            ends = np.array([end for end, _ in automaton.iter(c)] if len(c) >= WIDTH else [], np.int64)
-            edge[ends - WIDTH + 1] += 1
-            edge[ends + 1] -= 1
-    return [np.cumsum(e[:-1]) > 0 for e in edges]
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
+    given = [np.empty(0, np.uint64)]
+    for code, (_, starts) in zip(coded, documents, strict=True):
+        if len(starts):
+            given.append(run_hashes(np.array(code, np.uint64), WIDTH)[starts])
+            for s in phrase_starts(np.sort(starts)):
+                automaton.add_word(code[s : s + PHRASE])
+    if len(automaton) == 0:
+        return [np.zeros(len(c), bool) for c in coded]
+    automaton.make_automaton()
+    recurring, out = np.unique(np.concatenate(given)), []
+    for code in coded:
+        ends = np.array([end for end, _ in automaton.iter(code)] if len(code) >= WIDTH else [], np.int64)
+        edge = np.zeros(len(code) + 1, np.int64)
+        if len(ends):
+            around = np.unique((ends + 1)[:, None] - np.arange(PHRASE, WIDTH + 1))
+            around = around[(around >= 0) & (around <= len(code) - WIDTH)]
+            around = around[np.isin(run_hashes(np.array(code, np.uint64), WIDTH)[around], recurring)]
+            edge[around] += 1
+            edge[around + WIDTH] -= 1
+        out.append(np.cumsum(edge[:-1]) > 0)
+    return out
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -126,35 +163,32 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     input, so no occurrence is spared.  ``text`` is as it was if nothing was
     removed, else the kept words joined by single spaces; ``kept_sha256`` is the
     checksum of the joined words in either case.  Null and empty texts have no
-    words; rows with one id count as separate texts.
+    words; every row is a text of its own, also where ids repeat or are null.
     """
-    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    found = stored(repeated_windows(texts), "repeated-windows").withColumnRenamed("doc_id", "of")
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text_column))
-    joined = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"), row.alias("row"))
-    joined = joined.join(found, F.col("doc_id") == F.col("of"), "left").select("doc_id", "row", "text", "starts")
-
-    def cut(portion: list[tuple[list[bytes], np.ndarray]]) -> Iterator[tuple[bytes | None, int, int, str]]:
-        for (words, _), gone in zip(portion, covered_words(portion), strict=True):
-            removed = int(gone.sum())
-            kept = b" ".join([w for w, g in zip(words, gone.tolist(), strict=True) if not g] if removed else words)
-            yield kept if removed else None, len(words), removed, sha256(kept).hexdigest()
-
-    def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, portion, held = [], [], 0
-            for text, starts in zip(batch.column(2).cast(pa.binary()), batch.column(3), strict=True):
-                words = (text.as_py() or b"").split()
-                portion.append((words, starts.values.to_numpy() if starts.is_valid else np.empty(0, np.int64)))
-                held += len(words)
-                if held >= PORTION:
-                    rows += cut(portion)
-                    portion, held = [], 0
-            rows += cut(portion)
-            changed, *counts = zip(*rows, strict=True) if rows else [()] * 4
-            text = pc.coalesce(pa.array(changed, pa.binary()).cast(pa.string()), batch.column(2))
-            counts = [pa.array(c, k) for c, k in zip(counts, (pa.int64(), pa.int64(), pa.string()), strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], text, *counts], ["doc_id", "row", "text", "n_words", "n_removed", "kept_sha256"])
-
-    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in joined.schema.fields[:2])
-    return joined.mapInArrow(tasks, f"{kinds}, text string, n_words long, n_removed long, kept_sha256 string")
+    numbered = docs.select(F.monotonically_increasing_id().alias("key"), F.col(id_column).alias("doc_id"), row.alias("row"), F.col(text_column).alias("text"))
+    numbered = stored(numbered, "numbered-texts")
+    texts = numbered.select("key", "text")
+    places = stored(anchor_places(texts), "anchors")
+    portions = (places.agg(F.sum("n_words")).first()[0] or 0) // PORTION + 1
+    portion = F.pmod(F.xxhash64("key"), F.lit(portions))
+    found = repeated_windows(texts, repeated_anchors(places), portion)
+
+    def cut(documents: pa.Table, windows: pa.Table) -> pa.Table:
+        starts = {k.as_py(): s.values.to_numpy() for k, s in zip(windows["key"], windows["starts"], strict=True)}
+        words = [(t.as_py() or b"").split() for t in documents["text"].cast(pa.binary())]
+        none = np.empty(0, np.int64)
+        covered = covered_words([(w, starts.get(k, none)) for w, k in zip(words, documents["key"].to_pylist(), strict=True)])
+        changed, removed, sums = [], [], []
+        for w, gone in zip(words, covered, strict=True):
+            removed.append(int(gone.sum()))
+            kept = b" ".join([x for x, g in zip(w, gone.tolist(), strict=True) if not g] if removed[-1] else w)
+            changed.append(kept if removed[-1] else None)
+            sums.append(sha256(kept).hexdigest())
+        text = pc.coalesce(pa.chunked_array([pa.array(changed, pa.binary()).cast(pa.string())]), documents["text"])
+        counts = [pa.array([len(w) for w in words], pa.int64()), pa.array(removed, pa.int64()), pa.array(sums, pa.string())]
+        return pa.table([documents["doc_id"], documents["row"], text, *counts], ["doc_id", "row", "text", "n_words", "n_removed", "kept_sha256"])
+
+    kinds = ", ".join(f"{c} {numbered.schema[c].dataType.simpleString()}" for c in ("doc_id", "row"))
+    together = numbered.withColumn("portion", portion).groupBy("portion").cogroup(found.groupBy("portion"))
+    return together.applyInArrow(cut, f"{kinds}, text string, n_words long, n_removed long, kept_sha256 string")

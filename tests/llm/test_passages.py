@@ -7,9 +7,11 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pytest
 
 from erpmeld.llm.anchors import run_hashes, window_anchors
-from erpmeld.llm.passages import WIDTH, remove_repeats, word_codes
+from erpmeld.llm import passages
+from erpmeld.llm.passages import WIDTH, covered_words, remove_repeats, word_codes
 
 
 def expected(texts: list[str | None]) -> list[tuple[int, int, str]]:
@@ -38,7 +40,9 @@ def sample() -> list[str | None]:
     return texts + texts[20:25]
 
 
-def test_removed_words_match_a_direct_search(spark):
+@pytest.mark.parametrize("portion", [400, 250_000])
+def test_removed_words_match_a_direct_search(spark, monkeypatch, portion):
+    monkeypatch.setattr(passages, "PORTION", portion)
     texts = sample()
     docs = spark.createDataFrame([(i, t, 1, "x") for i, t in enumerate(texts)], "doc_id long, text string, n_words int, of string")
     got = {r.doc_id: r for r in remove_repeats(docs).collect()}
@@ -55,6 +59,22 @@ def test_repeated_rows_and_empty_table(spark):
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_different_texts_with_one_id_are_judged_apart(spark):
+    passage = " ".join(f"w{k}" for k in range(40))
+    other = " ".join(f"x{k}" for k in range(60))
+    docs = spark.createDataFrame([(1, passage), (1, other), (1, "short"), (None, passage), (None, None)], "doc_id long, text string")
+    got = sorted((r.n_words, r.n_removed) for r in remove_repeats(docs).collect())
+    assert got == [(0, 0), (1, 0), (40, 40), (40, 40), (60, 0)]
+
+
+def test_one_given_place_finds_all_others():
+    passage = [b"p%d" % k for k in range(80)]
+    part = [b"a", *passage[10:50], b"b"]
+    cut = [b"c", *passage[:34]]
+    covered = covered_words([(passage, np.arange(46)), (part, np.empty(0, np.int64)), (cut, np.empty(0, np.int64))])
+    assert [int(c.sum()) for c in covered] == [80, 40, 0]
+
+
 def test_passage_of_two_documents_with_words_of_different_length(spark):
     passage = " ".join(f"w{k}" for k in range(40))
     docs = spark.createDataFrame([(1, f"{passage} short"), (2, f"{'x' * 20} {passage}"), (3, f"{'y' * 70} {'z' * 50}")], "doc_id long, text string")
