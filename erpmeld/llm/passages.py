@@ -86,33 +86,33 @@ def anchor_places(texts: DataFrame) -> DataFrame:
 
 
 def repeated_windows(texts: DataFrame, anchors: DataFrame, portion: Column) -> DataFrame:
-    """``portion``, ``key`` and ``starts``: one place in each portion of every window that recurs in the corpus.
+    """``key`` and ``starts``: one place in each portion of every window that recurs in the corpus.
 
-    Windows are equal if two hashes of them are, 96 bits together.
+    Windows are equal if their 64-bit hashes are.
     """
 
-    def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            starts, hashes, checks = [], [], []
-            for text, known in zip(batch.column(1).cast(pa.binary()), batch.column(2), strict=True):
+    def places(documents: pa.Table, known: pa.Table) -> pa.Table:
+        marked = {k.as_py(): a.values.to_numpy().view(np.uint64) for k, a in zip(known["key"], known["anchors"], strict=True)}
+        keys, starts, hashes = [np.empty(0, np.int64)], [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+        for key, text in zip(documents["key"].to_pylist(), documents["text"].cast(pa.binary()), strict=True):
+            if key in marked:
                 codes = word_codes(text.as_py().split())
                 lowest = window_anchors(run_hashes(codes, GRAM), WIDTH - GRAM + 1)
-                at = np.flatnonzero(np.isin(lowest, known.values.to_numpy().view(np.uint64)))
-                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes)])
-                starts.append(at)
+                at = np.flatnonzero(np.isin(lowest, marked[key]))
+                keys.append(np.full(len(at), key))
+                starts.append(at.astype(np.int32))
                 hashes.append(run_hashes(codes, WIDTH)[at].view(np.int64))
-                checks.append(((sums[at + WIDTH] - sums[at]) >> np.uint64(33)).astype(np.int64))
-            lists = [_lists(starts, pa.int32()), _lists(hashes, pa.int64()), _lists(checks, pa.int32())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *lists], ["key", "start", "hash", "check"])
+        found = np.concatenate(hashes)
+        _, first, count = np.unique(found, return_index=True, return_counts=True)
+        order = np.argsort(first)
+        first = first[order]
+        return pa.table({"key": np.concatenate(keys)[first], "start": np.concatenate(starts)[first], "hash": found[first], "n": count[order]})
 
-    near = texts.join(anchors, "key").select("key", "text", "anchors")
-    windows = stored(near.mapInArrow(tasks, "key long, start array<int>, hash array<long>, check array<int>"), "windows")
-    windows = windows.select("key", F.explode(F.arrays_zip("start", "hash", "check")).alias("w")).select(portion.alias("portion"), "key", "w.*")
-    # However often a window occurs, one row a portion is left of it before its places meet.
-    places = windows.groupBy("portion", "hash", "check").agg(F.count("*").alias("n"), F.min(F.struct("key", "start")).alias("place"))
-    places = stored(places, "window-places")
-    often = places.groupBy("hash", "check").agg(F.sum("n").alias("n")).where("n > 1").select("hash", "check")
-    return places.join(often, ["hash", "check"]).groupBy("portion", "place.key").agg(F.collect_list("place.start").alias("starts"))
+    # However often a window occurs, each portion passes on one row of it.
+    together = texts.groupBy(portion.alias("portion")).cogroup(anchors.groupBy(portion.alias("portion")))
+    windows = stored(together.applyInArrow(places, "key long, start int, hash long, n long"), "windows")
+    often = windows.groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1").select("hash")
+    return windows.join(often, "hash").groupBy("key").agg(F.collect_list("start").alias("starts"))
 
 
 def phrase_starts(starts: np.ndarray) -> Iterator[int]:
@@ -146,9 +146,12 @@ def covered_words(documents: list[tuple[list[bytes], np.ndarray]]) -> list[np.nd
         ends = np.array([end for end, _ in automaton.iter(code)] if len(code) >= WIDTH else [], np.int64)
         edge = np.zeros(len(code) + 1, np.int64)
         if len(ends):
-            around = np.unique((ends + 1)[:, None] - np.arange(PHRASE, WIDTH + 1))
-            around = around[(around >= 0) & (around <= len(code) - WIDTH)]
-            around = around[np.isin(run_hashes(np.array(code, np.uint64), WIDTH)[around], recurring)]
+            near = np.zeros(len(code) + 2, np.int64)
+            np.add.at(near, np.maximum(ends + 1 - WIDTH, 0), 1)
+            np.add.at(near, ends + 2 - PHRASE, -1)
+            around = np.flatnonzero(np.cumsum(near)[: len(code) - WIDTH + 1])
+            hashes = run_hashes(np.array(code, np.uint64), WIDTH)[around]
+            around = around[recurring[np.minimum(np.searchsorted(recurring, hashes), len(recurring) - 1)] == hashes]
             edge[around] += 1
             edge[around + WIDTH] -= 1
         out.append(np.cumsum(edge[:-1]) > 0)
@@ -190,5 +193,5 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         return pa.table([documents["doc_id"], documents["row"], text, *counts], ["doc_id", "row", "text", "n_words", "n_removed", "kept_sha256"])
 
     kinds = ", ".join(f"{c} {numbered.schema[c].dataType.simpleString()}" for c in ("doc_id", "row"))
-    together = numbered.withColumn("portion", portion).groupBy("portion").cogroup(found.groupBy("portion"))
+    together = numbered.groupBy(portion.alias("portion")).cogroup(found.groupBy(portion.alias("portion")))
     return together.applyInArrow(cut, f"{kinds}, text string, n_words long, n_removed long, kept_sha256 string")
