@@ -36,6 +36,12 @@ def production_value_by_company(spark: SparkSession, root: str) -> DataFrame:
     return plan.production_value(read_extract(spark, root, "afpo"), materials)
 
 
+def material_abc_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Materials of each company code classed by their share of production value, to decide which ones to watch."""
+    materials = build_local_material(load_extracts(spark, root, MATERIAL_TABLES))
+    return plan.abc_classes(read_extract(spark, root, "afpo"), materials)
+
+
 WORK_IN_PROCESS_BY_DAY_SQL = f"""
 WITH i AS ({ORDER_ITEMS_SQL}),
 h AS (SELECT SOURCE_SYSTEM_ERP, AUFNR, {text_date('GSTRI')} AS s, {text_date('GLTRI')} AS f FROM afko),
@@ -90,14 +96,27 @@ def _number(column: str) -> str:
     return f"CASE WHEN CAST({column} AS VARCHAR) NOT IN ('nan', '-nan') THEN {column} END"
 
 
-PRODUCTION_VALUE_BY_COMPANY_SQL = f"""
+_VALUED_ITEMS = f"""
 WITH i AS (SELECT * FROM ({ORDER_ITEMS_UPSERT_SQL}) WHERE LTRMI IS NOT NULL),
 m AS ({LOCAL_MATERIAL_SQL}),
-v AS (SELECT i.SOURCE_SYSTEM_ERP, m.BUKRS, m.WAERS, CAST(date_trunc('month', i.LTRMI) AS DATE) AS month,
+v AS (SELECT i.SOURCE_SYSTEM_ERP, m.BUKRS, m.WAERS, i.MATNR, CAST(date_trunc('month', i.LTRMI) AS DATE) AS month,
              CASE WHEN {_number('m.PEINH')} > 0 AND m.WAERS IS NOT NULL AND upper(i.MEINS) = upper(m.MEINS)
                   THEN {_number('i.WEMNG')} * (CASE m.VPRSV WHEN 'S' THEN {_number('m.STPRS')} WHEN 'V' THEN {_number('m.VERPR')} END
                                                   / m.PEINH) END AS worth
-      FROM i LEFT JOIN m ON m.SOURCE_SYSTEM_ERP = i.SOURCE_SYSTEM_ERP AND m.MATNR = i.MATNR AND m.WERKS = i.DWERK)
+      FROM i LEFT JOIN m ON m.SOURCE_SYSTEM_ERP = i.SOURCE_SYSTEM_ERP AND m.MATNR = i.MATNR AND m.WERKS = i.DWERK)"""
+
+PRODUCTION_VALUE_BY_COMPANY_SQL = f"""{_VALUED_ITEMS}
 SELECT SOURCE_SYSTEM_ERP, BUKRS, WAERS, month, count(*) AS n_items, count(worth) AS n_valued, sum(worth) AS production_value
 FROM v GROUP BY 1, 2, 3, 4
 """
+
+MATERIAL_ABC_CLASSES_SQL = f"""{_VALUED_ITEMS},
+w AS (SELECT SOURCE_SYSTEM_ERP, BUKRS, WAERS, MATNR, sum(worth) AS production_value FROM v WHERE worth IS NOT NULL GROUP BY 1, 2, 3, 4),
+c AS (SELECT *, sum(greatest(production_value, 0)) OVER (PARTITION BY SOURCE_SYSTEM_ERP, BUKRS, WAERS) AS total,
+             coalesce(sum(greatest(production_value, 0)) OVER (PARTITION BY SOURCE_SYSTEM_ERP, BUKRS, WAERS ORDER BY production_value DESC
+                      RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP), 0) AS higher FROM w)
+SELECT SOURCE_SYSTEM_ERP, BUKRS, WAERS, MATNR, production_value,
+       CASE WHEN production_value > 0 THEN production_value / total ELSE 0.0::DOUBLE END AS share,
+       CASE WHEN production_value > 0 AND higher < 0.8 * total THEN 'A' WHEN production_value > 0 AND higher < 0.95 * total THEN 'B' ELSE 'C' END AS abc_class
+FROM c
+"""

@@ -173,3 +173,32 @@ def production_value(afpo: DataFrame, local_material: DataFrame) -> DataFrame:
     return priced_quantities(afpo, local_material).groupBy(SYSTEM, "BUKRS", "WAERS", "month").agg(
         F.sum("n_items").alias("n_items"), F.sum("n_valued").alias("n_valued"), F.sum("value").alias("production_value")
     )
+
+
+def abc_classes(afpo: DataFrame, local_material: DataFrame) -> DataFrame:
+    """Materials of each company code and currency with their share of production value and class.
+
+    Class A are the materials before which, from the highest value down, less than
+    80 % of the company's value lies, B those before which less than 95 % lies, C the
+    rest and all without a value above 0.  Equal values share a class.  Running totals
+    are taken within narrow bands of value and then over the bands, so that no task
+    gets all materials of a company.
+    """
+    company, value = [SYSTEM, "BUKRS", "WAERS"], F.col("production_value")
+    worth = priced_quantities(afpo, local_material).where("n_valued > 0").groupBy(*company, "MATNR").agg(F.sum("value").alias("production_value"))
+    worth = worth.withColumn("band", F.when(value > 0, F.floor(F.log2(value) * 8)))
+    all_bands = Window.partitionBy(*company)
+    higher_bands = all_bands.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    bands = worth.where("band IS NOT NULL").groupBy(*company, "band").agg(F.sum("production_value").alias("held"))
+    bands = bands.select(*company, "band", F.sum("held").over(all_bands).alias("total"), F.coalesce(F.sum("held").over(higher_bands), F.lit(0.0)).alias("above"))
+    in_band = Window.partitionBy(*company, "band").orderBy(F.desc("production_value"))
+    before = F.coalesce(F.sum("production_value").over(in_band.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    ranked = worth.where("band IS NOT NULL").withColumn("before", before)
+    ranked = ranked.withColumn("before", F.min("before").over(in_band.rangeBetween(Window.currentRow, Window.currentRow)))
+    higher = F.col("above") + F.col("before")
+    ranked = ranked.join(bands, [*company, "band"]).select(
+        *company, "MATNR", "production_value", (value / F.col("total")).alias("share"),
+        F.when(higher < 0.8 * F.col("total"), "A").when(higher < 0.95 * F.col("total"), "B").otherwise("C").alias("abc_class"),
+    )
+    worthless = worth.where("band IS NULL").select(*company, "MATNR", "production_value", F.lit(0.0).alias("share"), F.lit("C").alias("abc_class"))
+    return ranked.unionByName(worthless)

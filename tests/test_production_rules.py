@@ -86,6 +86,20 @@ def test_value_needs_price_unit_and_currency(spark):
     assert got == {("C", "EUR"): (month, 6, 2, 16.0), ("C", None): (month, 1, 0, None), (None, None): (month, 1, 0, None)}
 
 
+def test_equal_values_share_a_class(spark):
+    product = "SOURCE_SYSTEM_ERP string, MATNR string, WERKS string, BUKRS string, WAERS string, MEINS string, VPRSV string, STPRS double, VERPR double, PEINH double"
+    worth = {"a": 50.0, "b": 29.0, "c": 8.0, "d": 8.0, "e": 4.0, "f": 1.0, "g": 0.0, "h": -3.0}
+    materials = spark.createDataFrame([("A", m, "W", "C", "EUR", "KG", "S", abs(v), None, 1.0) for m, v in worth.items()], product)
+    at = dt.datetime(2024, 3, 1, tzinfo=UTC)
+    afpo = [
+        {**A, "AUFNR": "1", "POSNR": m, "MATNR": m, "DWERK": "W", "MEINS": "KG", "WEMNG": -1.0 if v < 0 else 1.0, "LTRMI": "2024-02-03", "extracted_at": at}
+        for m, v in worth.items()
+    ]
+    got = {r.MATNR: (r.production_value, r.share, r.abc_class) for r in production.abc_classes(extract(spark, "afpo", afpo), materials).collect()}
+    classes = {"a": "A", "b": "A", "c": "A", "d": "A", "e": "C", "f": "C", "g": "C", "h": "C"}
+    assert got == {m: (v, max(v, 0.0) / 100, classes[m]) for m, v in worth.items()}
+
+
 def test_master_takes_the_first_system_and_names_conflicts(spark):
     def row(system, number, weight, unit="KG", **more):
         return {"SOURCE_SYSTEM_ERP": system, "MANDT": "1", "MATNR": "m", "ZZMDGM": number, "NTGEW": weight, "GEWEI": unit, **more}
