@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from erpmeld.llm.anchors import mixed, run_hashes, window_anchors
 from erpmeld.llm.storage import stored
 
-#: Words in a window, and words in the grams that anchor it.
-WIDTH, GRAM = 35, 4
+#: Words in a window, and words in the grams that anchor it; shorter grams recur by chance in a large corpus.
+WIDTH, GRAM = 35, 12
 #: Words in a phrase of an automaton: laid end to end, one lies whole in every window.
 PHRASE = (WIDTH + 1) // 2
 #: Words of the documents that share an automaton, on average.
