@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erpmeld.llm.storage import short_lived_shuffles, stored
-from erpmeld.llm.tokens import ID, encoder
+from erpmeld.llm.tokens import ID, encoder, largest_id
 
 #: No code word is longer, so the decoding table has 2 ** 20 entries.
 MAX_LENGTH = 20
@@ -112,77 +112,90 @@ def decode_ids(stream: bytes, checkpoints: np.ndarray, n: int, table: np.ndarray
     return out.T.reshape(-1)[:n].astype(ID)
 
 
-def tokenized_blocks(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """Runs of whole documents in the order of ``docs``: ``part, row, doc_ids, n_tokens, ids``."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
+def tokenized(docs: DataFrame, tokenizer: str, end_id: int, width: np.dtype) -> DataFrame:
+    """``doc_id`` and ``ids`` of every document, ``width`` bytes an id, the end id included."""
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer).encode, np.array([end_id], ID).tobytes()
+        for batch in batches:
+            ids = [np.frombuffer(encode([text.as_py()])[0] + end, ID).astype(width).tobytes() for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+
+    return docs.mapInArrow(tasks, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary")
+
+
+def id_counts(ids: DataFrame, width: np.dtype) -> np.ndarray:
+    """How often every id occurs in the one column of ``ids``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), width))
+            total = np.pad(total, (0, max(0, len(found) - len(total))))
+            total[: len(found)] += found
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
+
+    # One row per id of the vocabulary at most, so the counts fit the driver.
+    totals = ids.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
+    counts = np.zeros(max((r.id for r in totals), default=0) + 1, np.int64)
+    for r in totals:
+        counts[r.id] = r.n
+    return counts
+
+
+def coded_blocks(docs: DataFrame, lengths: np.ndarray, width: np.dtype) -> DataFrame:
+    """Runs of whole documents in the order of ``docs``, as rows of ``blocks``."""
+    _, words = code_words(lengths)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, row, names, parts, held = TaskContext.get().partitionId(), 0, [], [], 0
 
         def block(type_: pa.DataType) -> pa.RecordBatch:
-            counts = [len(p) // ID.itemsize for p in parts]
-            values = [([part], pa.int32()), ([row], pa.int64()), ([names], pa.list_(type_)), ([counts], pa.list_(pa.int64())), ([b"".join(parts)], pa.binary())]
-            return pa.RecordBatch.from_arrays([pa.array(*v) for v in values], ["part", "row", "doc_ids", "n_tokens", "ids"])
+            bits, checkpoints = encode_ids(np.frombuffer(b"".join(parts), width), lengths, words)
+            columns = {
+                "part": pa.array([part], pa.int32()),
+                "row": pa.array([row], pa.int64()),
+                "doc_ids": pa.array([names], pa.list_(type_)),
+                "n_tokens": pa.array([[len(p) // width.itemsize for p in parts]], pa.list_(pa.int64())),
+                "bits": pa.array([bits], pa.binary()),
+                "checkpoints": pa.array([checkpoints.tolist()], pa.list_(pa.int64())),
+            }
+            return pa.RecordBatch.from_pydict(columns)
 
         for batch in batches:
             type_ = batch.schema.field(0).type
-            for name, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for name, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 names.append(name)
-                parts.append(encode([text.as_py()])[0] + end)
-                held += len(parts[-1]) // ID.itemsize
+                parts.append(ids)
+                held += len(ids) // width.itemsize
                 if held >= ROW:
                     yield block(type_)
                     row, names, parts, held = row + 1, [], [], 0
         if parts:
             yield block(type_)
 
-    return docs.mapInArrow(tasks, f"part int, row long, doc_ids array<{kind}>, n_tokens array<long>, ids binary")
+    return docs.mapInArrow(tasks, f"part int, row long, doc_ids array<{kind}>, n_tokens array<long>, bits binary, checkpoints array<long>")
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, id_column: str = "doc_id", text_column: str = "text") -> None:
     """Write the ids of all documents, each followed by ``end_id``, to the new folder ``path``.
 
     A null text counts as empty.  Null ids come first; rows with equal ids stay
-    separate documents side by side.
+    separate documents side by side.  Texts are tokenized where they are read;
+    only their ids are put in order, two bytes each where the vocabulary allows.
     """
     chosen = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    ordered = chosen.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    blocks = stored(tokenized_blocks(ordered, tokenizer, end_id), "token-blocks")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
-        for batch in batches:
-            for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), ID))
-                total = np.pad(total, (0, max(0, len(found) - len(total))))
-                total[: len(found)] += found
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
-
-    # One row per id of the vocabulary at most, so the counts fit the driver.
-    totals = blocks.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
-    counts = np.zeros(max((r.id for r in totals), default=0) + 1, np.int64)
-    for r in totals:
-        counts[r.id] = r.n
-    lengths = code_lengths(counts)
-    _, words = code_words(lengths)
-
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(4)
-            for k in range(batch.num_rows):
-                bits, checkpoints = encode_ids(np.frombuffer(ids[k].as_buffer(), ID), lengths, words)
-                columns = [*(batch.column(c).slice(k, 1) for c in range(4)), pa.array([bits], pa.binary()), pa.array([checkpoints.tolist()], pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:4], "bits", "checkpoints"])
-
+    width = np.dtype("<u2") if max(largest_id(tokenizer), end_id) < 1 << 16 else ID
+    ids = stored(tokenized(chosen, tokenizer, end_id, width), "token-ids")
+    lengths = code_lengths(id_counts(ids.select("ids"), width))
     spark = docs.sparkSession
-    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in blocks.schema.fields[:4])
     with short_lived_shuffles(spark):
         rows = [(int(i), int(lengths[i])) for i in np.flatnonzero(lengths)]
         spark.createDataFrame(rows, "id long, length int").coalesce(1).write.parquet(f"{path}/code")
-        coded = blocks.mapInArrow(code, f"{kept}, bits binary, checkpoints array<long>")
-        coded.write.option("compression", "uncompressed").parquet(f"{path}/blocks")
+        ordered = ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+        coded_blocks(ordered, lengths, width).write.option("compression", "uncompressed").parquet(f"{path}/blocks")
 
 
 def read_token_files(spark: SparkSession, path: str, checksums: bool = False) -> DataFrame:

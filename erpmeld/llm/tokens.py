@@ -33,6 +33,11 @@ def read_tokenizer(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
+def largest_id(definition: str) -> int:
+    """The largest id of a tokenizer's vocabulary."""
+    return max(Tokenizer.from_str(definition).get_vocab().values())
+
+
 def _letters() -> list[str]:
     """The printable letter that stands for each byte: its own, or the next free one from U+0100."""
     own = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
