@@ -175,7 +175,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     places = stored(anchor_places(texts), "anchors")
     portions = (places.agg(F.sum("n_words")).first()[0] or 0) // PORTION + 1
     portion = F.pmod(F.xxhash64("key"), F.lit(portions))
-    found = repeated_windows(texts, repeated_anchors(places), portion)
+    found = stored(repeated_windows(texts, repeated_anchors(places), portion), "repeated-windows")
 
     def cut(documents: pa.Table, windows: pa.Table) -> pa.Table:
         starts = {k.as_py(): s.values.to_numpy() for k, s in zip(windows["key"], windows["starts"], strict=True)}
