@@ -10,8 +10,10 @@ documents are streamed through it.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import compress, count
 
 import ahocorasick
 import numpy as np
@@ -129,8 +131,8 @@ def covered_words(documents: list[tuple[list[bytes], np.ndarray]]) -> list[np.nd
     it stands for.  The automaton finds their phrases in all documents; a window
     around a phrase counts if it equals one of the given ones.
     """
-    ids: dict[bytes, int] = {}
-    coded = [tuple([ids.setdefault(w, len(ids) + 1) for w in words]) for words, _ in documents]
+    ids: dict[bytes, int] = defaultdict(count(1).__next__)
+    coded = [tuple(map(ids.__getitem__, words)) for words, _ in documents]
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
     given = [np.empty(0, np.uint64)]
     for code, (_, starts) in zip(coded, documents, strict=True):
@@ -185,7 +187,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         changed, removed, sums = [], [], []
         for w, gone in zip(words, covered, strict=True):
             removed.append(int(gone.sum()))
-            kept = b" ".join([x for x, g in zip(w, gone.tolist(), strict=True) if not g] if removed[-1] else w)
+            kept = b" ".join(compress(w, (~gone).tolist()) if removed[-1] else w)
             changed.append(kept if removed[-1] else None)
             sums.append(sha256(kept).hexdigest())
         text = pc.coalesce(pa.chunked_array([pa.array(changed, pa.binary()).cast(pa.string())]), documents["text"])
