@@ -1,8 +1,7 @@
 """URL filters by lists that change over time.
 
-A list is a log of dated entries: on some day a host or a URL prefix was put on
-the list with an action, or taken off it.  Entries of one key become intervals
-of validity.  Every capture is then judged by the entries that were valid when
+A list is a log of dated entries: on some day a host was put on the list with an
+action, or taken off it.  Entries of one host become intervals of validity.  Every capture is then judged by the entries that were valid when
 it was fetched, so a filter run today agrees with the lists of that day.
 """
 
@@ -11,15 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Longest host name that DNS allows; longer ones match no entry by host.
-MAX_HOST = 253
+#: Labels of the longest host name that DNS allows, so no listed host has more.
+MAX_LABELS = 127
 
 
 def host(url: Column) -> Column:
     """The host of a URL in lower case, without user, port and final dot; null if there is none."""
     found = F.regexp_extract(F.lower(url), r"^[a-z][a-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:@]+)", 1)
     found = F.regexp_replace(found, r"\.+$", "")
-    return F.when((found != "") & (F.length(found) <= MAX_HOST), found)
+    return F.when(found != "", found)
 
 
 def validity(entries: DataFrame) -> DataFrame:
@@ -42,7 +41,8 @@ def judge(captures: DataFrame, entries: DataFrame, url_column: str = "url", time
 
     Adds ``listed_host`` and ``action``, null where no entry was valid.  The
     entry closest to the capture's own host wins, so a host can be allowed below
-    a blocked domain.  Captures without time or readable host match nothing;
+    a blocked domain.  Hosts longer than DNS allows are judged by the domains above
+    them.  Captures without time or readable host match nothing;
     repeated captures are judged alike.
 
     Each pair of host and time is looked up once.  The join is on the listed
@@ -52,7 +52,8 @@ def judge(captures: DataFrame, entries: DataFrame, url_column: str = "url", time
     seen = captures.select(host(F.col(url_column)).alias("host"), F.col(time_column).alias("at"))
     seen = seen.where("host is not null and at is not null").distinct()
     labels = F.split("host", r"\.")
-    above = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
+    first = F.greatest(F.lit(1), F.size(labels) - MAX_LABELS + 1)
+    above = F.transform(F.sequence(first, F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
     lookups = seen.select("host", "at", F.posexplode(above).alias("distance", "domain"))
     found = lookups.join(
         validity(entries), F.expr("domain = key and at >= valid_from and (valid_to is null or at < valid_to)")

@@ -34,13 +34,16 @@ def test_captures_are_judged_by_the_entries_of_their_day(spark):
     for i in range(400):
         host = rng.choice(hosts)
         rows.append((i, rng.choice(list(forms)).format(host), rng.choice([START + timedelta(days=rng.randrange(35)), None]), host.lower()))
-    odd = [(500, None, START, None), (501, "", START, None), (502, "no url", START, None), (503, "http://" + "a." * 200 + "com/", START, None)]
+    odd = [(500, None, START, None), (501, "", START, None), (502, "no url", START, None)]
+    endless = "a." * 200 + "com"
+    odd += [(503 + k, f"http://{endless}/", START + timedelta(days=k), endless) for k in range(35)]
     rows += odd + rows[:3]
     captures = spark.createDataFrame([(i, u, t, "old") for i, u, t, _ in rows], "page_id long, url string, fetched_at timestamp, action string")
     entries = spark.createDataFrame(log, "key string, action string, listed_at timestamp")
     got = judge(captures, entries).collect()
     want = [(i, *verdict(h, t, log)) for i, _, t, h in rows]
     assert sum(w[2] is not None for w in want) > 100
+    assert any(i >= 503 and action for i, _, action in want)
     assert sorted(((r.page_id, r.listed_host, r.action) for r in got), key=str) == sorted(want, key=str)
     assert judge(captures.limit(0), entries).count() == 0
     assert all(r.action is None for r in judge(captures, entries.limit(0)).collect())
