@@ -8,13 +8,15 @@ still share a prefix.  Equal strings end up side by side, and the smallest id
 among them decides.
 
 An anchor can have more segments than one task should sort, such as a common
-line between ever different neighbours.  The strings of such crowded anchors are
-grouped one by one, which spreads them over all tasks.
+line between ever different neighbours.  Segments of such crowded anchors are cut
+by the place that the anchor has in their strings, and the pieces meet by the
+longer part that all their strings have in common, until none is crowded.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erpmeld.llm.anchors import mixed, window_anchors
-from erpmeld.llm.storage import stored
+from erpmeld.llm.storage import stored, temporary_tables
 
 #: Bytes in a string, and bytes in the grams that anchor it (two times eight).
 WIDTH, GRAM = 50, 16
@@ -35,6 +37,8 @@ SLOT = 32 << 20
 SEGMENTS = 20_000
 #: Distinct segments of one anchor that are still sorted together.
 CROWDED = 5_000
+#: Parts of the anchors whose segments are compared one after the other, so that only one part's shuffles take up disk.
+PARTS = 4
 
 
 class BlindTrie:
@@ -42,24 +46,26 @@ class BlindTrie:
 
     def __init__(self):
         self.root: list | None = None
+        self.members: dict[bytes, list[int]] = {}
 
     def insert(self, text: bytes, member: int) -> None:
         """Leaves are ``[text, members]``, inner nodes ``[depth, {byte: node}]``."""
+        if text in self.members:
+            self.members[text].append(member)
+            return
+        leaf = [text, [member]]
+        self.members[text] = leaf[1]
         if self.root is None:
-            self.root = [text, [member]]
+            self.root = leaf
             return
         node = self.root
         while node[0].__class__ is int:  # walk down blindly: any leaf below shares the true branching depth
             node = node[1].get(text[node[0]]) or next(iter(node[1].values()))
-        if node[0] == text:
-            node[1].append(member)
-            return
         differ = int.from_bytes(node[0], "big") ^ int.from_bytes(text, "big")
         depth = len(text) - (differ.bit_length() + 7) // 8
         other, parent, node = node[0], None, self.root
         while node[0].__class__ is int and node[0] < depth:
             parent, node = node, node[1][text[node[0]]]
-        leaf = [text, [member]]
         if node[0].__class__ is int and node[0] == depth:
             node[1][text[depth]] = leaf
             return
@@ -131,10 +137,15 @@ def earliest(segments: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
     return np.split(out, first[1:])
 
 
+def gram_hashes(text: bytes) -> np.ndarray:
+    """A hash of the ``GRAM`` bytes that start at every place."""
+    eight = eight_bytes(text, "<")
+    return mixed(mixed(eight[:-8]) + eight[8:])
+
+
 def byte_anchors(text: bytes) -> np.ndarray:
     """The anchor of every string of ``WIDTH`` bytes in a text."""
-    eight = eight_bytes(text, "<")
-    return window_anchors(mixed(mixed(eight[:-8]) + eight[8:]), WIDTH - GRAM + 1).view(np.int64)
+    return window_anchors(gram_hashes(text), WIDTH - GRAM + 1).view(np.int64)
 
 
 def _lists(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
@@ -222,7 +233,7 @@ def _runs(table: pa.Table) -> pa.Table:
 
     Equal strings have equal anchors, so a segment alone under its anchor has nothing to be sorted with.
     """
-    anchors, firsts = table["anchor"].to_numpy(), table["first"].to_numpy()
+    anchors, firsts, lasts = (table[c].to_numpy() for c in ("anchor", "first", "last"))
     _, which, size = np.unique(anchors, return_inverse=True, return_counts=True)
     alone = np.flatnonzero(size[which] == 1)
     several = np.flatnonzero(size[which] > 1)
@@ -234,31 +245,88 @@ def _runs(table: pa.Table) -> pa.Table:
         begin.append(edges[:-1])
         end.append(edges[1:])
         low.append(low_of[edges[:-1]])
-    at = pa.array(np.concatenate(rows))
-    columns = [table["anchor"].take(at), table["key"].take(at), *(pa.array(np.concatenate(x), pa.int64()) for x in (begin, end, low))]
+    rows, *runs = (np.concatenate(x) for x in (rows, begin, end, low))
+    known = runs[-1] < lasts[rows]
+    at = pa.array(rows[known])
+    columns = [table["anchor"].take(at), table["key"].take(at), *(pa.array(x[known], pa.int64()) for x in runs)]
     return pa.table(columns, ["anchor", "key", "begin", "end", "low"])
 
 
-def string_owners(distinct: DataFrame) -> DataFrame:
-    """Runs of strings with one earlier owner: ``anchor, key, begin, end, low``.
+def pieces(segment: bytes, gram: int, span: int) -> Iterator[tuple[int, int, bytes]]:
+    """A segment cut into pieces whose strings have ``gram`` at ``span`` neighbouring places: ``begin, anchor, piece``.
+
+    The new anchor stands for all bytes that the strings of a piece have in common,
+    so equal strings still meet.  With a span of one these are the whole string.
+    """
+    begins = np.arange(len(segment) - WIDTH + 1)
+    grams = np.flatnonzero(gram_hashes(segment).view(np.int64) == gram)
+    at = grams[np.searchsorted(grams, begins)]
+    part = (at - begins) // span
+    edges = np.flatnonzero(np.r_[True, (at[1:] != at[:-1]) | (part[1:] != part[:-1]), True])
+    for begin, end in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+        low = int(part[begin]) * span
+        high = min(low + span - 1, WIDTH - GRAM)
+        common = segment[at[begin] - low : at[begin] - high + WIDTH]
+        anchor = blake2b(common, digest_size=8, salt=bytes([low])).digest()
+        yield begin, int.from_bytes(anchor, "little", signed=True), segment[begin : end + WIDTH - 1]
+
+
+def cut(crowded: DataFrame, span: int) -> DataFrame:
+    """The :func:`pieces` of segments, each with the ``anchor`` and ``key`` of its segment."""
 
-    ``distinct`` has every segment once, with the ``first`` document that holds it.
+    def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [
+                (row, *piece)
+                for row, (gram, segment) in enumerate(zip(batch["gram"].to_pylist(), batch["segment"].to_pylist(), strict=True))
+                for piece in pieces(segment, gram, span)
+            ]
+            rows, begin, inner, parts = zip(*found, strict=True) if found else [()] * 4
+            whole = [batch[c].take(pa.array(rows, pa.int64())) for c in kept]
+            columns = [*whole, pa.array(begin, pa.int64()), pa.array(inner, pa.int64()), pa.array(parts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, [*kept, "at", "inner", "segment"])
+
+    kept = ["anchor", "key", "gram", "first", "last"]
+    longs = ", ".join(f"{c} long" for c in (*kept, "at", "inner"))
+    return crowded.select(*kept, "segment").mapInArrow(tasks, f"{longs}, segment binary")
+
+
+def string_owners(distinct: DataFrame, span: int = WIDTH - GRAM + 1) -> DataFrame:
+    """Runs of strings with one earliest owner: ``anchor, key, begin, end, low``.
+
+    ``distinct`` has every segment once, with the ``first`` and ``last`` document that
+    hold it and the ``gram`` that its strings share, which stands at ``span`` places in
+    them.  Runs that no document before the last one owns are left out.
     """
     crowded = stored(distinct.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > CROWDED).select("anchor"), "crowded-anchors")
     turns = max(1, -(-distinct.count() // SEGMENTS))
-    few = distinct.join(crowded, "anchor", "left_anti")
+    few = distinct.join(crowded, "anchor", "left_anti").drop("gram")
     runs = few.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(turns))).applyInArrow(_runs, "anchor long, key long, begin long, end long, low long")
-    if crowded.isEmpty():
+    if span == 1 or crowded.isEmpty():
         return runs
 
-    many = distinct.join(crowded, "anchor", "left_semi").withColumn("windows", (F.octet_length("segment") - WIDTH + 1).cast("long"))
-    whole = many.select("anchor", "key", F.lit(0).cast("long").alias("begin"), F.col("windows").alias("end"), F.col("first").alias("low"))
-    strings = many.withColumn("begin", F.explode(F.sequence(F.lit(0).cast("long"), F.col("windows") - 1)))
-    strings = strings.select("anchor", "key", "first", "begin", F.substring("segment", (F.col("begin") + 1).cast("int"), F.lit(WIDTH)).alias("string"))
-    owners = strings.groupBy("string").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low < high")
-    # Stored, so that the join deals a string of very many segments to several tasks.
-    owned = strings.join(stored(owners.select("string", "low"), "crowded-strings"), "string").where("low < first")
-    return runs.union(whole).union(owned.select("anchor", "key", "begin", (F.col("begin") + 1).alias("end"), "low"))
+    less = -(-span // 4)
+    many = stored(cut(distinct.join(crowded, "anchor", "left_semi"), less), "pieces").withColumn("inner_key", F.xxhash64("segment"))
+    again = many.groupBy("gram", F.col("inner").alias("anchor"), F.col("inner_key").alias("key"), "segment").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    # Stored, so that the join deals a piece of very many segments to several tasks.
+    owned = stored(string_owners(stored(again, "distinct-pieces"), less), "piece-owners").withColumnsRenamed({"anchor": "inner", "key": "inner_key"})
+    found = many.select("anchor", "key", "at", "inner", "inner_key").join(owned, ["inner", "inner_key"])
+    return runs.union(found.select("anchor", "key", F.col("at") + F.col("begin"), F.col("at") + F.col("end"), "low"))
+
+
+def known_spans(cells: DataFrame) -> DataFrame:
+    """``doc_id, a, b``: runs of strings in each document, from start to start, that an earlier one has."""
+    spans = None
+    for part in range(PARTS):
+        some = cells.where(F.pmod(F.xxhash64("anchor"), F.lit(PARTS)) == part)
+        distinct = some.groupBy("anchor", "key", "segment").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        with temporary_tables(cells.sparkSession):
+            owners = stored(string_owners(stored(distinct.withColumn("gram", F.col("anchor")), "distinct-segments")), "string-owners")
+            found = some.select("doc_id", "at", "anchor", "key").join(owners, ["anchor", "key"]).where("low < doc_id")
+            found = found.select("doc_id", (F.col("at") + F.col("begin")).alias("a"), (F.col("at") + F.col("end")).alias("b"))
+            found = stored(found, "known-runs", keep=True)
+        spans = found if spans is None else spans.union(found)
+    return spans
 
 
 def remove_known_strings(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -270,10 +338,10 @@ def remove_known_strings(docs: DataFrame, id_column: str = "doc_id", text_column
     are left whole.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    cells = stored(segments(texts.where("doc_id is not null")), "segments").withColumn("key", F.xxhash64("segment"))
-    distinct = stored(cells.groupBy("anchor", "key", "segment").agg(F.min("doc_id").alias("first")), "distinct-segments")
-    found = cells.select("doc_id", "at", "anchor", "key").join(stored(string_owners(distinct), "string-owners"), ["anchor", "key"]).where("low < doc_id")
-    spans = found.groupBy("doc_id").agg(F.collect_list(F.struct((F.col("at") + F.col("begin")).alias("a"), (F.col("at") + F.col("end")).alias("b"))).alias("spans"))
+    with temporary_tables(docs.sparkSession):
+        cells = stored(segments(texts.where("doc_id is not null")), "segments").withColumn("key", F.xxhash64("segment"))
+        spans = known_spans(cells).groupBy("doc_id").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
+        spans = stored(spans, "known-strings", keep=True)
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -291,5 +359,5 @@ def remove_known_strings(docs: DataFrame, id_column: str = "doc_id", text_column
             kinds = pa.int64(), pa.int64(), pa.int64(), pa.binary()
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(v, k) for v, k in zip(values, kinds, strict=True))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = texts.join(stored(spans, "known-strings").withColumnRenamed("doc_id", "of"), F.col("doc_id") == F.col("of"), "left")
+    joined = texts.join(spans.withColumnRenamed("doc_id", "of"), F.col("doc_id") == F.col("of"), "left")
     return joined.select("doc_id", "text", "spans").mapInArrow(tasks, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import numpy as np
@@ -64,6 +65,27 @@ def test_common_line_between_different_neighbours_is_not_sorted_in_one_task(spar
     assert {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == expected(rows)
 
 
+def test_only_the_found_strings_stay_on_disk_and_common_lines_are_not_stored_string_by_string(spark, monkeypatch):
+    rng = random.Random(4)
+    line = "A line that every document has, whatever stands before or after it, ever again."
+    rows = [(i, "".join(rng.choices("abcdefgh", k=40)) + line + "".join(rng.choices("abcdefgh", k=40))) for i in range(80)]
+    sizes, store = {}, suffixes.stored
+
+    def counted(df, purpose, *args, **kwargs):
+        table = store(df, purpose, *args, **kwargs)
+        sizes.setdefault(purpose, []).append((table.count(), table.inputFiles()[0].rsplit("/", 1)[0]))
+        return table
+
+    monkeypatch.setattr(suffixes, "CROWDED", 10)
+    monkeypatch.setattr(suffixes, "stored", counted)
+    got = remove_known_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == expected(rows)
+    segments = sizes["segments"][0][0]
+    assert max(n for tables in sizes.values() for n, _ in tables) <= 4 * segments
+    left = {purpose for purpose, tables in sizes.items() for _, folder in tables if os.path.exists(folder.removeprefix("file://"))}
+    assert left == {"known-strings"}
+
+
 def test_suffix_order():
     rng = np.random.default_rng(0)
     text = rng.integers(97, 99, 400, dtype=np.uint8).tobytes() + b"abcabc" * 40 + b"\0\0a" * 30
