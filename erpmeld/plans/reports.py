@@ -259,13 +259,17 @@ def order_completeness(
     POSNR).  Each check is a keyed left join that tags rows, so no table is
     compared with another as a whole.  Materials are looked up once, under
     ``SALTS`` keys each, so the items of a frequent one are spread over tasks.
+
+    All lookups grow with the extracts, and their size is underestimated (few columns
+    of a well compressed file, materials before they get ``SALTS`` keys).  They are
+    joined by sort-merge, as a broadcast would gather them in the driver.
     """
     headers = afko.select(SYSTEM, "AUFNR").distinct()
     item_orders = afpo.select(SYSTEM, "AUFNR").distinct().withColumn("has_items", F.lit(True))
     master_orders = aufk.select(SYSTEM, "AUFNR").distinct().withColumn("has_master", F.lit(True))
     header_gaps = (
-        headers.join(item_orders, [SYSTEM, "AUFNR"], "left")
-        .join(master_orders, [SYSTEM, "AUFNR"], "left")
+        headers.join(item_orders.hint("merge"), [SYSTEM, "AUFNR"], "left")
+        .join(master_orders.hint("merge"), [SYSTEM, "AUFNR"], "left")
         .groupBy(SYSTEM)
         .agg(
             F.count_if(F.col("has_items").isNull()).alias("headers_without_items"),
@@ -274,12 +278,13 @@ def order_completeness(
     )
     known = mara.select(SYSTEM, "MATNR").distinct().withColumn("known", F.lit(True))
     live = order_material_rows.select(SYSTEM, "MATNR").distinct().withColumn("live", F.lit(True))
-    status = known.join(live, [SYSTEM, "MATNR"], "left")
+    status = known.join(live.hint("merge"), [SYSTEM, "MATNR"], "left")
+    salted = status.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     tagged = (
         afpo.select(SYSTEM, "AUFNR", "POSNR", "MATNR")
-        .join(headers.withColumn("has_header", F.lit(True)), [SYSTEM, "AUFNR"], "left")
+        .join(headers.withColumn("has_header", F.lit(True)).hint("merge"), [SYSTEM, "AUFNR"], "left")
         .withColumn("salt", F.pmod(F.hash("AUFNR", "POSNR"), F.lit(SALTS)))
-        .join(status.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))), [SYSTEM, "MATNR", "salt"], "left")
+        .join(salted.hint("merge"), [SYSTEM, "MATNR", "salt"], "left")
     )
     per_item = tagged.groupBy(SYSTEM, "AUFNR", "POSNR").agg(
         F.bool_or(F.col("has_header").isNull()).alias("orphan"),

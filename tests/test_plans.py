@@ -180,3 +180,9 @@ def test_order_completeness_spreads_the_items_of_a_material(spark, smallest, cap
         for k, v in saved.items():
             spark.conf.set(k, v)
     assert _exchanges(plan).count(["SOURCE_SYSTEM_ERP", "MATNR", "salt"]) == 2, plan
+
+
+def test_order_completeness_broadcasts_no_extract(spark, smallest, capsys):
+    from erpmeld.jobs.reports import order_completeness
+
+    assert "BroadcastExchange" not in _plan(order_completeness(spark, smallest), capsys)
