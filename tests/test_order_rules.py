@@ -92,6 +92,17 @@ def test_item_survivor_is_independent_of_order(spark):
     assert a == b and a[0].DWERK == "W1"
 
 
+def test_repeated_materials_multiply_only_the_surviving_item(spark):
+    material = {"SOURCE_SYSTEM_ERP": A, "MANDT": "100", "MATNR": "M1"}
+    t = tables(
+        spark, afko=[_order("O1")], aufk=[_master("O1")],
+        afpo=[_item("O1", MATNR="M1"), _item("O1", MATNR="M1"), _item("O1", MATNR="M2")],
+        mara=[{**material, "MTART": k} for k in ("FERT", "HALB", "HALB")],
+    )
+    rows = orders.build_process_order(t).collect()
+    assert sorted((r.MATNR, r.MTART) for r in rows) == [("M1", "FERT"), ("M1", "HALB"), ("M1", "HALB")]
+
+
 def test_changes_multiply_rows(spark):
     t = tables(
         spark, afko=[_order("O1")], afpo=[_item("O1")], aufk=[_master("O1")],
