@@ -34,8 +34,8 @@ def process_order_corrected_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def process_order_with_changes(spark: SparkSession, root: str) -> DataFrame:
     """Process order rows joined to the change document items of their order."""
-    product = plan.build_process_order(load_extracts(spark, root, ORDER_TABLES))
-    return plan.attach_changes(product, read_extract(spark, root, "cdpos"))
+    tables = load_extracts(spark, root, ORDER_TABLES)
+    return plan.build_process_order(tables, changes=read_extract(spark, root, "cdpos"))
 
 
 def order_headers(spark: SparkSession, root: str) -> DataFrame:

@@ -69,11 +69,40 @@ def test_order_inputs_shuffle_once_each_at_scale(spark, smallest, capsys):
     shuffles = _exchanges(plan)
     by_order = [s for s in shuffles if s == ["SOURCE_SYSTEM_ERP", "AUFNR"]]
     by_material = [s for s in shuffles if s == ["SOURCE_SYSTEM_ERP", "MATNR"]]
-    # Headers, items and master data once each by order; joined rows and
+    # Headers, items and master data once each by order; items and
     # materials once each by material; nothing else.
     assert len(by_order) == 3 and len(by_material) == 2 and len(shuffles) == 5, shuffles
 
 
+def _shuffled_by(plan: str, key: str) -> list[str]:
+    """The columns of every shuffle by system and ``key``."""
+    return re.findall(rf"\(\d+\) Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(SOURCE_SYSTEM_ERP#\d+, {key}#\d+,", plan)
+
+
+def test_joined_order_rows_do_not_move_by_material(spark, smallest, capsys):
+    saved = _without_broadcasts(spark)
+    try:
+        plan = _plan(build_process_order(load_extracts(spark, smallest, ORDER_TABLES)), capsys)
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    moved = _shuffled_by(plan, "MATNR")
+    assert len(moved) == 2 and not any("FHORI" in columns for columns in moved), moved
+
+
+def test_joined_order_rows_do_not_move_by_object_number(spark, smallest, capsys):
+    from erpmeld.jobs.orders import process_order_with_changes
+
+    saved = _without_broadcasts(spark)
+    try:
+        plan = _plan(process_order_with_changes(spark, smallest), capsys)
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    moved = _shuffled_by(plan, "OBJNR")
+    assert len(moved) == 2 and not any("FHORI" in columns for columns in moved), moved
+
+
 def test_material_inputs_shuffle_once_each_at_scale(spark, smallest, capsys):
     saved = _without_broadcasts(spark)
     try:
