@@ -103,6 +103,14 @@ def test_joined_order_rows_do_not_move_by_object_number(spark, smallest, capsys)
     assert len(moved) == 2 and not any("FHORI" in columns for columns in moved), moved
 
 
+def test_text_values_are_counted_without_the_names_of_their_columns(spark, smallest, capsys):
+    from erpmeld.jobs.quality import text_column_stats
+
+    shuffles = _exchanges(_plan(text_column_stats(spark, smallest), capsys))
+    assert ["column", "SOURCE_SYSTEM_ERP", "value"] in shuffles, shuffles
+    assert not any("column_name" in s for s in shuffles), shuffles
+
+
 def test_material_inputs_shuffle_once_each_at_scale(spark, smallest, capsys):
     saved = _without_broadcasts(spark)
     try:
