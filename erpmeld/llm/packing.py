@@ -9,6 +9,7 @@ fits best takes the piece.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erpmeld.llm.storage import stored
-from erpmeld.llm.tokens import ID, encoder
+from erpmeld.llm.tokens import ID, encoder, portions
 
 #: Pieces packed together; the last sequences of each group are the only ones left part empty.
 GROUP = 8192
@@ -32,10 +33,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer).encode, np.array([end_id], ID).tobytes()
-        for batch in batches:
+        for batch in portions(batches, 1):
             rows, values = [], []
-            for row, text in enumerate(batch.column(1)):
-                ids = encode([text.as_py()])[0] + end
+            found, ends = encode(batch.column(1))
+            for row, (first, last) in enumerate(pairwise([0, *ends.tolist()])):
+                ids = found[first:last].tobytes() + end
                 n = len(ids) // ID.itemsize
                 cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):

@@ -19,6 +19,7 @@ a table indexed by the next ``MAX_LENGTH`` bits.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erpmeld.llm.storage import short_lived_shuffles, stored
-from erpmeld.llm.tokens import ID, encoder, largest_id
+from erpmeld.llm.tokens import ID, encoder, largest_id, portions
 
 #: No code word is longer, so the decoding table has 2 ** 20 entries.
 MAX_LENGTH = 20
@@ -116,10 +117,13 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int, width: np.dtype) ->
     """``doc_id`` and ``ids`` of every document, ``width`` bytes an id, the end id included."""
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer).encode, np.array([end_id], ID).tobytes()
-        for batch in batches:
-            ids = [np.frombuffer(encode([text.as_py()])[0] + end, ID).astype(width).tobytes() for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+        encode = encoder(tokenizer).encode
+        for batch in portions(batches, 1):
+            ids, ends = encode(batch.column(1))
+            data = np.insert(ids.astype(width), ends, end_id).tobytes()
+            bounds = np.r_[0, ends + np.arange(1, len(ends) + 1)] * width.itemsize
+            texts = [data[a:b] for a, b in pairwise(bounds.tolist())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], ["doc_id", "ids"])
 
     return docs.mapInArrow(tasks, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary")
 
