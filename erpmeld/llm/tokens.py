@@ -107,6 +107,7 @@ class TokenEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and where those of each text end; null counts as empty."""
+        texts.validate(full=True)  # a byte that UTF-8 does not allow could pass for the end of a word
         words, ends = self._words(pc.fill_null(texts.cast(pa.large_string()), ""))
         numbered = words.dictionary_encode()
         _, offsets, data = self._ids(numbered.dictionary).take(numbered.indices).buffers()

@@ -44,3 +44,9 @@ def test_words_of_many_texts_are_cut_once(monkeypatch):
     monkeypatch.setattr(tokens, "PIECES", Counted())
     TokenEncoder(read_tokenizer(PATH)).encode(pa.array(["First, second third"] * 100))
     assert sorted(p for p in cut if p != tokens.END) == [" second", " third", ",", "First"]
+
+
+def test_texts_that_are_not_utf8_are_refused():
+    broken = pa.array([b"a b\xff c"]).view(pa.string())  # made up for this test
+    with pytest.raises(pa.ArrowInvalid):
+        TokenEncoder(read_tokenizer(PATH)).encode(broken)
