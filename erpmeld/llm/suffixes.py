@@ -4,8 +4,8 @@ A byte goes if a string of ``WIDTH`` bytes around it also starts in a document
 with a smaller id.  Strings that may repeat are brought together by their anchor
 and sorted as suffixes, deep-shallow: a multikey quicksort on eight bytes at a
 time orders them down to a shallow depth, and blind tries order the groups that
-still share a prefix.  Equal strings end up side by side, and the smallest id
-among them decides.
+still share a prefix but part after it.  Equal strings end up side by side, and the
+smallest id among them decides.
 
 An anchor can have more segments than one task should sort, such as a common
 line between ever different neighbours.  Segments of such crowded anchors are cut
@@ -16,6 +16,7 @@ longer part that all their strings have in common, until none is crowded.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -29,6 +30,7 @@ from erpmeld.llm.storage import stored, temporary_tables
 
 #: Bytes in a string, and bytes in the grams that anchor it (two times eight).
 WIDTH, GRAM = 50, 16
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes that the quicksort orders by before the tries take over; a multiple of eight.
 SHALLOW = 32
 #: Bytes of text whose anchors meet in one slot.
@@ -101,13 +103,17 @@ def sort_suffixes(text: bytes, starts: np.ndarray, width: int = WIDTH) -> tuple[
     tied = np.arange(len(starts))  # places in groups that the bytes so far leave undecided
     for depth in range(0, SHALLOW, 8):
         key = eight[order[tied] + depth]
-        by = np.lexsort((key, np.cumsum(begins)[tied]))
+        by = np.lexsort((key, np.cumsum(begins)[tied])) if depth else np.argsort(key)
         order[tied], key = order[tied[by]], key[by]
         begins[tied[1:]] |= key[1:] != key[:-1]
         tied = np.flatnonzero(~(begins & np.r_[begins[1:], True]))
+    parts = np.zeros(len(order), bool)  # strings that differ from the one before, though their prefixes are equal
+    for depth in (*range(SHALLOW, width - 8, 8), width - 8):
+        key = eight[order[tied] + depth]
+        parts[tied[1:]] |= key[1:] != key[:-1]
     edges = np.r_[np.flatnonzero(begins), len(order)]
-    size = np.diff(edges)
-    for a, n in zip(edges[:-1][size > 1].tolist(), size[size > 1].tolist(), strict=True):
+    group = np.unique(np.cumsum(begins)[parts & ~begins]) - 1
+    for a, n in zip(edges[group].tolist(), np.diff(edges)[group].tolist(), strict=True):
         trie = BlindTrie()
         for start in order[a : a + n].tolist():
             trie.insert(text[start + SHALLOW : start + width], start)
@@ -119,33 +125,42 @@ def sort_suffixes(text: bytes, starts: np.ndarray, width: int = WIDTH) -> tuple[
     return order, np.cumsum(begins) - 1
 
 
-def earliest(segments: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
-    """For every string in each segment: the smallest owner of a segment that holds the same string."""
-    sizes = np.fromiter(map(len, segments), np.int64, len(segments))
+def earliest(segments: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs of neighbouring strings in each segment with one earliest owner: ``segment, begin, end, low``.
+
+    ``low`` is the smallest owner of a segment that holds the same string.
+    """
+    sizes = pc.binary_length(segments).to_numpy().astype(np.int64)
     windows = sizes - WIDTH + 1
     first = np.cumsum(windows) - windows
-    inside = np.arange(windows.sum()) - np.repeat(first, windows)
-    starts = inside + np.repeat(np.cumsum(sizes) - sizes, windows)
-    order, classes = sort_suffixes(b"".join(segments), starts)
+    segment = np.repeat(np.arange(len(sizes)), windows)
+    inside = np.arange(len(segment)) - first[segment]
+    starts = inside + (np.cumsum(sizes) - sizes)[segment]
+    order, classes = sort_suffixes(b"".join(segments.to_pylist()), starts)
     back = np.empty(sizes.sum(), np.int64)
     back[starts] = np.arange(len(starts))
     place = back[order]
-    lowest = np.full(int(classes.max(initial=0)) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(lowest, classes, np.repeat(owners, windows)[place])
-    out = np.empty(len(starts), np.int64)
-    out[place] = lowest[classes]
-    return np.split(out, first[1:])
+    low = np.empty(len(starts), np.int64)
+    if len(starts):
+        lowest = np.minimum.reduceat(owners[segment[place]], np.flatnonzero(np.r_[True, classes[1:] != classes[:-1]]))
+        low[place] = lowest[classes]
+    begin = np.flatnonzero((inside == 0) | np.r_[True, low[1:] != low[:-1]][: len(low)])
+    end = np.r_[begin[1:], len(low)][: len(begin)]
+    return segment[begin], inside[begin], inside[begin] + end - begin, low[begin]
 
 
 def gram_hashes(text: bytes) -> np.ndarray:
     """A hash of the ``GRAM`` bytes that start at every place."""
     eight = eight_bytes(text, "<")
-    return mixed(mixed(eight[:-8]) + eight[8:])
+    return mixed(eight[:-8] * _FACTOR + eight[8:])
 
 
-def byte_anchors(text: bytes) -> np.ndarray:
-    """The anchor of every string of ``WIDTH`` bytes in a text."""
-    return window_anchors(gram_hashes(text), WIDTH - GRAM + 1).view(np.int64)
+def byte_anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The anchors of the strings of ``WIDTH`` bytes in a text, one for each run of neighbours that share it, and the runs' edges."""
+    lowest = window_anchors(gram_hashes(text), WIDTH - GRAM + 1).view(np.int64)
+    edges = np.flatnonzero(lowest[1:] != lowest[:-1]) + 1
+    edges = np.concatenate([[0], edges, [len(lowest)]]) if len(lowest) else np.zeros(1, np.int64)
+    return lowest[edges[:-1]], edges
 
 
 def _lists(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
@@ -178,7 +193,7 @@ def shared_anchors(texts: DataFrame) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(byte_anchors(text.as_py() or b"")) for text in batch.column(1).cast(pa.binary())]
+            found = [np.unique(byte_anchors(text.as_py() or b"")[0]) for text in batch.column(1).cast(pa.binary())]
             anchors = np.concatenate([*found, np.empty(0, np.int64)])
             docs = np.repeat(batch.column(0).to_numpy(), [len(x) for x in found])
             slot = (mixed(anchors.view(np.uint64)) % np.uint64(slots)).astype(np.int64)
@@ -212,13 +227,13 @@ def segments(texts: DataFrame) -> DataFrame:
             rows, at, keys, parts = [], [], [], []
             for row, (text, anchors) in enumerate(zip(batch.column(1).cast(pa.binary()), batch.column(2), strict=True)):
                 text = text.as_py()
-                lowest = byte_anchors(text)
-                edges = np.flatnonzero(np.r_[True, lowest[1:] != lowest[:-1], True])
-                shared = np.isin(lowest[edges[:-1]], anchors.values.to_numpy())
+                lowest, edges = byte_anchors(text)
+                known = np.sort(anchors.values.to_numpy())
+                shared = known[np.minimum(np.searchsorted(known, lowest), len(known) - 1)] == lowest
                 begin = edges[:-1][shared]
                 rows.append(np.full(len(begin), row))
                 at.append(begin)
-                keys.append(lowest[begin])
+                keys.append(lowest[shared])
                 parts += [text[a : b + WIDTH - 1] for a, b in zip(begin.tolist(), edges[1:][shared].tolist(), strict=True)]
             rows, at, keys = (pa.array(np.concatenate([*x, np.empty(0, np.int64)]), pa.int64()) for x in (rows, at, keys))
             yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), at, keys, pa.array(parts, pa.binary())], ["doc_id", "at", "anchor", "segment"])
@@ -237,15 +252,10 @@ def _runs(table: pa.Table) -> pa.Table:
     _, which, size = np.unique(anchors, return_inverse=True, return_counts=True)
     alone = np.flatnonzero(size[which] == 1)
     several = np.flatnonzero(size[which] > 1)
-    rows, begin, low = [alone], [np.zeros(len(alone), np.int64)], [firsts[alone]]
-    end = [pc.binary_length(table["segment"].take(pa.array(alone))).to_numpy() - WIDTH + 1]
-    for row, low_of in zip(several, earliest(table["segment"].take(pa.array(several)).to_pylist(), firsts[several]), strict=False):
-        edges = np.flatnonzero(np.r_[True, low_of[1:] != low_of[:-1], True])
-        rows.append(np.full(len(edges) - 1, row))
-        begin.append(edges[:-1])
-        end.append(edges[1:])
-        low.append(low_of[edges[:-1]])
-    rows, *runs = (np.concatenate(x) for x in (rows, begin, end, low))
+    whole = pc.binary_length(table["segment"].take(pa.array(alone))).to_numpy() - WIDTH + 1
+    row, *found = earliest(table["segment"].take(pa.array(several)).combine_chunks(), firsts[several])
+    rows = np.concatenate([alone, several[row]])
+    runs = [np.concatenate(x) for x in zip((np.zeros(len(alone), np.int64), whole, firsts[alone]), found, strict=True)]
     known = runs[-1] < lasts[rows]
     at = pa.array(rows[known])
     columns = [table["anchor"].take(at), table["key"].take(at), *(pa.array(x[known], pa.int64()) for x in runs)]
@@ -314,19 +324,54 @@ def string_owners(distinct: DataFrame, span: int = WIDTH - GRAM + 1) -> DataFram
     return runs.union(found.select("anchor", "key", F.col("at") + F.col("begin"), F.col("at") + F.col("end"), "low"))
 
 
+def met_spans(cells: DataFrame) -> DataFrame:
+    """``doc_id, a, b`` as of :func:`known_spans`, where all segments of an anchor meet in one task.
+
+    Copies of a segment are sorted as one, and each takes the runs found.
+    """
+    sort = _runs
+
+    def meet(table: pa.Table) -> pa.Table:
+        docs, at, anchors, keys = (table[c].to_numpy() for c in ("doc_id", "at", "anchor", "key"))
+        by = np.lexsort((docs, keys, anchors))
+        docs, at, anchors, keys = docs[by], at[by], anchors[by], keys[by]
+        begins = np.flatnonzero(np.r_[True, (anchors[1:] != anchors[:-1]) | (keys[1:] != keys[:-1])])
+        copies = np.diff(np.r_[begins, len(by)])
+        segment = table["segment"].take(pa.array(by[begins]))
+        columns = [pa.array(x) for x in (anchors[begins], np.arange(len(begins)), docs[begins], docs[begins + copies - 1])]
+        runs = sort(pa.table([*columns, segment], ["anchor", "key", "first", "last", "segment"]))
+        of, begin, end, low = (runs[c].to_numpy() for c in ("key", "begin", "end", "low"))
+        run = np.repeat(np.arange(len(of)), copies[of])
+        row = np.arange(len(run)) + (begins[of] - np.cumsum(copies[of]) + copies[of])[run]
+        known = low[run] < docs[row]
+        run, row = run[known], row[known]
+        return pa.table([pa.array(x) for x in (docs[row], at[row] + begin[run], at[row] + end[run])], ["doc_id", "a", "b"])
+
+    return cells.groupBy("turn").applyInArrow(meet, "doc_id long, a long, b long")
+
+
+def common_spans(cells: DataFrame) -> DataFrame:
+    """``doc_id, a, b`` as of :func:`known_spans`, however many segments an anchor has."""
+    distinct = cells.groupBy("anchor", "key", "segment").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    owners = stored(string_owners(stored(distinct.withColumn("gram", F.col("anchor")), "distinct-segments")), "string-owners")
+    found = cells.select("doc_id", "at", "anchor", "key").join(owners, ["anchor", "key"]).where("low < doc_id")
+    return found.select("doc_id", (F.col("at") + F.col("begin")).alias("a"), (F.col("at") + F.col("end")).alias("b"))
+
+
 def known_spans(cells: DataFrame) -> DataFrame:
     """``doc_id, a, b``: runs of strings in each document, from start to start, that an earlier one has."""
-    spans = None
-    for part in range(PARTS):
-        some = cells.where(F.pmod(F.xxhash64("anchor"), F.lit(PARTS)) == part)
-        distinct = some.groupBy("anchor", "key", "segment").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        with temporary_tables(cells.sparkSession):
-            owners = stored(string_owners(stored(distinct.withColumn("gram", F.col("anchor")), "distinct-segments")), "string-owners")
-            found = some.select("doc_id", "at", "anchor", "key").join(owners, ["anchor", "key"]).where("low < doc_id")
-            found = found.select("doc_id", (F.col("at") + F.col("begin")).alias("a"), (F.col("at") + F.col("end")).alias("b"))
-            found = stored(found, "known-runs", keep=True)
-        spans = found if spans is None else spans.union(found)
-    return spans
+    counts = cells.groupBy("anchor").agg(F.count("*").alias("n"))
+    common = stored(counts.where(F.col("n") > CROWDED).select("anchor"), "common-anchors")
+    turns = PARTS * (cells.count() // (PARTS * SEGMENTS) + 1)
+    cells = cells.withColumn("turn", F.pmod(F.xxhash64("anchor"), F.lit(turns)))
+    ways = [(met_spans, "left_anti")] + ([] if common.isEmpty() else [(common_spans, "left_semi")])
+    spans = []
+    for way, kind in ways:
+        for part in range(PARTS):
+            some = cells.where(F.col("turn") % PARTS == part).join(common, "anchor", kind)
+            with temporary_tables(cells.sparkSession):
+                spans.append(stored(way(some), "known-runs", keep=True))
+    return reduce(DataFrame.union, spans)
 
 
 def remove_known_strings(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

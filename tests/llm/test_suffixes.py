@@ -96,6 +96,14 @@ def test_suffix_order():
     assert all((a == b) == (x == y) for a, b, x, y in zip(strings, strings[1:], classes, classes[1:], strict=False))
 
 
+def test_strings_that_are_equal_to_their_end_need_no_trie(monkeypatch):
+    monkeypatch.setattr(suffixes, "BlindTrie", None)
+    text = bytes(range(100)) * 3
+    order, classes = sort_suffixes(text, np.arange(len(text) - WIDTH + 1))
+    assert [text[k] for k in order] == sorted(text[: len(text) - WIDTH + 1])
+    assert len(np.unique(classes)) == 100
+
+
 def test_repeated_ids_null_ids_and_empty_table(spark):
     text = "0123456789" * 6
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, text)], "doc_id long, text string")
