@@ -5,7 +5,8 @@ removal.  Counts over the whole corpus confirm which windows recur.  Documents
 are dealt to portions, and every portion keeps one place of each recurring
 window it holds.  The words there make the phrases of the portion's own
 Aho-Corasick automaton, which finds all other places when the portion's
-documents are streamed through it.
+documents are streamed through it.  Documents without any anchor that another
+place has can hold no recurring window and are spared the automaton.
 """
 
 from __future__ import annotations
@@ -177,16 +178,19 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     places = stored(anchor_places(texts), "anchors")
     portions = (places.agg(F.sum("n_words")).first()[0] or 0) // PORTION + 1
     portion = F.pmod(F.xxhash64("key"), F.lit(portions))
-    found = stored(repeated_windows(texts, repeated_anchors(places), portion), "repeated-windows")
+    anchors = stored(repeated_anchors(places), "repeated-anchors")
+    # Documents that share an anchor but stand for no window themselves have null starts.
+    found = stored(anchors.select("key").join(repeated_windows(texts, anchors, portion), "key", "left"), "repeated-windows")
 
     def cut(documents: pa.Table, windows: pa.Table) -> pa.Table:
-        starts = {k.as_py(): s.values.to_numpy() for k, s in zip(windows["key"], windows["starts"], strict=True)}
+        starts = {k.as_py(): np.array(s.as_py() or [], np.int64) for k, s in zip(windows["key"], windows["starts"], strict=True)}
         words = [(t.as_py() or b"").split() for t in documents["text"].cast(pa.binary())]
-        none = np.empty(0, np.int64)
-        covered = covered_words([(w, starts.get(k, none)) for w, k in zip(words, documents["key"].to_pylist(), strict=True)])
+        suspects = [(i, k) for i, k in enumerate(documents["key"].to_pylist()) if k in starts]
+        covered = dict(zip((i for i, _ in suspects), covered_words([(words[i], starts[k]) for i, k in suspects]), strict=True))
         changed, removed, sums = [], [], []
-        for w, gone in zip(words, covered, strict=True):
-            removed.append(int(gone.sum()))
+        for i, w in enumerate(words):
+            gone = covered.get(i)
+            removed.append(0 if gone is None else int(gone.sum()))
             kept = b" ".join(compress(w, (~gone).tolist()) if removed[-1] else w)
             changed.append(kept if removed[-1] else None)
             sums.append(sha256(kept).hexdigest())

@@ -59,6 +59,18 @@ def test_repeated_rows_and_empty_table(spark):
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_nothing_are_spared_the_automaton(spark, monkeypatch):
+    def limited(documents):
+        if any(words[0] == b"alone0" for words, _ in documents):
+            raise ValueError("a text that shares nothing was searched")
+        return covered_words(documents)
+
+    monkeypatch.setattr(passages, "covered_words", limited)
+    passage = " ".join(f"w{k}" for k in range(40))
+    docs = spark.createDataFrame([(1, passage), (2, " ".join(f"alone{k}" for k in range(60))), (3, f"x {passage} y")], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in remove_repeats(docs).collect()} == {1: 40, 2: 0, 3: 40}
+
+
 def test_different_texts_with_one_id_are_judged_apart(spark):
     passage = " ".join(f"w{k}" for k in range(40))
     other = " ".join(f"x{k}" for k in range(60))
