@@ -48,15 +48,17 @@ def overwrite_partitions(
 ) -> None:
     """Replace exactly the partitions present in ``df``; others stay untouched.
 
-    Rows are clustered by partition first, so each partition gets
-    ``files_per_partition`` files (raise it when single partitions grow
-    large) instead of one small file per task.
+    Rows are clustered by partition first, so each partition gets few files
+    instead of a small one per task.  Adaptive execution divides partitions
+    that are too large for one task; ``files_per_partition`` divides all of them.
     """
-    spread = [F.col(c) for c in partition_cols]
+    spread = list(partition_cols)
     if files_per_partition > 1:
-        spread.append(F.pmod(F.xxhash64(*df.columns), F.lit(files_per_partition)))
+        df = df.withColumn("__part", F.pmod(F.xxhash64(*df.columns), F.lit(files_per_partition)))
+        spread.append("__part")
     (
-        df.repartition(*spread)
+        df.hint("rebalance", *spread)
+        .drop("__part")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)

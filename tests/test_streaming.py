@@ -14,7 +14,8 @@ from erpmeld.jobs.orders import PROCESS_ORDER_SQL
 from erpmeld.jobs.streams import CHANGE_STREAM_DAILY_COUNTS_SQL, ORDER_ITEMS_UPSERT_SQL
 from erpmeld.streaming.change_counts import ChangeDayCounter
 from erpmeld.streaming.item_upsert import ItemUpsert
-from erpmeld.streaming.order_product import ORDER_STREAM_TABLES, OrderProductMaintainer
+from erpmeld.streaming.order_product import ORDER_STREAM_TABLES, OrderProductMaintainer, _rows_of_orders
+from erpmeld.streaming.tables import overwrite_partitions
 from tests.compare import assert_same_rows, duck_connection
 
 
@@ -140,3 +141,37 @@ def test_orders_of_the_newest_batch_are_read_without_a_shuffle(spark, smallest,
     maintainer.product().explain()
     assert "Exchange" not in capsys.readouterr().out
     assert_same_rows(maintainer.product(), duck_connection(smallest), PROCESS_ORDER_SQL)
+
+
+def test_only_rows_of_other_batches_are_compared_with_the_orders(spark, scratch, capsys):
+    maintainer = OrderProductMaintainer(spark, os.path.join(scratch, "orders"))
+    stored = [(0, "A", "1"), (0, "A", "2"), (0, "A", None), (1, "A", "1"), (1, "A", "1"), (1, "A", None), (1, None, "1")]
+    rows = [{"table_name": "aufk", "aufk": {"SOURCE_SYSTEM_ERP": s, "AUFNR": o}, "batch_id": b, "bucket": 0} for b, s, o in stored]
+    keys = spark.createDataFrame([("A", "1"), ("A", None)], "SOURCE_SYSTEM_ERP string, AUFNR string")
+    found = _rows_of_orders(spark.createDataFrame(rows, maintainer.raw_schema), "aufk", keys, 1)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("LeftSemi") == 1 and plan.index("Union") < plan.index("LeftSemi")
+    assert [(r.SOURCE_SYSTEM_ERP, r.AUFNR) for r in found.collect()] == [("A", "1")] * 3
+
+
+def test_a_large_partition_is_written_by_several_tasks(spark, scratch):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    rows = spark.range(0, 200_000, 1, 8).select("id", F.when(F.col("id") < 10, 1).otherwise(0).alias("bucket"))
+    try:
+        spark.conf.set(size, "64k")
+        overwrite_partitions(rows, os.path.join(scratch, "table"), ["bucket"])
+    finally:
+        spark.conf.set(size, before)
+    files = {b: [f for f in os.listdir(os.path.join(scratch, "table", f"bucket={b}")) if f.endswith(".parquet")] for b in (0, 1)}
+    assert len(files[0]) > 1 and len(files[1]) == 1
+    assert spark.read.parquet(os.path.join(scratch, "table")).distinct().count() == 200_000
+
+
+def test_the_stream_leaves_the_session_as_it_was(spark, smallest, scratch):
+    option = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(option)
+    maintainer = OrderProductMaintainer(spark, os.path.join(scratch, "orders"), n_buckets=2)
+    maintainer.start({t: os.path.join(smallest, f"{t}.parquet*") for t in ORDER_STREAM_TABLES}).awaitTermination()
+    assert spark.conf.get(option) == before
