@@ -18,7 +18,7 @@ from erpmeld.functions.dates import DEFAULT_AS_OF
 from erpmeld.plans.audits import union_all
 from erpmeld.plans.materials import build_local_material
 from erpmeld.plans.orders import build_process_order
-from erpmeld.sources.products import read_product, write_product
+from erpmeld.sources.products import read_product, system_names, write_product
 
 
 def publish_products(
@@ -38,13 +38,13 @@ def publish_products(
     }
     reports = []
     for product, (df, driving) in builds.items():
-        write_product(df, output_root, product, driving)
+        systems = system_names(driving)
+        write_product(df, output_root, product, systems)
         written = read_product(spark, output_root, product).groupBy(SYSTEM).agg(
             F.count(F.lit(1)).alias("n_rows")
         )
-        systems = driving.select(SYSTEM).distinct()
         reports.append(
-            systems.join(written, SYSTEM, "left").select(
+            spark.createDataFrame([(s,) for s in systems], f"{SYSTEM} string").join(written, SYSTEM, "left").select(
                 F.lit(product).alias("product"),
                 SYSTEM,
                 F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -58,6 +59,22 @@ def test_a_further_run_replaces_only_its_systems(spark, scratch):
     assert spark.read.parquet(f"{landed}/rejected_values").count() == 2
 
 
+def test_rejected_values_are_read_only_where_there_are_some(spark, scratch, capsys):
+    _file(f"{scratch}/A/MARA_1.csv", "MATNR,NTGEW\n1,2\n,\n")
+    _file(f"{scratch}/B/MARA_1.csv", "MATNR,NTGEW\n1,heavy\n1,heavy\n")
+    _file(f"{scratch}/A/AFKO_1.csv", "AUFNR,GLTRP\n1,2024-02-29\n")
+    _file(f"{scratch}/B/AFKO_1.csv", "AUFNR,GLTRP\n")
+    landed = f"{scratch}/landed"
+    landing.land_deliveries(spark, _sources(scratch), ["mara", "afko"], landed)
+    bad = spark.read.parquet(f"{landed}/rejected_values")
+    assert [tuple(r) for r in bad.collect()] == [("mara", "B", "NTGEW", "heavy")] * 2
+    tables = landing.read_landed(spark, landed, ["mara"], rejected=True)
+    found = landing.rejected_values(tables, {"mara": ["A"]})
+    found.explain()
+    assert re.search(r"PartitionFilters: \[[^]]*NOT \(SOURCE_SYSTEM_ERP#\d+ = A\)", capsys.readouterr().out)
+    assert found.count() == 2
+
+
 def test_products_from_folders_equal_those_from_tables(spark, smallest, scratch):
     for table, df in load_extracts(spark, smallest, products.ALL_TABLES).items():
         df = df.selectExpr(*(f"nullif({c}, '') AS {c}" if kind == "string" else c for c, kind in df.dtypes))

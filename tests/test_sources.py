@@ -155,7 +155,9 @@ def test_empty_result_replaces_earlier_output(spark, smallest, scratch):
     from erpmeld.sources.extracts import load_extracts
 
     tables = load_extracts(spark, smallest, {*MATERIAL_TABLES, *ORDER_TABLES})
-    first = {(r.product, r.SOURCE_SYSTEM_ERP): r.n_rows for r in publish_products(spark, tables, scratch).collect()}
+    report = publish_products(spark, tables, scratch)
+    assert all(scratch in f for f in report.inputFiles())  # the extracts are not read again
+    first = {(r.product, r.SOURCE_SYSTEM_ERP): r.n_rows for r in report.collect()}
     assert first["local_material", "ERP_B"] > 0
     deleted = F.when(F.col("SOURCE_SYSTEM_ERP") == "ERP_B", "X").otherwise(F.col("LVORM"))
     tables["marc"] = tables["marc"].withColumn("LVORM", deleted)
