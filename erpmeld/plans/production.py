Material classes: value the items once instead of once for each step

Symptom: material_abc_classes shuffles about five times as much as it reads.
Evidence: On ten times sf0.1 (0.06 GB) it wrote 309 MB of shuffle data. The value of each material is needed by three later steps, and the plan shuffled and valued all items twice for them.
Fix: The values, one row for each company and material, are stored once and read by the three steps. This also keeps sums that were added up in another order from putting a material into a band without totals.
Effect: at 1 GB of input CPU 1025 -> 671 s, shuffle 3.15 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.51 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3544 -> 2208 s, shuffle 19.12 -> 11.31 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 3.05 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 954 -> 707 s, shuffle 3.02 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.50 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -17,6 +17,7 @@ from erpmeld.functions.dates import DEFAULT_AS_OF, as_of_date, parse_text_date
 from erpmeld.operators.dedup import ascending_nulls_last, first_per_key
 from erpmeld.operators.drift import DECIMAL_TEXT
 from erpmeld.plans.orders import order_items
+from erpmeld.session import written
 from erpmeld.streaming.item_upsert import latest_items
 
 PLAN_FIELDS = ("GLTRP", "GSTRP", "GAMNG", "DISPO")
@@ -186,7 +187,9 @@ def abc_classes(afpo: DataFrame, local_material: DataFrame) -> DataFrame:
     """
     company, value = [SYSTEM, "BUKRS", "WAERS"], F.col("production_value")
     worth = priced_quantities(afpo, local_material).where("n_valued > 0").groupBy(*company, "MATNR").agg(F.sum("value").alias("production_value"))
-    worth = worth.withColumn("band", F.when(value > 0, F.floor(F.log2(value) * 8)))
+    # Stored, as three steps below need it: each would shuffle all items again, and sums added up
+    # in another order could put a material into a band that the totals don't have.
+    worth = written(worth.withColumn("band", F.when(value > 0, F.floor(F.log2(value) * 8))), "material-worth")
     all_bands = Window.partitionBy(*company)
     higher_bands = all_bands.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
     bands = worth.where("band IS NOT NULL").groupBy(*company, "band").agg(F.sum("production_value").alias("held"))

@@ -100,6 +100,21 @@ def test_equal_values_share_a_class(spark):
     assert got == {m: (v, max(v, 0.0) / 100, classes[m]) for m, v in worth.items()}
 
 
+def test_items_are_valued_once_for_all_classes(spark, capsys):
+    product = "SOURCE_SYSTEM_ERP string, MATNR string, WERKS string, BUKRS string, WAERS string, MEINS string, VPRSV string, STPRS double, VERPR double, PEINH double"
+    materials = spark.createDataFrame([("A", m, "W", "C", "EUR", "KG", "S", 2.0, None, 1.0) for m in ("a", "b", None)], product)
+    item = {**A, "AUFNR": "1", "DWERK": "W", "MEINS": "KG", "LTRMI": "2024-02-03", "extracted_at": dt.datetime(2024, 3, 1, tzinfo=UTC)}
+    rows = [("1", "a", 3.0), ("1", "a", 3.0), ("2", "b", 0.0), ("3", None, 5.0), (None, "a", 1.0)]  # an item twice, one without material, one without number
+    afpo = extract(spark, "afpo", [{**item, "POSNR": p, "MATNR": m, "WEMNG": q} for p, m, q in rows])
+    classes = production.abc_classes(afpo, materials)
+    classes.explain()
+    assert "ExistingRDD" not in capsys.readouterr().out  # neither items nor materials are read again
+    got = {(r.MATNR, r.production_value, r.share, r.abc_class) for r in classes.collect()}
+    assert got == {("a", 8.0, 1.0, "A"), ("b", 0.0, 0.0, "C")}
+    empty = production.abc_classes(extract(spark, "afpo", []), materials)
+    assert empty.columns == classes.columns and empty.count() == 0
+
+
 def test_master_takes_the_first_system_and_names_conflicts(spark):
     def row(system, number, weight, unit="KG", **more):
         return {"SOURCE_SYSTEM_ERP": system, "MANDT": "1", "MATNR": "m", "ZZMDGM": number, "NTGEW": weight, "GEWEI": unit, **more}
